@@ -1,0 +1,81 @@
+"""Versioned warehouse tables.
+
+Each table is a folder of versions, ``v=<number>_<run>``; a version counts once Spark has
+committed it (its ``_SUCCESS`` marker exists) and readers take the newest committed one.
+Replacing a table writes a new version beside the old ones, so a run that stops midway leaves
+the previous version in force and nothing is ever deleted. Appends add files to the current
+version.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"/v=(\d+)_([0-9a-f]+)/_SUCCESS$")
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """(number, folder) of every committed version, oldest first."""
+    try:
+        found = (spark.read.format("binaryFile").load(f"{table_dir}/v=*/_SUCCESS")
+                 .select("path").collect())
+    except AnalysisException:
+        return []
+    out = []
+    for row in found:
+        m = _VERSION.search(row.path)
+        if m:
+            out.append((int(m.group(1)), row.path[: -len("/_SUCCESS")]))
+    return sorted(out)
+
+
+class VersionedTable:
+    """A warehouse table stored as committed versions under ``table_dir``."""
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.spark = spark
+        self.table_dir = table_dir.rstrip("/")
+        self._current: tuple[int, str] | None = None
+
+    def current(self) -> tuple[int, str] | None:
+        if self._current is None:
+            versions = committed_versions(self.spark, self.table_dir)
+            self._current = versions[-1] if versions else None
+        return self._current
+
+    def exists(self) -> bool:
+        return self.current() is not None
+
+    def path(self) -> str:
+        cur = self.current()
+        if cur is None:
+            raise FileNotFoundError(f"no committed version of {self.table_dir}")
+        return cur[1]
+
+    def read(self, columns: list[str] | None = None) -> DataFrame:
+        df = self.spark.read.parquet(self.path())
+        return df.select(*columns) if columns else df
+
+    def new_version_path(self) -> tuple[int, str]:
+        cur = self.current()
+        number = (cur[0] if cur else 0) + 1
+        return number, f"{self.table_dir}/v={number:06d}_{uuid.uuid4().hex[:8]}"
+
+    def replace(self, write) -> str:
+        """Write a new version with ``write(path)`` and make it current."""
+        number, path = self.new_version_path()
+        write(path)
+        self._current = (number, path)
+        return path
+
+    def append(self, write) -> str:
+        """Add rows to the current version with ``write(path)``; the first append creates it."""
+        if not self.exists():
+            return self.replace(write)
+        path = self.path()
+        write(path)
+        return path
