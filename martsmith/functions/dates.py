@@ -2,45 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import strip_whitespace
 
-# M/D/YY H:MM and MM/DD/YYYY HH:MM, read from the trimmed text.
-_SHORT_FORM = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})$"
-_LONG_FORM = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 #: Two-digit years below this pivot are in the 2000s, the others in the 1900s.
 CENTURY_PIVOT = 69
+#: Separators between the month, day, year, hour and minute fields.
+_FIELD_SEPARATORS = "[/ :]"
+
+
+def date_fields(col: Column | str) -> Column:
+    """The trimmed date text split into its month, day, year, hour and minute texts."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.split(strip_whitespace(c), _FIELD_SEPARATORS)
+
+
+def datetime_from_fields(raw: Column, fields: Column, strict: bool = True) -> Column:
+    """The invoice datetime from the raw text (for its length) and its split fields.
+
+    Exactly 16 characters read as ``MM/DD/YYYY HH:MM``; at most 14 read the trimmed text as
+    ``M/D/YY H:MM``, two-digit years 00-68 meaning 2000-2068 and 69-99 meaning 1969-1999; any
+    other length gives NULL even when the text would parse.
+    """
+    n = F.length(raw)
+    part = [fields.getItem(i) for i in range(5)]
+    num = [p.try_cast("int") for p in part]
+    width = [F.length(p) for p in part]
+    common = ((F.size(fields) == 5) & (width[0] <= 2) & (width[1] <= 2) & (width[3] <= 2)
+              & (width[4] == 2) & num[0].isNotNull() & num[1].isNotNull() & num[2].isNotNull()
+              & num[3].isNotNull() & num[4].isNotNull())
+    two_digit = F.when(num[2] < CENTURY_PIVOT, num[2] + 2000).otherwise(num[2] + 1900)
+    year = F.when(n == 16, num[2]).otherwise(two_digit)
+    shape = common & F.when(n == 16, width[2] == 4).otherwise(width[2] == 2)
+    ts = F.when(shape, F.try_make_timestamp_ntz(year, num[0], num[1], num[3], num[4], F.lit(0)))
+    if strict:
+        # coalesce evaluates the error only when the parse gave NULL.
+        ts = F.coalesce(ts, F.raise_error(F.concat(F.lit("unparseable invoice date: "), raw))
+                        .cast("timestamp_ntz"))
+    return F.when((n == 16) | (n <= 14), ts).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
 def parse_invoice_datetime(col: Column | str, strict: bool = True) -> Column:
     """Normalise invoice date text to a zoneless timestamp by its untrimmed length.
 
-    Exactly 16 characters read as ``MM/DD/YYYY HH:MM``; at most 14 read the trimmed text as
-    ``M/D/YY H:MM`` (years 00-68 are 2000-2068, 69-99 are 1969-1999); any other length gives
-    NULL even when the text would parse. With ``strict`` a value of a handled length that does
-    not parse fails the query; otherwise it gives NULL.
+    See :func:`datetime_from_fields`. With ``strict`` a value of a handled length that does not
+    parse fails the query; otherwise it gives NULL.
     """
     raw = F.col(col) if isinstance(col, str) else col
-    text = strip_whitespace(raw)
-    n = F.length(raw)
+    return datetime_from_fields(raw, date_fields(raw), strict)
 
-    def build(pattern: str, two_digit_year: bool) -> Column:
-        part = [F.regexp_extract(text, pattern, i) for i in range(1, 6)]
-        ok = text.rlike(pattern)
-        year = part[2].cast("int")
-        if two_digit_year:
-            year = F.when(year < CENTURY_PIVOT, year + 2000).otherwise(year + 1900)
-        ts = F.try_make_timestamp_ntz(year, part[0].cast("int"), part[1].cast("int"),
-                                      part[3].cast("int"), part[4].cast("int"), F.lit(0))
-        parsed = F.when(ok, ts)
-        if strict:
-            parsed = F.when(parsed.isNull(),
-                            F.raise_error(F.concat(F.lit("unparseable invoice date: "), raw))
-                            ).otherwise(parsed)
-        return parsed
-
-    return (F.when(n == 16, build(_LONG_FORM, False))
-            .when(n <= 14, build(_SHORT_FORM, True))
-            .otherwise(F.lit(None).cast("timestamp_ntz")))
+
+def with_invoice_datetime(df: DataFrame, col: str, name: str, strict: bool = True) -> DataFrame:
+    """``df`` with the parsed datetime of ``col`` added as ``name``.
+
+    The text is trimmed and split once in its own projection and the fields are read from
+    there, so the work per row does not repeat for each field.
+    """
+    fields = f"_{name}_fields"
+    return (df.withColumn(fields, date_fields(col))
+            .withColumn(name, datetime_from_fields(F.col(col), F.col(fields), strict))
+            .drop(fields))

@@ -7,16 +7,22 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space, tabs and no-break spaces included.
-_EDGE_WHITESPACE = r"(?U)^[\s ]+|[\s ]+$"
+#: The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+#: return, space, next line, no-break space, ogham space mark, the en quad to hair space
+#: range U+2000-U+200A, line separator, paragraph separator, narrow no-break space, medium
+#: mathematical space and ideographic space.
+UNICODE_WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0 "
+                      + "".join(chr(c) for c in range(0x2000, 0x200B))
+                      + "    　")
 
 
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing white space of every kind, not only spaces.
 
-    Spark's ``trim`` removes spaces alone and leaves tabs behind.
+    Spark's ``trim`` removes spaces alone and leaves tabs behind; this trims every Unicode
+    White_Space character, without a regular expression.
     """
-    return F.regexp_replace(_col(col), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(col), F.lit(UNICODE_WHITESPACE))
 
 
 def blank_to_null(col: Column | str) -> Column:

@@ -167,7 +167,8 @@ def check_expression_is_true(df: DataFrame, expression: str, column: str | None
 def check_mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str,
                                     partition_by: Iterable[str] | None = None,
                                     gaps: str = "allowed",
-                                    zero_length_range_allowed: bool = False) -> DataFrame:
+                                    zero_length_range_allowed: bool = False,
+                                    tie_breakers: Iterable[str] = ()) -> DataFrame:
     """Ranges that are empty or inverted, or that overlap (or touch, or leave gaps) the next.
 
     Within each partition ranges are ordered by lower then upper bound, NULL first. A range
@@ -180,7 +181,8 @@ def check_mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str,
     if gaps not in allowed_cmp:
         raise ValueError(f"gaps must be allowed, not_allowed or required, not {gaps!r}")
     nxt = f"next_{lower}"
-    with_next = neighbour_values(df, list(partition_by or []), [lower, upper], {nxt: lower}, +1)
+    with_next = neighbour_values(df, list(partition_by or []), [lower, upper], {nxt: lower}, +1,
+                                 tie_breakers=list(tie_breakers))
     lo, up = F.col(lower), F.col(upper)
     bounds = (lo <= up) if zero_length_range_allowed else (lo < up)
     order = F.when(~F.col("_has_neighbour"), F.lit(True)).otherwise(

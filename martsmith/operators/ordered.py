@@ -17,13 +17,13 @@ DEFAULT_SLICES = 64
 
 def neighbour_values(df: DataFrame, partition_by: list[str], order_by: list[str],
                      values: dict[str, str], direction: int,
-                     slices: int | None = None) -> DataFrame:
+                     slices: int | None = None, tie_breakers: list[str] = ()) -> DataFrame:
     """Add, for each row, columns from the previous (``direction=-1``) or next (``+1``) row.
 
     Rows are ordered within ``partition_by`` by ``order_by`` ascending, NULL first; ``values``
     maps output names to the source columns taken from the neighbour, which is NULL for the
     first (or last) row. Also adds ``_has_neighbour``. Rows that tie on every ordering column
-    are ordered arbitrarily among themselves.
+    are ordered by ``tie_breakers`` (ascending), and arbitrarily when those tie as well.
 
     The table is range-partitioned on (partition_by, order_by, tie-breaker) into ``slices``
     sorted slices; within a slice an ordinary window finds the neighbour. A key spread over
@@ -32,6 +32,7 @@ def neighbour_values(df: DataFrame, partition_by: list[str], order_by: list[str]
     spark = df.sparkSession
     n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = [F.col(c) for c in partition_by]
+    order_by = list(order_by) + list(tie_breakers)
     order = [F.col(c).asc_nulls_first() for c in order_by]
     tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
     ranged = (df.withColumn("_tie", tie)

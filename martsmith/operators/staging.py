@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.dates import parse_invoice_datetime
+from martsmith.functions.dates import with_invoice_datetime
 from martsmith.functions.text import strip_whitespace
 
 #: Columns of the staging invoice table, in order.
@@ -40,13 +40,14 @@ def stg_invoices(raw: DataFrame, loaded_at=None, strict: bool = True) -> DataFra
     blank customer becomes NULL, the date text is parsed by its length rule and the load time
     is stamped.
     """
-    return (raw.where(F.col("InvoiceNo").isNotNull() & F.col("InvoiceDate").isNotNull())
+    kept = raw.where(F.col("InvoiceNo").isNotNull() & F.col("InvoiceDate").isNotNull())
+    return (with_invoice_datetime(kept, "InvoiceDate", "_invoice_datetime", strict)
             .select(
                 strip_whitespace("InvoiceNo").alias("invoice_no"),
                 strip_whitespace("StockCode").alias("stock_code"),
                 strip_whitespace("Description").alias("description"),
                 F.col("Quantity").try_cast("bigint").alias("quantity"),
-                parse_invoice_datetime("InvoiceDate", strict=strict).alias("invoice_datetime"),
+                F.col("_invoice_datetime").alias("invoice_datetime"),
                 F.col("UnitPrice").try_cast("double").alias("unit_price"),
                 F.nullif(strip_whitespace("CustomerID"), F.lit("")).alias("customer_id"),
                 strip_whitespace("Country").alias("country"),

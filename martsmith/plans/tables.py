@@ -9,9 +9,22 @@ INVOICE_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "Invoice
                    "UnitPrice", "CustomerID", "Country"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan yields fewer partitions.
+
+    A table stored as a few large row groups scans in a few tasks, which leaves most cores
+    idle for row-by-row work such as parsing and trimming. Large inputs already split into
+    many partitions pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Table ``name`` stored as ``<tables_dir>/<name>.parquet``, spread over the cores."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def invoice_delivery(spark: SparkSession, tables_dir: str, name: str = "raw_invoices") -> DataFrame:

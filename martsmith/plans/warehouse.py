@@ -180,3 +180,24 @@ def incremental_run(wh: Warehouse, raw_batch: DataFrame, loaded_at=None) -> Data
     merge_staging(wh, raw_batch, loaded_at)
     extend_marts(wh)
     return wh.row_counts(TABLE_ORDER, wh.publish_reports())
+
+
+def load_bronze_csv(wh: Warehouse, invoices_csv: str | None = None,
+                    country_csv: str | None = None) -> dict[str, DataFrame]:
+    """Replace the bronze tables from the shop's CSV exports, declared types, header skipped."""
+    from martsmith.sources.csv import load_raw_country, load_raw_invoices
+    out = {}
+    if invoices_csv is not None:
+        out["raw_invoices"] = wh.replace("raw_invoices", load_raw_invoices(wh.spark, invoices_csv))
+    if country_csv is not None:
+        out["raw_country"] = wh.replace("raw_country", load_raw_country(wh.spark, country_csv))
+    return out
+
+
+def upsert_table(wh: Warehouse, name: str, batch: DataFrame, unique_key: str) -> DataFrame:
+    """Merge ``batch`` into stored table ``name`` on ``unique_key`` and store the result.
+
+    The merged rows become a new version of the table; the query fails when two batch rows
+    match one stored key.
+    """
+    return wh.replace(name, inc.merge_upsert(wh.read(name), batch, unique_key))

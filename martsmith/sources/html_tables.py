@@ -9,10 +9,12 @@ from the header's is skipped, so one bad page cannot fail the job.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -114,6 +116,8 @@ def extract_html_table(pages: DataFrame, css_class: str, html_col: str = "html",
     ``row_no`` counts the rows after the header from 1; a skipped ragged row still uses up its
     number. ``column_name`` is the header cell above, with white space runs collapsed.
     """
+    # The parser travels with the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
