@@ -31,12 +31,13 @@ def merge_upsert(existing: DataFrame, batch: DataFrame, unique_key: str) -> Data
     stored_keys = existing.where(F.col(k).isNotNull()).select(k).distinct()
     batch_keys = (batch.where(F.col(k).isNotNull()).groupBy(k)
                   .agg(F.count("*").alias("_batch_rows")))
-    matched = batch_keys.join(stored_keys, k, "left_semi").select(
-        F.when(F.col("_batch_rows") > 1,
-               F.raise_error(F.concat(F.lit("several batch rows match stored key "), F.col(k))))
-        .otherwise(F.col(k)).alias(k))
     untouched = existing.join(batch_keys.select(k), k, "left_anti")
-    updates = (existing.select(k).join(batch.join(matched, k, "inner"), k, "inner").select(*cols))
+    # Each stored row of a matched key takes the batch row's values. The guard sits in the
+    # output of that join, never in a join key, so it only ever sees matched keys.
+    guarded_key = F.when(F.col("_batch_rows") > 1, F.raise_error(
+        F.concat(F.lit("several batch rows match stored key "), F.col(k)))).otherwise(F.col(k))
+    updates = (existing.select(k).join(batch.join(batch_keys, k, "inner"), k, "inner")
+               .select(*[guarded_key.alias(c) if c == k else F.col(c) for c in cols]))
     inserts = batch.join(stored_keys, k, "left_anti")
     return untouched.select(*cols).unionByName(updates).unionByName(inserts.select(*cols))
 

@@ -1,10 +1,10 @@
 """Versioned warehouse tables.
 
-Each table is a folder of versions, ``v=<number>_<run>``; a version counts once Spark has
-committed it (its ``_SUCCESS`` marker exists) and readers take the newest committed one.
-Replacing a table writes a new version beside the old ones, so a run that stops midway leaves
-the previous version in force and nothing is ever deleted. Appends add files to the current
-version.
+Each table is a folder of versions, ``v=<number>_<run>``, plus a commit log: once Spark has
+finished writing a version, a one-line record naming it is written under ``commits/``, and
+readers take the version of the newest record. Replacing a table writes a new version beside
+the old ones, so a run that stops midway leaves the previous version in force and nothing is
+ever deleted. Appends add files to the current version.
 """
 
 from __future__ import annotations
@@ -15,22 +15,21 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"/v=(\d+)_([0-9a-f]+)/_SUCCESS$")
+_RECORD = re.compile(r"^(\d+)\t(.+)$")
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """(number, folder) of every committed version, oldest first."""
     try:
-        found = (spark.read.format("binaryFile").load(f"{table_dir}/v=*/_SUCCESS")
-                 .select("path").collect())
+        records = spark.read.text(f"{table_dir}/commits/*").collect()
     except AnalysisException:
         return []
     out = []
-    for row in found:
-        m = _VERSION.search(row.path)
+    for row in records:
+        m = _RECORD.match(row.value)
         if m:
-            out.append((int(m.group(1)), row.path[: -len("/_SUCCESS")]))
-    return sorted(out)
+            out.append((int(m.group(1)), m.group(2)))
+    return sorted(set(out))
 
 
 class VersionedTable:
@@ -60,15 +59,15 @@ class VersionedTable:
         df = self.spark.read.parquet(self.path())
         return df.select(*columns) if columns else df
 
-    def new_version_path(self) -> tuple[int, str]:
+    def replace(self, write) -> str:
+        """Write a new version with ``write(path)``, then commit it as the current one."""
         cur = self.current()
         number = (cur[0] if cur else 0) + 1
-        return number, f"{self.table_dir}/v={number:06d}_{uuid.uuid4().hex[:8]}"
-
-    def replace(self, write) -> str:
-        """Write a new version with ``write(path)`` and make it current."""
-        number, path = self.new_version_path()
+        tag = uuid.uuid4().hex[:8]
+        path = f"{self.table_dir}/v={number:06d}_{tag}"
         write(path)
+        record = self.spark.createDataFrame([(f"{number}\t{path}",)], "value string").coalesce(1)
+        record.write.mode("errorifexists").text(f"{self.table_dir}/commits/{number:06d}_{tag}")
         self._current = (number, path)
         return path
 

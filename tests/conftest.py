@@ -13,33 +13,33 @@ TABLES = ["raw_invoices", "raw_invoices_delta", "raw_country", "country_pages",
           "price_list", "stock_levels", "depots", "customer_sites"]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def tables_dir(scale: str = "sf0.001") -> str:
-    """Folder of source tables at a scale (sf0.001, sf0.01, sf0.1) or the ``odd`` copy."""
-    if scale == "odd":
-        return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-            if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-    return os.path.join(data_root(), scale)
+    """Folder of source tables: a scale (sf0.001, sf0.01, sf0.1) or ``odd``, the small copy
+    with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="martsmith-tests-", dir="/tmp")
-    builder = (SparkSession.builder.master("local[8]").appName("martsmith-tests")
+    session = (SparkSession.builder.master("local[8]").appName("martsmith-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.driver.memory", "8g"))
-    session = builder.getOrCreate()
+               .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+               .config("spark.driver.memory", "8g")
+               .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
-    session.stop()
+
+
+@pytest.fixture()
+def scratch(tmp_path):
+    return str(tmp_path)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
