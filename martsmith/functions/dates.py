@@ -47,19 +47,37 @@ def datetime_from_fields(raw: Column, fields: Column, strict: bool = True) -> Co
 def parse_invoice_datetime(col: Column | str, strict: bool = True) -> Column:
     """Normalise invoice date text to a zoneless timestamp by its untrimmed length.
 
-    See :func:`datetime_from_fields`. With ``strict`` a value of a handled length that does not
-    parse fails the query; otherwise it gives NULL.
+    Exactly 16 characters read as ``MM/DD/YYYY HH:MM``; at most 14 read the trimmed text as
+    ``M/D/YY H:MM``, two-digit years 00-68 meaning 2000-2068 and 69-99 meaning 1969-1999; any
+    other length gives NULL even when the text would parse. With ``strict`` a value of a
+    handled length that does not parse fails the query; otherwise it gives NULL.
+
+    The strict form uses Spark's own datetime parser once per value, which stays cheap when
+    the optimizer copies the expression into pushed-down filters.
     """
     raw = F.col(col) if isinstance(col, str) else col
-    return datetime_from_fields(raw, date_fields(raw), strict)
+    if not strict:
+        return datetime_from_fields(raw, date_fields(raw), strict=False)
+    text = strip_whitespace(raw)
+    n = F.length(raw)
+    # Spark reads yy as 20yy; years 69-99 move back a century.
+    two_digit_year = F.right(F.substring_index(text, " ", 1), F.lit(2)).try_cast("int")
+    short = F.timestamp_add("YEAR", F.when(two_digit_year >= CENTURY_PIVOT, F.lit(-100)).otherwise(F.lit(0)),
+                            F.to_timestamp_ntz(text, F.lit("M/d/yy H:mm")))
+    long = F.to_timestamp_ntz(raw, F.lit("MM/dd/yyyy HH:mm"))
+    parsed = F.when(n == 16, long).otherwise(short)
+    failed = F.raise_error(F.concat(F.lit("unparseable invoice date: "), raw)).cast("timestamp_ntz")
+    return F.when((n == 16) | (n <= 14), F.coalesce(parsed, failed))
 
 
 def with_invoice_datetime(df: DataFrame, col: str, name: str, strict: bool = True) -> DataFrame:
     """``df`` with the parsed datetime of ``col`` added as ``name``.
 
-    The text is trimmed and split once in its own projection and the fields are read from
-    there, so the work per row does not repeat for each field.
+    Strict parsing is one expression (see :func:`parse_invoice_datetime`). Lenient parsing
+    trims and splits the text once in its own projection and reads the fields from there.
     """
+    if strict:
+        return df.withColumn(name, parse_invoice_datetime(col, strict=True))
     fields = f"_{name}_fields"
     return (df.withColumn(fields, date_fields(col))
             .withColumn(name, datetime_from_fields(F.col(col), F.col(fields), strict))

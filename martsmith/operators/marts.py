@@ -89,6 +89,33 @@ def dim_datetime(invoices: DataFrame) -> DataFrame:
                          .select("invoice_datetime").distinct())
 
 
+def _sale_lines(invoices: DataFrame) -> DataFrame:
+    return (invoices.where(F.col("quantity") > 0)
+            .select(F.col("invoice_no").alias("invoice_id"),
+                    "invoice_datetime",
+                    product_key().alias("product_id"),
+                    customer_key().alias("customer_id"),
+                    "quantity",
+                    (F.col("quantity") * F.col("unit_price")).alias("total_amount")))
+
+
+def _fact_columns(lines: DataFrame) -> DataFrame:
+    return lines.select("invoice_id", datetime_id().alias("datetime_id"), "product_id",
+                        "customer_id", "quantity", "total_amount")
+
+
+def fact_sales_of_own_dimensions(invoices: DataFrame) -> DataFrame:
+    """The sales fact when the dimensions were built from these same staged lines.
+
+    Each dimension then holds a row for every line with its key fields present: a datetime,
+    a stock code with a positive price, a customer. Finding the three dimension rows is the
+    same as that filter, so the fact is a projection of staging with no join and no shuffle.
+    """
+    present = (F.col("invoice_datetime").isNotNull() & F.col("stock_code").isNotNull()
+               & (F.col("unit_price") > 0) & F.col("customer_id").isNotNull())
+    return _fact_columns(_sale_lines(invoices.where(present)))
+
+
 def fact_sales(invoices: DataFrame, datetimes: DataFrame, products: DataFrame,
                customers: DataFrame) -> DataFrame:
     """One row per staged sale line with a positive quantity that finds all three dimensions.
@@ -96,16 +123,7 @@ def fact_sales(invoices: DataFrame, datetimes: DataFrame, products: DataFrame,
     Dimension keys are computed from the line itself, so the dimensions act as filters:
     semi-joins on their keys keep each qualifying line exactly once, repeated lines included.
     """
-    lines = (invoices.where(F.col("quantity") > 0)
-             .select(F.col("invoice_no").alias("invoice_id"),
-                     "invoice_datetime",
-                     product_key().alias("product_id"),
-                     customer_key().alias("customer_id"),
-                     "quantity",
-                     (F.col("quantity") * F.col("unit_price")).alias("total_amount")))
-    return (lines
-            .join(datetimes.select("invoice_datetime"), "invoice_datetime", "left_semi")
-            .join(products.select("product_id"), "product_id", "left_semi")
-            .join(customers.select("customer_id"), "customer_id", "left_semi")
-            .select("invoice_id", datetime_id().alias("datetime_id"), "product_id",
-                    "customer_id", "quantity", "total_amount"))
+    return _fact_columns(_sale_lines(invoices)
+                         .join(datetimes.select("invoice_datetime"), "invoice_datetime", "left_semi")
+                         .join(products.select("product_id"), "product_id", "left_semi")
+                         .join(customers.select("customer_id"), "customer_id", "left_semi"))

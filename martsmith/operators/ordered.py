@@ -8,12 +8,10 @@ row in a small table with one row per slice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Number of ordered slices the table is cut into before windowing.
-DEFAULT_SLICES = 64
-
+from martsmith.sources.tables import materialize_shared
 
 def neighbour_values(df: DataFrame, partition_by: list[str], order_by: list[str],
                      values: dict[str, str], direction: int,
@@ -26,18 +24,22 @@ def neighbour_values(df: DataFrame, partition_by: list[str], order_by: list[str]
     are ordered by ``tie_breakers`` (ascending), and arbitrarily when those tie as well.
 
     The table is range-partitioned on (partition_by, order_by, tie-breaker) into ``slices``
-    sorted slices; within a slice an ordinary window finds the neighbour. A key spread over
-    several slices is stitched with one summary row per (slice, key).
+    sorted slices and written once to the shared folder; within a slice an ordinary
+    window finds the neighbour. A key spread over several slices is stitched with one summary
+    row per (slice, key).
     """
     spark = df.sparkSession
+    # One slice per shuffle partition unless told otherwise.
     n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = [F.col(c) for c in partition_by]
     order_by = list(order_by) + list(tie_breakers)
     order = [F.col(c).asc_nulls_first() for c in order_by]
     tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
-    ranged = (df.withColumn("_tie", tie)
-              .repartitionByRange(n, *keys, *order, F.col("_tie"))
-              .withColumn("_slice", F.spark_partition_id()))
+    # The slices are written once: the windows and the edge summary below must see the same
+    # slice boundaries, and a recomputed range partitioning could sample different ones.
+    ranged = materialize_shared(df.withColumn("_tie", tie)
+                                .repartitionByRange(n, *keys, *order, F.col("_tie"))
+                                .withColumn("_slice", F.spark_partition_id()), "slices")
     w = Window.partitionBy("_slice", *partition_by).orderBy(*order, F.col("_tie"))
     shift = F.lag if direction < 0 else F.lead
     local = ranged

@@ -103,10 +103,12 @@ def build_star(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame,
     """Staging, then the three dimensions, then the fact, each written and read back."""
     staged = wh.replace("stg_invoices", stg_invoices(raw_invoices, loaded_at))
     countries = wh.replace("stg_country", stg_country(raw_country, loaded_at))
-    customers = wh.replace("dim_customer", marts.dim_customer(staged, countries))
-    products = wh.replace("dim_product", marts.dim_product(staged))
-    datetimes = wh.replace("dim_datetime", marts.dim_datetime(staged))
-    wh.replace("fact_sales", marts.fact_sales(staged, datetimes, products, customers))
+    wh.replace("dim_customer", marts.dim_customer(staged, countries))
+    wh.replace("dim_product", marts.dim_product(staged))
+    wh.replace("dim_datetime", marts.dim_datetime(staged))
+    # The dimensions were just built from this staging table, so every line whose key fields
+    # are present finds its three dimension rows; the fact needs no join.
+    wh.replace("fact_sales", marts.fact_sales_of_own_dimensions(staged))
 
 
 def full_build(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame,

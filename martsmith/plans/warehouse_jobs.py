@@ -21,7 +21,7 @@ from martsmith.plans import warehouse as wh_
 from martsmith.plans.tables import invoice_delivery, read_source
 from martsmith.plans.warehouse import Warehouse
 from martsmith.session import new_run_dir
-from martsmith.sources.tables import read_day, write_partitioned
+from martsmith.sources.tables import materialize_shared, read_day, write_partitioned
 
 FIRST_LOAD = q.FIRST_LOAD
 LATER_LOAD = q.LATER_LOAD
@@ -56,15 +56,19 @@ def _after_delivery(spark, tables_dir) -> Warehouse:
 
 
 def star_schema(raw_invoices: DataFrame, raw_country: DataFrame, loaded_at=FIRST_LOAD) -> dict:
-    """Staging, dimensions and fact as one lazy plan, for analyses that store nothing."""
-    staged = stg_invoices(raw_invoices, loaded_at)
+    """Staging, dimensions and fact for analyses that keep no warehouse.
+
+    Staging is computed once and written to the shared folder; the dimensions and the fact
+    all read that copy instead of parsing the raw lines again.
+    """
+    staged = materialize_shared(stg_invoices(raw_invoices, loaded_at), "staging")
     countries = stg_country(raw_country, loaded_at)
     customers = marts.dim_customer(staged, countries)
     products = marts.dim_product(staged)
     datetimes = marts.dim_datetime(staged)
     return {"stg_invoices": staged, "stg_country": countries, "dim_customer": customers,
             "dim_product": products, "dim_datetime": datetimes,
-            "fact_sales": marts.fact_sales(staged, datetimes, products, customers)}
+            "fact_sales": marts.fact_sales_of_own_dimensions(staged)}
 
 
 # Staging and star schema -----------------------------------------------------------------

@@ -15,6 +15,16 @@ def materialize_table(df: DataFrame, path: str, mode: str = "overwrite") -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_shared(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the cluster's shared folder and read it back.
+
+    This cuts the lineage in a single pass (a checkpoint computes its input twice) and the
+    copy outlives any executor, so later stages never recompute the input.
+    """
+    from martsmith.session import new_run_dir
+    return materialize_table(df, new_run_dir(df.sparkSession, purpose), mode="errorifexists")
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a DataFrame as a view that is recomputed on each read."""
     df.createOrReplaceTempView(name)

@@ -119,3 +119,13 @@ def test_merge_upsert_rules(spark):
     twice = spark.createDataFrame([("k2", 5), ("k2", 6)], "k string, v long")
     with pytest.raises(Exception, match="several batch rows"):
         merge_upsert(stored, twice, "k").collect()
+
+
+def test_fact_without_joins_equals_fact_with_joins(spark):
+    from martsmith.operators import marts
+    from martsmith.operators.staging import stg_country, stg_invoices
+    staged = stg_invoices(spark.createDataFrame(FIRST + SECOND, RAW_INVOICES_SCHEMA), L1)
+    countries = stg_country(spark.createDataFrame(COUNTRIES, RAW_COUNTRY_SCHEMA), L1)
+    joined = marts.fact_sales(staged, marts.dim_datetime(staged), marts.dim_product(staged),
+                              marts.dim_customer(staged, countries))
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, marts.fact_sales_of_own_dimensions(staged).collect()))
