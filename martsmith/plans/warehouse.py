@@ -203,3 +203,15 @@ def upsert_table(wh: Warehouse, name: str, batch: DataFrame, unique_key: str) ->
     match one stored key.
     """
     return wh.replace(name, inc.merge_upsert(wh.read(name), batch, unique_key))
+
+
+def retail_pipeline(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame,
+                    loaded_at=None, full_refresh: bool = False) -> DataFrame:
+    """One run of the warehouse: a first build, or a later run over a new invoice delivery.
+
+    With nothing stored yet, or with ``full_refresh``, every table is (re)built from
+    ``raw_invoices``; otherwise ``raw_invoices`` is merged as a new delivery.
+    """
+    if full_refresh or not wh.tables["stg_invoices"].exists():
+        return full_build(wh, raw_invoices, raw_country, loaded_at)
+    return incremental_run(wh, raw_invoices, loaded_at)

@@ -15,25 +15,34 @@ def like_to_regex(pattern: str) -> re.Pattern:
     return re.compile("^" + "".join(parts) + "$", re.IGNORECASE | re.DOTALL)
 
 
-def tables_by_pattern(spark: SparkSession, schema: str, table_pattern: str,
-                      exclude: str = "") -> list[str]:
-    """Names of the tables in ``schema`` matching a LIKE pattern, ignoring case, in name order."""
+def schemas_by_pattern(spark: SparkSession, schema_pattern: str) -> list[str]:
+    """Names of the catalog schemas matching a LIKE pattern, ignoring case, in name order."""
+    keep = like_to_regex(schema_pattern)
+    return sorted(d.name for d in spark.catalog.listDatabases() if keep.match(d.name))
+
+
+def tables_by_pattern(spark: SparkSession, schema_pattern: str, table_pattern: str,
+                      exclude: str = "") -> list[tuple[str, str]]:
+    """(schema, table) of the tables matching the LIKE patterns, ignoring case, in name order."""
     keep = like_to_regex(table_pattern)
     drop = like_to_regex(exclude) if exclude else None
-    names = [t.name for t in spark.catalog.listTables(schema)
-             if keep.match(t.name) and not (drop and drop.match(t.name))]
-    return sorted(names)
+    found = []
+    for schema in schemas_by_pattern(spark, schema_pattern):
+        found += [(schema, t.name) for t in spark.catalog.listTables(schema)
+                  if not t.isTemporary and keep.match(t.name) and not (drop and drop.match(t.name))]
+    return sorted(found)
 
 
-def union_by_pattern(spark: SparkSession, schema: str, table_pattern: str, exclude: str = "",
+def union_by_pattern(spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str = "",
                      source_column_name: str | None = "_dbt_source_relation") -> DataFrame:
-    """Every table of ``schema`` whose name matches, stacked by column name and labelled.
+    """Every table whose schema and name match the patterns, stacked by column name and labelled.
 
     The tables are read lazily and combined with :func:`union_relations`; the label is the
-    table name. No match is an error.
+    table name, or ``schema.table`` when several schemas match. No match is an error.
     """
-    names = tables_by_pattern(spark, schema, table_pattern, exclude)
-    if not names:
-        raise ValueError(f"no table in {schema!r} matches {table_pattern!r}")
-    return union_relations([(n, spark.table(f"`{schema}`.`{n}`")) for n in names],
+    found = tables_by_pattern(spark, schema_pattern, table_pattern, exclude)
+    if not found:
+        raise ValueError(f"no table in {schema_pattern!r} matches {table_pattern!r}")
+    several = len({s for s, _ in found}) > 1
+    return union_relations([(f"{s}.{t}" if several else t, spark.table(f"`{s}`.`{t}`")) for s, t in found],
                            source_column_name=source_column_name)

@@ -62,10 +62,11 @@ def load_raw_country(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, RAW_COUNTRY_SCHEMA)
 
 
-def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV files with a header row and no index column.
 
     Fields are quoted where needed, quotes are doubled, white space is kept, NULL is written as
-    an empty field and the empty string as ``""``.
+    an empty field and the empty string as ``""``. An existing target is left alone unless
+    ``mode`` says otherwise.
     """
     df.write.mode(mode).options(**_COMMON).csv(path)

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 #: Partition column added to tables laid out by day.
 DAY_COLUMN = "invoice_day"
+#: Largest number of rows in one file of a day-partitioned table.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def materialize_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a table as Parquet and return it read back, so later steps start from storage."""
+def materialize_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a table as Parquet and return it read back, so later steps start from storage.
+
+    An existing target is an error unless ``mode`` is ``append`` or ``overwrite``.
+    """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -42,26 +47,26 @@ def day_of(col: Column | str, granularity: str = "day") -> Column:
 
 
 def write_partitioned(df: DataFrame, path: str, time_col: str, cluster_by: list[str],
-                      granularity: str = "day", mode: str = "overwrite",
+                      granularity: str = "day", mode: str = "errorifexists",
                       partitions: int | None = None) -> None:
     """Write a table partitioned by the day of ``time_col`` and sorted by ``cluster_by``.
 
     Rows are range-partitioned on (day, *cluster_by) first, so a busy day is split over several
     tasks and files instead of landing in one, and each file holds a narrow key range whose
-    Parquet min/max statistics let filters on the clustering columns skip row groups. With
-    ``mode="overwrite"`` and dynamic partition overwrite, only the days present in ``df`` are
-    replaced.
+    Parquet min/max statistics let filters on the clustering columns skip row groups. An
+    existing target is an error unless ``mode`` says otherwise; with ``mode="overwrite"`` only
+    the days present in ``df`` are replaced (dynamic partition overwrite).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(DAY_COLUMN, day_of(time_col, granularity))
     order = [DAY_COLUMN, *cluster_by]
-    (keyed.repartitionByRange(n, *order)
-          .sortWithinPartitions(*order)
-          .write.mode(mode)
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy(DAY_COLUMN)
-          .parquet(path))
+    # Without a fixed count, adaptive execution sizes the ranges from the bytes it measures.
+    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    (ranged.sortWithinPartitions(*order)
+           .write.mode(mode)
+           .option("partitionOverwriteMode", "dynamic")
+           .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+           .partitionBy(DAY_COLUMN)
+           .parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

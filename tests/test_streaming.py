@@ -9,6 +9,7 @@ from martsmith.sources.csv import RAW_INVOICES_SCHEMA
 from martsmith.streaming.invoices import monthly_sales, start_monthly_sales_stream, start_staging_stream
 from martsmith.streaming.visits import WEB_VISITS_SCHEMA, hourly_visit_counts, start_hourly_visit_stream
 
+# Made-up invoice lines with repeats, a return, a blank customer and a missing invoice number.
 LINES = [
     ("1", "A", "Mug", 2, "12/1/10 8:26", 2.5, "1", "UK"), ("1", "A", "Mug", 2, "12/1/10 8:26", 2.5, "1", "UK"),
     ("2", "B", None, 1, "12/02/2010 09:00", 3.0, "2", "UK"), ("3", "A", "Mug", -1, "1/6/11 9:00", 2.5, "1", "UK"),
@@ -45,6 +46,7 @@ def test_monthly_sales_stream_restart(spark, scratch):
 
 
 def test_visit_stream_counts_each_event_once(spark, scratch):
+    # Made-up click events: one re-sent three hours later, one with no event type.
     t = dt.datetime(2011, 1, 1, 10, 15)
     later = dt.datetime(2011, 1, 1, 13, 15)
     rows = [(1, "s", None, "page_view", "u", None, t, t), (1, "s", None, "page_view", "u", None, t, later),

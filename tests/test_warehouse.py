@@ -8,6 +8,7 @@ from martsmith.plans import warehouse as W
 from martsmith.plans.warehouse import Warehouse
 from martsmith.sources.csv import RAW_COUNTRY_SCHEMA, RAW_INVOICES_SCHEMA
 
+# Made-up country codes and invoice lines, two deliveries, each line testing one rule.
 COUNTRIES = [("United Kingdom", "826", "GBR", "GB"), ("United States", "840", "USA", "US"),
              ("Namibia", "516", "NAM", "NA"), ("  Namibia ", "516", "NAM", "NA"),
              ("Korea, Republic of", "410", "KOR", "KR"), ("Nowhere", "000", "NWH", None)]
@@ -129,3 +130,12 @@ def test_fact_without_joins_equals_fact_with_joins(spark):
     joined = marts.fact_sales(staged, marts.dim_datetime(staged), marts.dim_product(staged),
                               marts.dim_customer(staged, countries))
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, marts.fact_sales_of_own_dimensions(staged).collect()))
+
+
+def test_retail_pipeline_builds_then_merges(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    countries = spark.createDataFrame(COUNTRIES, RAW_COUNTRY_SCHEMA)
+    first = counts(W.retail_pipeline(wh, spark.createDataFrame(FIRST, RAW_INVOICES_SCHEMA), countries, L1))
+    later = Warehouse(spark, scratch + "/wh")  # a new process sees the stored tables
+    second = counts(W.retail_pipeline(later, spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA), countries, L2))
+    assert (first["fact_sales"], second["fact_sales"]) == (5, 7)
