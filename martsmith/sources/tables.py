@@ -51,17 +51,19 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, cluster_by: list[
                       partitions: int | None = None) -> None:
     """Write a table partitioned by the day of ``time_col`` and sorted by ``cluster_by``.
 
-    Rows are range-partitioned on (day, *cluster_by) first, so a busy day is split over several
-    tasks and files instead of landing in one, and each file holds a narrow key range whose
-    Parquet min/max statistics let filters on the clustering columns skip row groups. An
+    Rows are rebalanced on the day first, so a busy day is split over several tasks and files
+    instead of landing in one, and each file is sorted by the clustering columns, whose Parquet
+    min/max statistics let filters on them skip row groups. With ``partitions`` the rows are
+    range-partitioned on (day, *cluster_by) into that many tasks instead. An
     existing target is an error unless ``mode`` says otherwise; with ``mode="overwrite"`` only
     the days present in ``df`` are replaced (dynamic partition overwrite).
     """
     keyed = df.withColumn(DAY_COLUMN, day_of(time_col, granularity))
     order = [DAY_COLUMN, *cluster_by]
-    # Without a fixed count, adaptive execution sizes the ranges from the bytes it measures.
-    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
-    (ranged.sortWithinPartitions(*order)
+    # Rebalancing on the day needs no sampling pass over the input; adaptive execution splits
+    # a day that is too large for one task and merges small ones, sizing from measured bytes.
+    spread = keyed.repartitionByRange(partitions, *order) if partitions else keyed.hint("rebalance", DAY_COLUMN)
+    (spread.sortWithinPartitions(*order)
            .write.mode(mode)
            .option("partitionOverwriteMode", "dynamic")
            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
