@@ -139,3 +139,20 @@ def test_retail_pipeline_builds_then_merges(spark, scratch):
     later = Warehouse(spark, scratch + "/wh")  # a new process sees the stored tables
     second = counts(W.retail_pipeline(later, spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA), countries, L2))
     assert (first["fact_sales"], second["fact_sales"]) == (5, 7)
+
+
+def _tables(wh, names):
+    return {n: sorted(map(tuple, wh.read(n).collect()), key=str) for n in names}
+
+
+STAR = ["stg_invoices", "stg_country", "dim_customer", "dim_product", "dim_datetime", "fact_sales"]
+
+
+def test_transform_only_equals_full_build_and_builds_repeat(spark, scratch):
+    raw = spark.createDataFrame(FIRST + SECOND, RAW_INVOICES_SCHEMA)
+    countries = spark.createDataFrame(COUNTRIES, RAW_COUNTRY_SCHEMA)
+    full, again, transform = (Warehouse(spark, f"{scratch}/{n}") for n in ("full", "again", "transform"))
+    W.full_build(full, raw, countries, L1)
+    W.full_build(again, raw, countries, L1)
+    W.transform_only(transform, raw, countries, L1)
+    assert _tables(full, STAR) == _tables(again, STAR) == _tables(transform, STAR)
