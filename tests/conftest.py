@@ -30,10 +30,10 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
                .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
 
 
