@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import (decontamination, language, near_duplicates, quality, secrets, sharding, suffix_tree,
-                           tokens)
+                           tokens, warc)
 from martsmith.llm.text import whole_text
+from martsmith.session import new_run_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -107,3 +108,12 @@ def run_find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_join_similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies of every document, and how many different texts are similar to it."""
     return near_duplicates.join_similar(table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def run_archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives written to a new shared folder."""
+    pages = warc.with_originals(table(spark, tables_dir, "pages"), "page_id", "html")
+    archives = warc.write_archives(pages, "page_id", "url", "html", new_run_dir(spark, "archives"))
+    return warc.read_archives(archives).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))

@@ -1,6 +1,7 @@
 """The text jobs over whole small tables, against plain Python versions or exact round trips."""
 
 import base64
+import hashlib
 import math
 import os
 import zlib
@@ -120,3 +121,17 @@ def test_similar_texts_equal_a_plain_join(spark, folder):
     got = {r.doc_id: (r.class_id, r.n_links) for r in jobs.run_join_similar_texts(spark, folder).collect()}
     assert any(n for _, n in expected.values())
     assert got == expected
+
+
+def test_pages_come_back_from_their_archives(spark, folder):
+    pages = [(r.page_id, (r.html or "").encode()) for r in jobs.table(spark, folder, "pages").collect()]
+    largest = {}
+    for page_id, payload in pages:
+        largest[payload] = max(page_id, largest.get(payload, page_id))
+    expected = []
+    for page_id, payload in pages:
+        original = largest[payload]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, "response" if page_id == original else "revisit",
+                         None if page_id == original else original))
+    same(jobs.run_archive_pages(spark, folder).collect(), expected)
