@@ -98,7 +98,7 @@ def fit(longest: DataFrame, least_gain: float = LEAST_GAIN, most_states: int = M
                 .groupBy("depth", "context").agg(gain.alias("gain"))
                 .where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "depth", "context")
                 .limit(most_states).select("depth", "context"))
-    columns = ["depth", "context", "gram", "n", "total"]
+    columns = ["depth", "gram", "n"]
     return SuffixTree(levels.where("depth = 0").select(columns).unionByName(
         levels.join(retained, ["depth", "context"], "left_semi").select(columns)).toPandas())
 
@@ -109,11 +109,10 @@ class SuffixTree:
     def __init__(self, rows: pd.DataFrame):
         self.levels = []
         for depth in range(DEPTH + 1):
-            level = rows[rows["depth"] == depth]
-            contexts = level.drop_duplicates("context").sort_values("context")
-            seen = level.sort_values("gram")
-            self.levels.append((contexts["context"].to_numpy(), contexts["total"].to_numpy(),
-                                seen["gram"].to_numpy(), seen["n"].to_numpy()))
+            level = rows[rows["depth"] == depth].sort_values("gram")
+            seen, counts = level["gram"].to_numpy(), level["n"].to_numpy()
+            contexts, place = np.unique(seen & ((1 << 8 * depth) - 1), return_inverse=True)
+            self.levels.append((contexts, np.bincount(place, counts, len(contexts)), seen, counts))
 
     def log_probability(self, codes: np.ndarray) -> np.ndarray:
         """Logarithm to base 10 of each byte's probability after the bytes before it."""
@@ -141,19 +140,20 @@ class SuffixTree:
         return np.add.reduceat(logs[place], np.cumsum(lengths) - lengths)
 
 
-def score(docs: DataFrame, key: str, training: DataFrame, common_words: int = 300_000) -> DataFrame:
+def score(docs: DataFrame, key: str, training: DataFrame, common_share: float = 2.5e-7) -> DataFrame:
     """Scores of the column ``text`` of ``docs``, by a tree trained on that of ``training``.
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (by word counts alone, add-one smoothed) and ``score`` (by the tree), one row per row of ``docs``.
-    The ``common_words`` most frequent words are looked up where the text is read; the counts of all
-    others come from a join, which no frequent word can make uneven.
+    Words that make up at least ``common_share`` of the tokens, so at most ``1 / common_share`` words, are
+    looked up where the text is read. The counts of all others come from a join, which no frequent word
+    can make uneven.
     """
     context = docs.sparkSession.sparkContext
     corpus = count_corpus(training).checkpoint()
     counts = corpus.where("word is not null").select("word", "n")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(common_words).toPandas()
+    common = counts.where(F.col("n") >= common_share * size.tokens).toPandas()
     shared = context.broadcast((fit(corpus.where("word is null").select("gram", "n")),
                                 {w.encode(): math.log10(n + 1) for w, n in zip(common["word"], common["n"])}))
 
