@@ -100,7 +100,7 @@ def fit(longest: DataFrame, least_gain: float = LEAST_GAIN, most_states: int = M
                 .limit(most_states).select("depth", "context"))
     columns = ["depth", "gram", "n"]
     return SuffixTree(levels.where("depth = 0").select(columns).unionByName(
-        levels.join(retained, ["depth", "context"], "left_semi").select(columns)).toPandas())
+        levels.join(retained, ["depth", "context"], "left_semi").select(columns)).toArrow().to_pandas())
 
 
 class SuffixTree:
@@ -153,12 +153,15 @@ def score(docs: DataFrame, key: str, training: DataFrame, common_share: float =
     corpus = count_corpus(training).checkpoint()
     counts = corpus.where("word is not null").select("word", "n")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    common = counts.where(F.col("n") >= common_share * size.tokens).toPandas()
+    common = counts.where(F.col("n") >= common_share * size.tokens).toArrow().to_pandas()
+    # The words go out as one string, which takes far less memory on the driver than a dictionary.
     shared = context.broadcast((fit(corpus.where("word is null").select("gram", "n")),
-                                {w.encode(): math.log10(n + 1) for w, n in zip(common["word"], common["n"])}))
+                                " ".join(common["word"]).encode(), np.log10(common["n"].to_numpy() + 1)))
+    del common
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, known = shared.value
+        tree, words, logs_of_words = shared.value
+        known = dict(zip(words.split(b" "), logs_of_words.tolist()))
         for rows in portions(batches):
             texts = [tokens(t) for t in rows["text"]]
             flat = [w for words in texts for w in (*words, END)]
