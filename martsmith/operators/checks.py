@@ -121,17 +121,17 @@ def check_equality(df: DataFrame, other: DataFrame, compare_columns: list[str] |
 
     Duplicate counts are ignored. ``precision`` rounds floating-point and decimal columns to
     that many digits (0 means no rounding). Without a column list both tables must have the
-    same columns.
+    same columns, apart from the excluded ones.
     """
     if compare_columns and exclude_columns:
         raise ValueError("give compare_columns or exclude_columns, not both")
     if compare_columns:
         cols = list(compare_columns)
     else:
-        if sorted(c.lower() for c in df.columns) != sorted(c.lower() for c in other.columns):
-            raise ValueError("tables have different columns; give compare_columns")
         drop = {c.lower() for c in (exclude_columns or [])}
         cols = [c for c in df.columns if c.lower() not in drop]
+        if {c.lower() for c in cols} != {c.lower() for c in other.columns} - drop:
+            raise ValueError("tables have different columns; give compare_columns")
 
     def side(t: DataFrame) -> DataFrame:
         types = {f.name.lower(): f.dataType.typeName() for f in t.schema.fields}

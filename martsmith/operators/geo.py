@@ -1,39 +1,58 @@
-"""Nearest-place lookup between a large table of points and a bounded table of places."""
+"""Nearest-place lookup between two tables of points of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.geo import haversine_distance
+from martsmith.functions.geo import EARTH_RADIUS_MILES, KM_PER_MILE, haversine_distance
+
 
-#: Largest number of places shipped to every task.
-MAX_PLACES = 5000
+def _cell(lat: Column, lon: Column, size: float) -> list[Column]:
+    """The cube of edge ``size`` that holds the point on a sphere of radius 1."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [F.floor(x / size) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
 
 def nearest_place(points: DataFrame, places: DataFrame, point_lat: str, point_lon: str,
                   place_id: str, place_lat: str, place_lon: str, unit: str = "km",
-                  distance_name: str = "distance", max_places: int = MAX_PLACES) -> DataFrame:
+                  distance_name: str = "distance") -> DataFrame:
     """Each point with the id of its nearest place and the distance to it.
 
-    Ties go to the smallest place id. The place table, checked to hold at most ``max_places``
-    rows, is shipped to every task as one array value, and each point takes the minimum over
-    it inside a single projection: no join, no shuffle and no row per (point, place) pair.
-    A larger place table is refused rather than copied to every task.
+    Ties go to the smallest place id. Points are joined to the places in their own and the adjoining
+    cells of space, whose size follows the number of places. A place found within one cell's size is the
+    nearest; points without one look again in cells twice as large. Points without coordinates get NULL.
     """
-    rows = (places.select(F.col(place_id).alias("id"), F.col(place_lat).cast("double").alias("lat"),
-                          F.col(place_lon).cast("double").alias("lon"))
-            .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-            .limit(max_places + 1).collect())
-    if not rows:
+    located = (places.select(F.col(place_id).alias("_id"), F.col(place_lat).cast("double").alias("_lat"),
+                             F.col(place_lon).cast("double").alias("_lon")).dropna(subset=["_lat", "_lon"]))
+    n = located.count()
+    if not n:
         raise ValueError("no places to measure against")
-    if len(rows) > max_places:
-        raise ValueError(f"more than {max_places} places; split the place table by region first")
-    rows.sort(key=lambda r: r.id)
-    literal = F.array(*[F.struct(F.lit(r.id).alias("id"), F.lit(r.lat).alias("lat"),
-                                 F.lit(r.lon).alias("lon")) for r in rows])
-    scored = F.transform(literal, lambda p: F.struct(
-        haversine_distance(F.col(point_lat), F.col(point_lon), p["lat"], p["lon"], unit).alias("d"),
-        p["id"].alias("id")))
-    pick = F.array_min(scored)
-    return points.select(*points.columns, pick["id"].alias(place_id), pick["d"].alias(distance_name))
+    radius = EARTH_RADIUS_MILES * (KM_PER_MILE if unit == "km" else 1)
+    left = (points.select(F.col(point_lat).cast("double").alias("_a"), F.col(point_lon).cast("double").alias("_b"))
+            .dropna().distinct())
+    size, found = min(1.0, math.sqrt(4 * math.pi / n)), None
+    steps = F.array(*(F.struct(*(F.lit(d).alias(a) for d, a in zip((x, y, z), "xyz")))
+                      for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)))
+    while True:
+        x, y, z = _cell(F.col("_a"), F.col("_b"), size)
+        asked = left.withColumn("_step", F.explode(steps)).select(
+            "_a", "_b", (x + F.col("_step.x")).alias("_x"), (y + F.col("_step.y")).alias("_y"), (z + F.col("_step.z")).alias("_z"))
+        x, y, z = _cell(F.col("_lat"), F.col("_lon"), size)
+        best = F.min(F.struct(haversine_distance("_a", "_b", "_lat", "_lon", unit).alias("d"), F.col("_id").alias("id")))
+        near = (asked.join(located.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z")), ["_x", "_y", "_z"])
+                .groupBy("_a", "_b").agg(best.alias("_best")))
+        # The straight line to a place at this distance must be within the size of a cell.
+        sure = F.lit(True) if size > 2 else 2 * F.sin(F.col("_best.d") / radius / 2) < size * (1 - 1e-9)
+        near = near.where(sure).checkpoint()
+        found = near if found is None else found.unionByName(near)
+        left = left.join(near, ["_a", "_b"], "left_anti").checkpoint()
+        if size > 2 or left.isEmpty():
+            break
+        size *= 2
+    return (points.join(found, (F.col(point_lat).cast("double") == F.col("_a"))
+                        & (F.col(point_lon).cast("double") == F.col("_b")), "left")
+            .select(*(points[c] for c in points.columns), F.col("_best.id").alias(place_id),
+                    F.col("_best.d").alias(distance_name)))

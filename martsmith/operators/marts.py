@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martsmith.functions.keys import surrogate_key
-from martsmith.operators.bounded import bounded_broadcast
 
 #: Full English weekday names, Sunday first (the order of ``dayofweek``).
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -44,10 +43,8 @@ def dim_customer(invoices: DataFrame, countries: DataFrame) -> DataFrame:
     """
     pairs = (invoices.where(F.col("customer_id").isNotNull())
              .select("customer_id", "country").distinct())
-    by_name = bounded_broadcast(countries.select(F.col("country_name").alias("_name"),
-                                                 F.col("iso").alias("_name_iso")))
-    by_code = bounded_broadcast(countries.select(F.col("iso3").alias("_code"),
-                                                 F.col("iso").alias("_code_iso")))
+    by_name = countries.select(F.col("country_name").alias("_name"), F.col("iso").alias("_name_iso"))
+    by_code = countries.select(F.col("iso3").alias("_code"), F.col("iso").alias("_code_iso"))
     joined = (pairs.join(by_name, pairs["country"] == by_name["_name"], "left")
               .join(by_code, (pairs["country"] == by_code["_code"]) & F.col("_name").isNull(), "left"))
     return joined.select(customer_key().alias("customer_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martsmith.sources.tables import materialize_shared
 
+
 def neighbour_values(df: DataFrame, partition_by: list[str], order_by: list[str],
                      values: dict[str, str], direction: int,
                      slices: int | None = None, tie_breakers: list[str] = ()) -> DataFrame:
@@ -46,11 +47,9 @@ def neighbour_values(df: DataFrame, partition_by: list[str], order_by: list[str]
     for out, src in values.items():
         local = local.withColumn(out, shift(F.col(src)).over(w))
     local = local.withColumn("_has_neighbour", shift(F.lit(1)).over(w).isNotNull())
-    # Edge rows: the first row of each (slice, key) for a previous-row lookup, the last for a
-    # next-row lookup. Their neighbour is the edge row of the adjacent slice holding the key.
-    edge_rank = F.row_number().over(
-        w if direction < 0 else Window.partitionBy("_slice", *partition_by)
-        .orderBy(*[F.col(c).desc_nulls_last() for c in order_by], F.col("_tie").desc()))
+    # An edge row has no neighbour inside its slice: the first row of each (slice, key) for a
+    # previous-row lookup, the last for a next-row lookup. Its neighbour is the edge row of the
+    # adjacent slice holding the key.
     summary_cols = list(set(values.values()))
     far_edge = F.row_number().over(
         Window.partitionBy("_slice", *partition_by)
@@ -65,12 +64,11 @@ def neighbour_values(df: DataFrame, partition_by: list[str], order_by: list[str]
     adjacent = adjacent.withColumn("_adj_found", shift(F.lit(1)).over(ws).isNotNull())
     adjacent = adjacent.select("_slice", *partition_by,
                                *[F.col(f"_adj_{s}") for s in summary_cols], "_adj_found")
-    local = local.withColumn("_edge", edge_rank == 1)
     joined = local.alias("l").join(adjacent.alias("a"),
                                    [F.col("l._slice") == F.col("a._slice")] +
                                    [F.col(f"l.{c}").eqNullSafe(F.col(f"a.{c}")) for c in partition_by],
                                    "left")
-    fill = F.col("l._edge") & F.coalesce(F.col("a._adj_found"), F.lit(False))
+    fill = ~F.col("l._has_neighbour") & F.coalesce(F.col("a._adj_found"), F.lit(False))
     out_cols = [F.col(f"l.`{c}`") for c in df.columns]
     for out, src in values.items():
         out_cols.append(F.when(fill, F.col(f"a._adj_{src}")).otherwise(F.col(f"l.{out}")).alias(out))

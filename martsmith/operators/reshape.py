@@ -36,6 +36,8 @@ def nullcheck_table(df: DataFrame, columns: Iterable[str] | None = None) -> Data
 
 
 _AGGS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "avg": F.avg}
+_DISTINCT_AGGS = _AGGS | {"sum": F.sum_distinct, "count": F.count_distinct,
+                         "avg": lambda c: F.sum_distinct(c) / F.count_distinct(c)}
 _CMPS = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<>": lambda a, b: a != b,
          "<": lambda a, b: a < b, "<=": lambda a, b: a <= b, ">": lambda a, b: a > b,
          ">=": lambda a, b: a >= b}
@@ -50,17 +52,14 @@ def pivot(df: DataFrame, group_by: list[str], column: str, values: list, agg: st
     ``else_value`` elsewhere, so by default it counts rows and gives 0 for an absent value.
     With ``slug_names`` the column names are slugified.
     """
-    fn = _AGGS[agg]
+    fn = _DISTINCT_AGGS[agg] if distinct else _AGGS[agg]
     cond_of = _CMPS[cmp]
     as_col = lambda v: v if isinstance(v, Column) else F.lit(v)
     aggs = []
     for v in values:
         name = f"{prefix}{v}{suffix}"
         expr = F.when(cond_of(F.col(column), F.lit(v)), as_col(then_value)).otherwise(as_col(else_value))
-        if distinct:
-            expr = F.count_distinct(expr) if agg == "count" else fn(expr)
-        else:
-            expr = fn(expr)
+        expr = fn(expr)
         aggs.append(expr.alias(slugify(name) if slug_names else name))
     return df.groupBy(*group_by).agg(*aggs)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martsmith.functions.arithmetic import safe_divide
 from martsmith.functions.dates import parse_invoice_datetime
 from martsmith.functions.keys import surrogate_key
 from martsmith.operators import marts, reports
@@ -237,8 +238,7 @@ def run_return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFram
     totals = (staged.where(F.col("stock_code").isNotNull()).groupBy("stock_code")
               .agg(F.coalesce(F.sum(F.when(qty > 0, qty)), F.lit(0)).cast("bigint").alias("sold_units"),
                    F.coalesce(F.sum(F.when(qty < 0, -qty)), F.lit(0)).cast("bigint").alias("returned_units")))
-    return totals.withColumn("return_rate", F.try_divide(F.col("returned_units").cast("double"),
-                                                         F.nullif(F.col("sold_units"), F.lit(0))))
+    return totals.withColumn("return_rate", safe_divide(F.col("returned_units").cast("double"), "sold_units"))
 
 
 def run_approx_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
