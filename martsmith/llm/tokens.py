@@ -16,6 +16,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -51,7 +52,7 @@ def _encoded(text: Column, ranks: Broadcast) -> Column:
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(ranks.value)
         for batch in batches:
-            yield pd.Series([encoding.encode_ordinary(x) for x in batch], dtype=object)
+            yield pd.Series([np.array(encoding.encode_ordinary(x), dtype=np.int32) for x in batch], dtype=object)
     return encode_texts(text)
 
 
