@@ -101,16 +101,20 @@ def _fact_columns(lines: DataFrame) -> DataFrame:
                         "customer_id", "quantity", "total_amount")
 
 
+def _with_key_fields(invoices: DataFrame) -> DataFrame:
+    """Lines with a datetime, a stock code, a positive price and a customer."""
+    return invoices.where(F.col("invoice_datetime").isNotNull() & F.col("stock_code").isNotNull()
+                          & (F.col("unit_price") > 0) & F.col("customer_id").isNotNull())
+
+
 def fact_sales_of_own_dimensions(invoices: DataFrame) -> DataFrame:
     """The sales fact when the dimensions were built from these same staged lines.
 
-    Each dimension then holds a row for every line with its key fields present: a datetime,
-    a stock code with a positive price, a customer. Finding the three dimension rows is the
-    same as that filter, so the fact is a projection of staging with no join and no shuffle.
+    Each dimension then holds a row for every line with its key fields present. Finding the three
+    dimension rows is the same as that filter, so the fact is a projection of staging with no join
+    and no shuffle.
     """
-    present = (F.col("invoice_datetime").isNotNull() & F.col("stock_code").isNotNull()
-               & (F.col("unit_price") > 0) & F.col("customer_id").isNotNull())
-    return _fact_columns(_sale_lines(invoices.where(present)))
+    return _fact_columns(_sale_lines(_with_key_fields(invoices)))
 
 
 def fact_sales(invoices: DataFrame, datetimes: DataFrame, products: DataFrame,
@@ -118,9 +122,10 @@ def fact_sales(invoices: DataFrame, datetimes: DataFrame, products: DataFrame,
     """One row per staged sale line with a positive quantity that finds all three dimensions.
 
     Dimension keys are computed from the line itself, so the dimensions act as filters:
-    semi-joins on their keys keep each qualifying line exactly once, repeated lines included.
+    semi-joins on their keys keep each qualifying line exactly once, repeated lines included. No
+    dimension has a row for a line without its key fields, so those are dropped before the joins.
     """
-    return _fact_columns(_sale_lines(invoices)
+    return _fact_columns(_sale_lines(_with_key_fields(invoices))
                          .join(datetimes.select("invoice_datetime"), "invoice_datetime", "left_semi")
                          .join(products.select("product_id"), "product_id", "left_semi")
                          .join(customers.select("customer_id"), "customer_id", "left_semi"))

@@ -3,6 +3,9 @@
 Revenue is summed as ``decimal(28,6)`` and returned as a double, so totals do not depend on the
 order in which partial sums meet. Lines are pre-aggregated per invoice before each join, which
 shrinks the rows that cross a shuffle from sale lines to invoices.
+
+The three main reports are SQL, since stored views need it. Their queries name the fact and one
+dimension as parameters, which are DataFrames here and stored tables in a view.
 """
 
 from __future__ import annotations
@@ -26,46 +29,54 @@ def _per_invoice(fact: DataFrame, dim_key: str) -> DataFrame:
     return fact.groupBy(dim_key, "invoice_id").agg(money_sum("total_amount").alias("_amount"))
 
 
-def _distinct_invoices_and_revenue(per_invoice: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct invoice count and revenue per group, as two exact aggregation steps."""
-    per_group_invoice = per_invoice.groupBy(*keys, "invoice_id").agg(F.sum("_amount").alias("_amount"))
-    return per_group_invoice.groupBy(*keys).agg(
-        F.count("*").alias("total_transactions"),
-        F.sum("_amount").cast("double").alias("total_revenue"))
+#: Rows of the reports that list the best only.
+TOP = 10
 
+#: Countries by revenue. NULLs form groups of their own.
+REPORT_CUSTOMER = """
+WITH amounts AS (SELECT customer_id, invoice_id, sum(CAST(total_amount AS DECIMAL(28, 6))) AS amount
+                 FROM {fact} GROUP BY customer_id, invoice_id),
+     invoices AS (SELECT country, iso, invoice_id, sum(amount) AS amount
+                  FROM amounts JOIN {dimension} USING (customer_id) GROUP BY country, iso, invoice_id)
+SELECT country, iso, count(*) AS total_transactions, CAST(sum(amount) AS DOUBLE) AS total_revenue
+FROM invoices GROUP BY country, iso
+ORDER BY total_revenue DESC, country ASC NULLS FIRST, iso ASC NULLS FIRST LIMIT {n}"""
 
-def report_customer(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` countries by revenue with their distinct invoice counts.
+#: Products (dimension rows) by quantity sold.
+REPORT_PRODUCT = """
+WITH sold AS (SELECT product_id, sum(quantity) AS units FROM {fact} GROUP BY product_id)
+SELECT product_id, stock_code, description, CAST(sum(units) AS BIGINT) AS total_quantity_sold
+FROM sold JOIN {dimension} USING (product_id) GROUP BY product_id, stock_code, description
+ORDER BY total_quantity_sold DESC, product_id ASC NULLS FIRST LIMIT {n}"""
 
-    Groups are (country, iso), NULLs forming their own groups; ties fall back to country and
-    then iso, ascending with NULL first.
-    """
-    joined = _per_invoice(fact, "customer_id").join(
-        customers.select("customer_id", "country", "iso"), "customer_id")
-    totals = _distinct_invoices_and_revenue(joined, ["country", "iso"])
-    return (totals.orderBy(F.desc("total_revenue"), F.asc_nulls_first("country"),
-                           F.asc_nulls_first("iso"))
-            .limit(n)
-            .select("country", "iso", "total_transactions", "total_revenue"))
+#: Invoices and revenue of every month with sales.
+REPORT_SALES_YEAR = """
+WITH amounts AS (SELECT datetime_id, invoice_id, sum(CAST(total_amount AS DECIMAL(28, 6))) AS amount
+                 FROM {fact} GROUP BY datetime_id, invoice_id),
+     invoices AS (SELECT year, month, invoice_id, sum(amount) AS amount
+                  FROM amounts JOIN {dimension} USING (datetime_id) GROUP BY year, month, invoice_id)
+SELECT year, month, count(*) AS total_transactions, CAST(sum(amount) AS DOUBLE) AS total_revenue
+FROM invoices GROUP BY year, month ORDER BY year, month"""
+
+#: Each report's query and the dimension it joins.
+REPORTS = {"report_customer": (REPORT_CUSTOMER, "dim_customer"),
+           "report_product": (REPORT_PRODUCT, "dim_product"),
+           "report_sales_year": (REPORT_SALES_YEAR, "dim_datetime")}
+
+
+def report_customer(fact: DataFrame, customers: DataFrame, n: int = TOP) -> DataFrame:
+    """Top ``n`` countries by revenue with their distinct invoice counts; ties by country, then iso."""
+    return fact.sparkSession.sql(REPORT_CUSTOMER, fact=fact, dimension=customers, n=n)
 
 
-def report_product(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def report_product(fact: DataFrame, products: DataFrame, n: int = TOP) -> DataFrame:
     """Top ``n`` products (dimension rows) by quantity sold; ties by product_id."""
-    per_product = fact.groupBy("product_id").agg(F.sum("quantity").alias("_qty"))
-    joined = per_product.join(products.select("product_id", "stock_code", "description"), "product_id")
-    totals = joined.groupBy("product_id", "stock_code", "description").agg(
-        F.sum("_qty").cast("bigint").alias("total_quantity_sold"))
-    return (totals.orderBy(F.desc("total_quantity_sold"), F.asc_nulls_first("product_id"))
-            .limit(n))
+    return fact.sparkSession.sql(REPORT_PRODUCT, fact=fact, dimension=products, n=n)
 
 
 def report_sales_year(fact: DataFrame, datetimes: DataFrame) -> DataFrame:
     """Distinct invoices and revenue per (year, month) with sales, in calendar order."""
-    joined = _per_invoice(fact, "datetime_id").join(
-        datetimes.select("datetime_id", "year", "month"), "datetime_id")
-    totals = _distinct_invoices_and_revenue(joined, ["year", "month"])
-    return totals.orderBy("year", "month").select("year", "month", "total_transactions",
-                                                  "total_revenue")
+    return fact.sparkSession.sql(REPORT_SALES_YEAR, fact=fact, dimension=datetimes)
 
 
 def country_year_revenue(fact: DataFrame, customers: DataFrame, datetimes: DataFrame,

@@ -31,9 +31,7 @@ def country_codes_from_pages(spark: SparkSession, pages: DataFrame, root: str) -
     csv_dir = f"{root}/export/country_codes_csv"
     export_csv(codes, csv_dir, mode="errorifexists")
     loaded = load_raw_country(spark, csv_dir)
-    bronze = VersionedTable(spark, f"{root}/bronze/raw_country")
-    bronze.replace(lambda p: loaded.write.mode("errorifexists").parquet(p))
-    return bronze.read()
+    return VersionedTable(spark, f"{root}/bronze/raw_country").replace(loaded)
 
 
 def run_country_codes_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,7 +153,8 @@ def quality_suite(spark: SparkSession, tables_dir: str, warehouse: Warehouse) ->
     """Run every data test, store its failing rows in the warehouse and report its score.
 
     The staging and fact tables are built once and shared by the tests that need them. A
-    test that cannot run is reported with a NULL score and ``passed`` false; the others go on.
+    test that cannot run is reported with a NULL score and ``passed`` false, its message is stored
+    under ``quality/errors``, and the others go on.
     """
     transform_only(warehouse, read_source(spark, tables_dir, "raw_invoices"),
                    read_source(spark, tables_dir, "raw_country"), q.FIRST_LOAD)
@@ -165,7 +166,9 @@ def quality_suite(spark: SparkSession, tables_dir: str, warehouse: Warehouse) ->
             rows(inputs).write.mode("errorifexists").parquet(path)
             failures = score(spark.read.parquet(path)).first()["failures"]
             results.append((name, int(failures), failures == 0))
-        except Exception:  # one broken test must not stop the others
+        except Exception as error:  # one broken test must not stop the others
+            spark.createDataFrame([(name, str(error))], "check_name string, message string").write.mode(
+                "append").parquet(f"{warehouse.root}/quality/errors")
             results.append((name, None, False))
     return spark.createDataFrame(results, SUITE_SCHEMA)
 

@@ -1,80 +1,130 @@
-"""Versioned warehouse tables.
+"""Warehouse tables whose every change is committed as a whole.
 
-Each table is a folder of versions, ``v=<number>_<run>``, plus a commit log: once Spark has
-finished writing a version, a one-line record naming it is written under ``commits/``, and
-readers take the version of the newest record. Replacing a table writes a new version beside
-the old ones, so a run that stops midway leaves the previous version in force and nothing is
-ever deleted. Appends add files to the current version.
+A table is a folder of loads, ``data/load=<id>``, beside a commit log. A change first writes one new
+load. Then one row is added to the log that names all loads in force, and readers follow the newest
+row. A run that stops before that row leaves the table as it was, and its files are never read.
+
+- Replacing a table puts the new load alone in force.
+- An append adds the new load to those in force.
+- An append that rewrites days takes the rows of those days from the new load on. Files of other days
+  stay in force untouched.
+
+Nothing is ever deleted. One writer at a time is expected. An object sees the table as it stood when
+first used, plus its own changes.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_RECORD = re.compile(r"^(\d+)\t(.+)$")
+#: ``replaced`` holds, per rewritten day, the first load whose rows of that day count. ``taken`` is the
+#: newest load of the source table that the change has worked in, and ``key`` names the change.
+COMMIT = "number long, loads array<string>, replaced map<string,string>, taken string, key string, schema string"
+#: Stands for rows without a day in ``replaced``.
+NO_DAY = "none"
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """(number, folder) of every committed version, oldest first."""
-    try:
-        records = spark.read.text(f"{table_dir}/commits/*").collect()
-    except AnalysisException:
-        return []
-    out = []
-    for row in records:
-        m = _RECORD.match(row.value)
-        if m:
-            out.append((int(m.group(1)), m.group(2)))
-    return sorted(set(out))
+def write_files(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
 
 
 class VersionedTable:
-    """A warehouse table stored as committed versions under ``table_dir``."""
-
-    def __init__(self, spark: SparkSession, table_dir: str):
-        self.spark = spark
-        self.table_dir = table_dir.rstrip("/")
-        self._current: tuple[int, str] | None = None
-
-    def current(self) -> tuple[int, str] | None:
-        if self._current is None:
-            versions = committed_versions(self.spark, self.table_dir)
-            self._current = versions[-1] if versions else None
-        return self._current
+    """A table under ``table_dir``, whose loads ``write(df, path)`` writes.
+
+    ``day_column`` names the date column by which ``write`` partitions, if any.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str, write: Callable[[DataFrame, str], None] = write_files,
+                 day_column: str | None = None):
+        self.spark, self.write, self.day_column = spark, write, day_column
+        self.data, self.commits = f"{table_dir.rstrip('/')}/data", f"{table_dir.rstrip('/')}/commits"
+        self._state: Row | None = None
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT).parquet(self.commits)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    def state(self) -> Row | None:
+        """The newest row of the commit log."""
+        if self._state is None and (log := self._log()) is not None:
+            self._state = log.agg(F.max_by(F.struct(*log.columns), "number").alias("newest")).first().newest
+        return self._state
 
     def exists(self) -> bool:
-        return self.current() is not None
-
-    def path(self) -> str:
-        cur = self.current()
-        if cur is None:
-            raise FileNotFoundError(f"no committed version of {self.table_dir}")
-        return cur[1]
-
-    def read(self, columns: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path())
-        return df.select(*columns) if columns else df
-
-    def replace(self, write) -> str:
-        """Write a new version with ``write(path)``, then commit it as the current one."""
-        cur = self.current()
-        number = (cur[0] if cur else 0) + 1
-        tag = uuid.uuid4().hex[:8]
-        path = f"{self.table_dir}/v={number:06d}_{tag}"
-        write(path)
-        record = self.spark.createDataFrame([(f"{number}\t{path}",)], "value string").coalesce(1)
-        record.write.mode("errorifexists").text(f"{self.table_dir}/commits/{number:06d}_{tag}")
-        self._current = (number, path)
-        return path
-
-    def append(self, write) -> str:
-        """Add rows to the current version with ``write(path)``; the first append creates it."""
-        if not self.exists():
-            return self.replace(write)
-        path = self.path()
-        write(path)
-        return path
+        return self.state() is not None
+
+    def holds(self, key: str) -> bool:
+        """Whether a change with this key was committed."""
+        log = self._log()
+        return log is not None and not log.where(F.col("key") == key).isEmpty()
+
+    def newest_load(self) -> str | None:
+        return self.state().loads[-1] if self.exists() else None
+
+    def read(self, after: str | None = None, with_day: bool = False) -> DataFrame:
+        """The rows in force; with ``after``, only those of newer loads."""
+        state = self.state()
+        if state is None:
+            raise FileNotFoundError(f"no committed load of {self.data}")
+        schema = T.StructType.fromJson(json.loads(state.schema))
+        columns = schema.names + ([self.day_column] if with_day else [])
+        days = [T.StructField(self.day_column, T.DateType())] if self.day_column else []
+        schema = T.StructType([*schema.fields, T.StructField("load", T.StringType()), *days])
+        paths = [f"{self.data}/load={load}" for load in state.loads if after is None or load > after]
+        if not paths:
+            return self.spark.createDataFrame([], schema).select(*columns)
+        df = self.spark.read.schema(schema).option("basePath", self.data).parquet(*paths)
+        if state.replaced:
+            # Only partition columns take part, so replaced files are skipped when the scan is planned.
+            first = F.create_map(*(F.lit(x) for pair in state.replaced.items() for x in pair))
+            day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(NO_DAY))
+            df = df.where(F.col("load") >= F.coalesce(F.try_element_at(first, day), F.lit("")))
+        return df.select(*columns)
+
+    def replace(self, df: DataFrame, taken: str | None = None) -> DataFrame:
+        """Put the rows of ``df`` in the place of all others."""
+        return self._change(df, [], {}, taken, None)
+
+    def append(self, df: DataFrame, rewritten_days: Iterable = (), taken: str | None = None,
+               key: str | None = None) -> DataFrame:
+        """Add the rows of ``df``, which hold all that remains of ``rewritten_days``.
+
+        With a ``key`` the change is made once, however often it is asked for.
+        """
+        if key is not None and self.holds(key):
+            return self.read()
+        state = self.state()
+        return self._change(df, state.loads if state else [], state.replaced if state else {}, taken, key,
+                            [NO_DAY if day is None else str(day) for day in rewritten_days])
+
+    def _change(self, df: DataFrame, loads: list[str], replaced: dict[str, str], taken: str | None,
+                key: str | None, days: Iterable[str] = ()) -> DataFrame:
+        number = self.state().number + 1 if self.exists() else 1
+        load = f"n{number:09d}-{uuid.uuid4().hex[:8]}"
+        self.write(df, f"{self.data}/load={load}")
+        row = Row(number=number, loads=[*loads, load], replaced={**replaced, **dict.fromkeys(days, load)},
+                  taken=taken, key=key, schema=df.schema.json())
+        record = F.from_json(F.lit(json.dumps(row.asDict())), COMMIT)
+        (self.spark.range(0, 1, 1, 1).select(record.alias("record")).select("record.*")
+         .write.mode("append").parquet(self.commits))
+        self._state = row
+        return self.read()
+
+    def rows_in_force_sql(self) -> str:
+        """A SELECT that finds the rows in force anew each time it runs, for stored views.
+
+        It is meant for tables without days.
+        """
+        return (f"(SELECT * FROM parquet.`{self.data}` WHERE load IN (SELECT explode(loads) FROM "
+                f"(SELECT max_by(loads, number) AS loads FROM parquet.`{self.commits}`)))")

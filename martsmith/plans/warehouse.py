@@ -4,8 +4,8 @@ A :class:`Warehouse` owns a root folder with ``bronze``, ``silver`` and ``gold``
 step writes its table and the later steps read it back, so each stage starts from storage and
 staging is finished before any mart starts. A first run (:func:`full_build`) builds all tables;
 later runs (:func:`incremental_run`) merge a new delivery into staging and append to the marts;
-:func:`full_refresh` rebuilds everything from all deliveries. Reports are views, recomputed on
-each read.
+:func:`full_refresh` rebuilds everything from all deliveries. Reports are stored views, recomputed
+on each read from the tables as they then are.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from martsmith.operators import incremental as inc
 from martsmith.operators import marts, reports
-from martsmith.operators.staging import STG_INVOICE_COLUMNS, stg_country, stg_invoices
+from martsmith.operators.staging import stg_country, stg_invoices
 from martsmith.plans.storage import VersionedTable
 from martsmith.session import new_run_dir
-from martsmith.sources.tables import materialize_view, write_partitioned
+from martsmith.sources.tables import DAY_COLUMN, materialize_table, materialize_view, write_partitioned
 
 #: Clustering of the staging invoice table inside each day partition.
 STAGING_CLUSTER_BY = ["country", "customer_id", "stock_code"]
@@ -39,9 +39,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, granularity: str = "day"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.granularity = granularity
         self.tables = {name: VersionedTable(spark, f"{self.root}/{layer}/{name}")
                        for name, layer in _LAYER.items()}
+        self.tables["stg_invoices"] = VersionedTable(
+            spark, f"{self.root}/silver/stg_invoices", day_column=DAY_COLUMN,
+            write=lambda df, path: write_partitioned(df, path, "invoice_datetime", STAGING_CLUSTER_BY,
+                                                     granularity=granularity))
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "warehouse", **kw) -> "Warehouse":
@@ -49,39 +52,20 @@ class Warehouse:
         return cls(spark, new_run_dir(spark, purpose), **kw)
 
     def read(self, name: str) -> DataFrame:
-        if name == "stg_invoices":
-            return self.tables[name].read(STG_INVOICE_COLUMNS)
         return self.tables[name].read()
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        if name == "stg_invoices":
-            self.tables[name].replace(lambda p: write_partitioned(
-                df.select(*STG_INVOICE_COLUMNS), p, "invoice_datetime", STAGING_CLUSTER_BY,
-                granularity=self.granularity, mode="errorifexists"))
-        else:
-            self.tables[name].replace(lambda p: df.write.mode("errorifexists").parquet(p))
-        return self.read(name)
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        if name == "stg_invoices":
-            self.tables[name].append(lambda p: write_partitioned(
-                df.select(*STG_INVOICE_COLUMNS), p, "invoice_datetime", STAGING_CLUSTER_BY,
-                granularity=self.granularity, mode="append"))
-        else:
-            self.tables[name].append(lambda p: df.write.mode("append").parquet(p))
-        return self.read(name)
+    def replace(self, name: str, df: DataFrame, **options) -> DataFrame:
+        return self.tables[name].replace(df, **options)
+
+    def append(self, name: str, df: DataFrame, **options) -> DataFrame:
+        return self.tables[name].append(df, **options)
 
     def publish_reports(self) -> dict[str, DataFrame]:
-        """(Re)publish the three report views over the stored fact and dimensions."""
-        fact = self.read("fact_sales")
-        return {
-            "report_customer": materialize_view(
-                reports.report_customer(fact, self.read("dim_customer")), "report_customer"),
-            "report_product": materialize_view(
-                reports.report_product(fact, self.read("dim_product")), "report_product"),
-            "report_sales_year": materialize_view(
-                reports.report_sales_year(fact, self.read("dim_datetime")), "report_sales_year"),
-        }
+        """Publish the three reports as stored views; later changes of the tables show by themselves."""
+        rows = {name: table.rows_in_force_sql() for name, table in self.tables.items()}
+        return {name: materialize_view(self.spark, name, query.format(
+                    fact=rows["fact_sales"], dimension=rows[dimension], n=reports.TOP))
+                for name, (query, dimension) in reports.REPORTS.items()}
 
     def row_counts(self, names: list[str], views: dict[str, DataFrame] | None = None) -> DataFrame:
         """(table_name, row_count) for the named tables and views, in the given order."""
@@ -103,12 +87,13 @@ def build_star(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame,
     """Staging, then the three dimensions, then the fact, each written and read back."""
     staged = wh.replace("stg_invoices", stg_invoices(raw_invoices, loaded_at))
     countries = wh.replace("stg_country", stg_country(raw_country, loaded_at))
-    wh.replace("dim_customer", marts.dim_customer(staged, countries))
-    wh.replace("dim_product", marts.dim_product(staged))
-    wh.replace("dim_datetime", marts.dim_datetime(staged))
+    taken = wh.tables["stg_invoices"].newest_load()
+    wh.replace("dim_customer", marts.dim_customer(staged, countries), taken=taken)
+    wh.replace("dim_product", marts.dim_product(staged), taken=taken)
+    wh.replace("dim_datetime", marts.dim_datetime(staged), taken=taken)
     # The dimensions were just built from this staging table, so every line whose key fields
     # are present finds its three dimension rows; the fact needs no join.
-    wh.replace("fact_sales", marts.fact_sales_of_own_dimensions(staged))
+    wh.replace("fact_sales", marts.fact_sales_of_own_dimensions(staged), taken=taken)
 
 
 def full_build(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame,
@@ -146,31 +131,43 @@ def full_refresh(wh: Warehouse, deliveries: list[DataFrame], raw_country: DataFr
 def merge_staging(wh: Warehouse, raw_batch: DataFrame, loaded_at=None) -> DataFrame:
     """Merge a delivery into the stored staging table on invoice_no.
 
-    The rows past the stored cutoff are written once to the run folder first, so the cutoff is
-    read before staging changes. When none of their invoices is stored they are appended to
-    the day partitions; otherwise the merged table is written as a new version.
+    The rows past the stored cutoff are written once to the run folder first. Only the days that hold
+    an invoice sent again are rewritten; rows of new invoices are added. Both become visible together.
     """
-    existing = wh.read("stg_invoices")
-    used_path = f"{wh.root}/runs/delivery-{uuid.uuid4().hex[:12]}"
-    inc.new_staging_rows(raw_batch, existing, loaded_at).write.mode("errorifexists").parquet(used_path)
-    used = wh.spark.read.parquet(used_path)
-    stored_keys = existing.select("invoice_no").where(F.col("invoice_no").isNotNull())
-    if used.join(stored_keys, "invoice_no", "left_semi").limit(1).count() == 0:
-        return wh.append("stg_invoices", used)
-    return wh.replace("stg_invoices", inc.merge_upsert(existing, used, "invoice_no"))
+    table = wh.tables["stg_invoices"]
+    stored = table.read(with_day=True)
+    last_day = stored.where(F.col(DAY_COLUMN) == stored.agg(F.max(DAY_COLUMN)).scalar())
+    path = f"{wh.root}/runs/delivery-{uuid.uuid4().hex[:12]}"
+    used = materialize_table(inc.new_staging_rows(raw_batch, last_day, loaded_at), path)
+    days = [r[0] for r in stored.join(used.select("invoice_no"), "invoice_no", "left_semi")
+            .select(DAY_COLUMN).distinct().collect()]
+    if not days:
+        return table.append(used)
+    touched = stored.where(F.col(DAY_COLUMN).isin([d for d in days if d is not None])
+                           | (F.col(DAY_COLUMN).isNull() if None in days else F.lit(False)))
+    return table.append(inc.merge_upsert(touched.drop(DAY_COLUMN), used, "invoice_no"), rewritten_days=days)
+
+
+def extend_mart(wh: Warehouse, name: str) -> DataFrame:
+    """Append to a dimension or the fact what the staging loads add that it hasn't taken in yet."""
+    staging, mart = wh.tables["stg_invoices"], wh.tables[name]
+    new, stored = staging.read(after=mart.state().taken), mart.read()
+    if name == "dim_customer":
+        rows = inc.dim_customer_increment(new, wh.read("stg_country"), stored)
+    elif name == "dim_product":
+        rows = inc.dim_product_increment(new, stored)
+    elif name == "dim_datetime":
+        rows = inc.dim_datetime_increment(new, stored)
+    else:
+        rows = inc.fact_sales_increment(new, wh.read("dim_datetime"), wh.read("dim_product"),
+                                        wh.read("dim_customer"), stored)
+    return mart.append(rows, taken=staging.newest_load())
 
 
 def extend_marts(wh: Warehouse) -> None:
     """Append unseen keys to the dimensions, then unseen invoices to the fact."""
-    staged = wh.read("stg_invoices")
-    countries = wh.read("stg_country")
-    wh.append("dim_customer", inc.dim_customer_increment(staged, countries, wh.read("dim_customer")))
-    wh.append("dim_product", inc.dim_product_increment(staged, wh.read("dim_product")))
-    # New minutes are few; one file per run keeps each run's additions in one commit.
-    wh.append("dim_datetime", inc.dim_datetime_increment(staged, wh.read("dim_datetime")).coalesce(1))
-    wh.append("fact_sales", inc.fact_sales_increment(
-        staged, wh.read("dim_datetime"), wh.read("dim_product"), wh.read("dim_customer"),
-        wh.read("fact_sales")))
+    for name in ("dim_customer", "dim_product", "dim_datetime", "fact_sales"):
+        extend_mart(wh, name)
 
 
 def incremental_run(wh: Warehouse, raw_batch: DataFrame, loaded_at=None) -> DataFrame:

@@ -8,6 +8,8 @@ reference queries in tests.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,7 +83,8 @@ def run_stg_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stg_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze country list cleaned into distinct trimmed code rows."""
-    return _staged_warehouse(spark, tables_dir).read("stg_country")
+    raw_country = read_source(spark, tables_dir, "raw_country")
+    return Warehouse.fresh(spark).replace("stg_country", stg_country(raw_country, FIRST_LOAD))
 
 
 def run_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,13 +148,31 @@ def run_retail_incremental_run(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_retail_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every table rebuilt from both deliveries at once; row counts."""
-    wh = Warehouse.fresh(spark, "warehouse")
+    """Every table of a built warehouse replaced from both deliveries at once; row counts."""
+    wh = _built_warehouse(spark, tables_dir)
     deliveries = [invoice_delivery(spark, tables_dir, "raw_invoices"),
                   invoice_delivery(spark, tables_dir, "raw_invoices_delta")]
     return wh_.full_refresh(wh, deliveries, read_source(spark, tables_dir, "raw_country"), LATER_LOAD)
 
 
+def run_publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report views as another session reads them after all tables were replaced.
+
+    The views are published by the first build alone. ``total`` adds up revenue, or units of products.
+    """
+    wh = _built_warehouse(spark, tables_dir)
+    both = invoice_delivery(spark, tables_dir).unionByName(invoice_delivery(spark, tables_dir, "raw_invoices_delta"))
+    wh_.build_star(wh, both, read_source(spark, tables_dir, "raw_country"), LATER_LOAD)
+    reader = spark.newSession()
+    totals = {"report_customer": "total_revenue", "report_product": "total_quantity_sold",
+              "report_sales_year": "total_revenue"}
+    return reduce(DataFrame.union, [
+        reader.table(view).select(F.lit(view).alias("view_name"), F.col(total).cast("double").alias("t"))
+        .groupBy().agg(F.lit(view).alias("view_name"), F.count("*").alias("row_count"),
+                       F.coalesce(F.sum("t"), F.lit(0.0)).alias("total"))
+        for view, total in totals.items()])
+
+
 # Incremental steps -----------------------------------------------------------------------
 
 def run_stg_invoices_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,26 +184,17 @@ def run_stg_invoices_incremental(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_dim_datetime_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datetime dimension extended with minutes later than the stored ones."""
-    from martsmith.operators import incremental as inc
-    wh = _after_delivery(spark, tables_dir)
-    return wh.append("dim_datetime", inc.dim_datetime_increment(
-        wh.read("stg_invoices"), wh.read("dim_datetime")).coalesce(1))
+    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_datetime")
 
 
 def run_dim_customer_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension extended with unseen keys."""
-    from martsmith.operators import incremental as inc
-    wh = _after_delivery(spark, tables_dir)
-    return wh.append("dim_customer", inc.dim_customer_increment(
-        wh.read("stg_invoices"), wh.read("stg_country"), wh.read("dim_customer")))
+    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_customer")
 
 
 def run_dim_product_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product dimension extended with unseen keys."""
-    from martsmith.operators import incremental as inc
-    wh = _after_delivery(spark, tables_dir)
-    return wh.append("dim_product", inc.dim_product_increment(wh.read("stg_invoices"),
-                                                              wh.read("dim_product")))
+    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_product")
 
 
 def run_fact_sales_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,17 +38,19 @@ _COMMON = dict(header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False
                ignoreTrailingWhiteSpace=False)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read CSV files with one header row under a declared schema.
 
-    The header must name the schema's columns in order, and a malformed row fails the read.
+    The header must name the schema's columns in order, and a malformed row fails the read. Quoted
+    fields may hold line breaks, for which one task reads each file. Without ``multi_line`` tasks
+    share large files, whose fields then must not hold line breaks.
     """
     return (spark.read.schema(schema)
             .options(**_COMMON)
             .option("nullValue", _NEVER_NULL_TEXT)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
-            .option("multiLine", False)
+            .option("multiLine", multi_line)
             .csv(path))
 
 

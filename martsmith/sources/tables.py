@@ -30,10 +30,14 @@ def materialize_shared(df: DataFrame, purpose: str) -> DataFrame:
     return materialize_table(df, new_run_dir(df.sparkSession, purpose), mode="errorifexists")
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a DataFrame as a view that is recomputed on each read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def materialize_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Store ``query`` in the catalog as a view, which runs anew on each read.
+
+    Other sessions can read it, and it lives as long as the catalog does: with a metastore, longer than
+    the application. The query may name stored tables and files, but no temporary view.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def day_of(col: Column | str, granularity: str = "day") -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martsmith.operators.marts import customer_key, product_key
 from martsmith.operators.reports import MONEY_SUM_TYPE
 from martsmith.operators.staging import stg_invoices
+from martsmith.plans.warehouse import Warehouse
 from martsmith.sources.csv import RAW_INVOICES_SCHEMA
 from martsmith.streaming.sinks import batch_log_writer, latest_rows
 
@@ -20,26 +21,28 @@ def invoice_file_stream(spark: SparkSession, landing_dir: str, file_format: str
     if file_format == "csv":
         reader = reader.options(header=True, quote='"', escape='"', nullValue="\u0000",
                                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                                mode="FAILFAST")
+                                mode="FAILFAST", multiLine=True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir)
 
 
-def start_staging_stream(spark: SparkSession, landing_dir: str, staging_dir: str,
-                         checkpoint_dir: str, loaded_at=None, file_format: str = "parquet",
-                         max_files_per_trigger: int | None = None,
+def start_staging_stream(warehouse: Warehouse, landing_dir: str, checkpoint_dir: str, loaded_at=None,
+                         file_format: str = "parquet", max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Stage arriving invoice lines into a Parquet staging table.
+    """Stage arriving invoice lines into the warehouse's staging table.
 
-    Every line is staged by the batch staging rules and appended. The file sink commits each
-    micro-batch with the checkpoint, so a restart from ``checkpoint_dir`` resumes where the
-    last committed batch ended, with no line lost or doubled.
+    Every line is staged by the batch staging rules. Each micro-batch is one committed append that
+    carries the batch's number, so a batch that runs again after a restart from ``checkpoint_dir`` is
+    added once: no line is lost or doubled.
     """
-    staged = stg_invoices(invoice_file_stream(spark, landing_dir, file_format, max_files_per_trigger),
+    staged = stg_invoices(invoice_file_stream(warehouse.spark, landing_dir, file_format, max_files_per_trigger),
                           loaded_at)
-    writer = (staged.writeStream.format("parquet").outputMode("append")
-              .option("path", staging_dir).option("checkpointLocation", checkpoint_dir))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append("stg_invoices", batch, key=f"{checkpoint_dir}#{batch_id}")
+
+    writer = staged.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

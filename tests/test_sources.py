@@ -14,7 +14,8 @@ from martsmith.sources.tables import DAY_COLUMN, read_day, write_partitioned
 # padding, non-ASCII letters, NULL and the empty string.
 ODD_COUNTRIES = [("Namibia", "516", "NAM", "NA"), ("Korea, Republic of", "410", "KOR", "KR"),
                  ("  Padded ", "004", "PAD", "PD"), ("Séyoovo Îles", "648", "YOO", "YO"),
-                 ('Say "hi"', "001", None, ""), ("\tTabbed", "", "TAB", None)]
+                 ('Say "hi"', "001", None, ""), ("\tTabbed", "", "TAB", None),
+                 ("Two\nlines", "002", "a\r\nb", "c\rd")]
 
 
 def test_csv_round_trip_is_lossless(spark, scratch):
@@ -22,7 +23,7 @@ def test_csv_round_trip_is_lossless(spark, scratch):
     export_csv(df, scratch + "/c")
     back = load_raw_country(spark, scratch + "/c")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(ODD_COUNTRIES, key=str)
-    text = "".join(open(os.path.join(scratch, "c", f)).read() for f in os.listdir(scratch + "/c") if f.endswith(".csv"))
+    text = "".join(open(os.path.join(scratch, "c", f), newline="").read() for f in os.listdir(scratch + "/c") if f.endswith(".csv"))
     assert text.startswith("ISO_Country_Name,ISO_3_digit,ISO_3_char,ISO_2_char")
 
 
@@ -38,16 +39,23 @@ def test_malformed_row_fails_the_load(spark, scratch):
         load_raw_country(spark, scratch + "/bad").collect()
 
 
-def test_versioned_table_keeps_old_versions(spark, scratch):
-    t = VersionedTable(spark, scratch + "/t")
-    assert not t.exists()
-    t.replace(lambda p: spark.range(3).write.parquet(p))
-    t.append(lambda p: spark.range(2).write.mode("append").parquet(p))
-    first = t.path()
-    t.replace(lambda p: spark.range(1).write.parquet(p))
-    again = VersionedTable(spark, scratch + "/t")
-    assert again.read().count() == 1 and again.path() != first
-    assert spark.read.parquet(first).count() == 5
+def test_table_changes_are_committed_as_a_whole(spark, scratch):
+    table = VersionedTable(spark, scratch + "/t")
+    assert not table.exists()
+    table.append(spark.range(3))
+    table.append(spark.range(2), key="a")
+    table.append(spark.range(2), key="a")
+    assert table.read().count() == 5
+
+    def stop(df, path):
+        df.write.parquet(path)
+        raise RuntimeError("stopped before the commit")
+
+    with pytest.raises(RuntimeError):
+        VersionedTable(spark, scratch + "/t", write=stop).append(spark.range(100))
+    assert VersionedTable(spark, scratch + "/t").read().count() == 5
+    table.replace(spark.range(1))
+    assert VersionedTable(spark, scratch + "/t").read().count() == 1
 
 
 def test_day_layout_prunes_to_one_day(spark, scratch):

@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from martsmith.operators.marts import fact_sales_of_own_dimensions
 from martsmith.operators.staging import stg_invoices
+from martsmith.plans.warehouse import Warehouse
 from martsmith.sources.csv import RAW_INVOICES_SCHEMA
 from martsmith.streaming.invoices import monthly_sales, start_monthly_sales_stream, start_staging_stream
 from martsmith.streaming.visits import WEB_VISITS_SCHEMA, hourly_visit_counts, start_hourly_visit_stream
@@ -23,16 +25,16 @@ def land(spark, rows, path, schema):
 
 
 def test_staging_stream_restart(spark, scratch):
-    landing, out, ckpt = scratch + "/landing", scratch + "/stg", scratch + "/ckpt"
-    land(spark, LINES[:4], landing, RAW_INVOICES_SCHEMA)
-    start_staging_stream(spark, landing, out, ckpt, "2011-01-10 00:00:00").awaitTermination()
-    land(spark, LINES[4:], landing, RAW_INVOICES_SCHEMA)
-    start_staging_stream(spark, landing, out, ckpt, "2011-01-10 00:00:00").awaitTermination()
-    start_staging_stream(spark, landing, out, ckpt, "2011-01-10 00:00:00").awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
-    want = sorted(map(tuple, stg_invoices(spark.createDataFrame(LINES, RAW_INVOICES_SCHEMA),
-                                          "2011-01-10 00:00:00").collect()), key=str)
-    assert got == want
+    landing, ckpt = scratch + "/landing", scratch + "/ckpt"
+    for part in (LINES[:4], LINES[4:], []):
+        if part:
+            land(spark, part, landing, RAW_INVOICES_SCHEMA)
+        start_staging_stream(Warehouse(spark, scratch + "/wh"), landing, ckpt, "2011-01-10 00:00:00").awaitTermination()
+    wh = Warehouse(spark, scratch + "/wh")
+    wh.append("stg_invoices", wh.read("stg_invoices"), key=f"{ckpt}#1")  # a batch that runs again adds nothing
+    want = stg_invoices(spark.createDataFrame(LINES, RAW_INVOICES_SCHEMA), "2011-01-10 00:00:00")
+    assert sorted(map(tuple, wh.read("stg_invoices").collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert fact_sales_of_own_dimensions(wh.read("stg_invoices")).count() == 5
 
 
 def test_monthly_sales_stream_restart(spark, scratch):

@@ -7,6 +7,7 @@ from martsmith.operators.incremental import merge_upsert
 from martsmith.plans import warehouse as W
 from martsmith.plans.warehouse import Warehouse
 from martsmith.sources.csv import RAW_COUNTRY_SCHEMA, RAW_INVOICES_SCHEMA
+from martsmith.sources.tables import DAY_COLUMN
 
 # Made-up country codes and invoice lines, two deliveries, each line testing one rule.
 COUNTRIES = [("United Kingdom", "826", "GBR", "GB"), ("United States", "840", "USA", "US"),
@@ -80,6 +81,63 @@ def test_second_run_and_rerun(built):
     assert before == after
 
 
+def staging_files(wh, day):
+    rows = wh.tables["stg_invoices"].read(with_day=True).where(F.col(DAY_COLUMN) == day)
+    return {r[0] for r in rows.select(F.input_file_name()).collect()}
+
+
+def test_a_merge_rewrites_only_the_days_of_invoices_sent_again(built):
+    wh, _ = built
+    before = {day: staging_files(wh, day) for day in ("2011-01-04", "2011-01-05", "2011-01-06")}
+    W.merge_staging(wh, wh.spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA), L2)
+    assert staging_files(wh, "2011-01-04") == set()  # invoice 1002 moved to its new day
+    assert all(staging_files(wh, day) == before[day] for day in ("2011-01-05", "2011-01-06"))
+
+
+def test_increments_read_new_staging_loads_only(built):
+    wh, _ = built
+    W.merge_staging(wh, wh.spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA), L2)
+    new = wh.tables["stg_invoices"].read(after=wh.tables["fact_sales"].state().taken)
+    assert {r.invoice_no for r in new.collect()} == {"1002", "1008"}
+
+
+def test_a_stop_while_staging_is_written_changes_nothing(built):
+    wh, _ = built
+    batch = wh.spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA)
+    write = wh.tables["stg_invoices"].write
+
+    def stop(df, path):
+        write(df.limit(1), path)
+        raise RuntimeError("stopped")
+
+    wh.tables["stg_invoices"].write = stop
+    with pytest.raises(RuntimeError):
+        W.incremental_run(wh, batch, L2)
+    again = Warehouse(wh.spark, wh.root)
+    c = counts(W.incremental_run(again, batch, L2))
+    assert [c[t] for t in ["stg_invoices", "dim_datetime", "fact_sales"]] == [11, 6, 7]
+
+
+def test_empty_first_delivery(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    countries = spark.createDataFrame(COUNTRIES, RAW_COUNTRY_SCHEMA)
+    c = counts(W.retail_pipeline(wh, spark.createDataFrame([], RAW_INVOICES_SCHEMA), countries, L1))
+    assert len(c) == 9 and sum(c.values()) == c["stg_country"] == 4
+    c = counts(W.retail_pipeline(wh, spark.createDataFrame(FIRST, RAW_INVOICES_SCHEMA), countries, L2))
+    # A later delivery's line without a readable date is skipped.
+    assert (c["stg_invoices"], c["dim_customer"], c["fact_sales"]) == (8, 3, 5)
+
+
+def test_stored_views_show_later_changes_to_other_sessions(built):
+    wh, _ = built
+    reader = wh.spark.newSession()
+    assert reader.table("report_sales_year").count() == 2
+    wh.append("fact_sales", wh.read("fact_sales"))
+    assert [r.total_revenue for r in reader.table("report_sales_year").collect()] == [26.0, 55.0]
+    wh.replace("fact_sales", wh.read("fact_sales").limit(0))
+    assert reader.table("report_sales_year").count() == 0
+
+
 def test_rerun_after_a_stop_midway(built):
     wh, _ = built
     batch = wh.spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA)
@@ -91,6 +149,8 @@ def test_rerun_after_a_stop_midway(built):
 
 def test_full_refresh_recovers_late_lines(spark, scratch):
     wh = Warehouse(spark, scratch + "/wh")
+    W.full_build(wh, spark.createDataFrame(FIRST[:3], RAW_INVOICES_SCHEMA),
+                 spark.createDataFrame(COUNTRIES[:1], RAW_COUNTRY_SCHEMA), L1)
     deliveries = [spark.createDataFrame(FIRST, RAW_INVOICES_SCHEMA),
                   spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA)]
     c = counts(W.full_refresh(wh, deliveries, spark.createDataFrame(COUNTRIES, RAW_COUNTRY_SCHEMA), L2))
