@@ -62,28 +62,34 @@ def fit(labelled: DataFrame, text: str, lang: str, docs_per_language: int = 3_00
     docs = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return LanguageModel([], {})
+        return LanguageModel([], {}, np.zeros((0, 0)))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))))
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     counts = (sample.mapInPandas(_count_terms, "lang string, size int, term string, n long")
               .groupBy("lang", "size", "term").agg(F.sum("n").alias("n")))
     by_size = Window.partitionBy("lang", "size")
+    key = F.concat(F.when(F.col("size") > 0, F.col("size").cast("string")).otherwise(""), "term")
     kept = (counts.withColumn("total", F.sum("n").over(by_size))
             .withColumn("place", F.row_number().over(by_size.orderBy(F.desc("n"), "term")))
-            .where(F.col("place") <= terms_per_size).collect())
-    languages = sorted({r.lang for r in kept})
-    place = {x: i for i, x in enumerate(languages)}
-    # A term that a language lacks counts as half an occurrence there.
-    totals = np.ones((LONGEST_GRAM + 1, len(languages)))
-    for r in kept:
-        totals[r.size, place[r.lang]] = r.total
-    terms: dict[str, np.ndarray] = {}
-    for r in kept:
-        key = r.term if r.size == 0 else f"{r.size}{r.term}"
-        if key not in terms:
-            terms[key] = np.log(0.5 / totals[r.size])
-        terms[key][place[r.lang]] = np.log(r.n / totals[r.size, place[r.lang]])
-    return LanguageModel(languages, terms)
+            .where(F.col("place") <= terms_per_size)
+            .select("lang", "size", key.alias("key"), "n", "total").toArrow())
+    if not len(kept):
+        return LanguageModel([], {}, np.zeros((0, 0)))
+    langs, keys = (kept[c].combine_chunks().dictionary_encode() for c in ("lang", "key"))
+    order = np.argsort(np.argsort(langs.dictionary.to_pylist()))
+    lang_at, key_at = order[langs.indices.to_numpy()], keys.indices.to_numpy()
+    size, n, total = (kept[c].to_numpy() for c in ("size", "n", "total"))
+    key_size = np.zeros(len(keys.dictionary), dtype=int)
+    key_size[key_at] = size
+    # Every term of a size has half an occurrence more than was counted, so that unseen terms
+    # don't speak for a language with few texts.
+    totals = np.zeros((LONGEST_GRAM + 1, len(order)))
+    totals[size, lang_at] = total
+    totals += 0.5 * np.maximum(1, np.bincount(key_size, minlength=LONGEST_GRAM + 1))[:, None]
+    counted = np.zeros((len(key_size), len(order)))
+    counted[key_at, lang_at] = n
+    places = {k: i for i, k in enumerate(keys.dictionary.to_pylist())}
+    return LanguageModel(sorted(langs.dictionary.to_pylist()), places, np.log((counted + 0.5) / totals[key_size]))
 
 
 class LanguageModel:
@@ -92,22 +98,22 @@ class LanguageModel:
     #: Words whose scores a task remembers before it starts afresh.
     REMEMBERED = 400_000
 
-    def __init__(self, languages: list[str], terms: dict[str, np.ndarray]):
-        self.languages, self.terms = languages, terms
+    def __init__(self, languages: list[str], places: dict[str, int], frequencies: np.ndarray):
+        self.languages, self.places, self.frequencies = languages, places, frequencies
 
     def word_scores(self, word: str) -> np.ndarray:
-        known = self.terms.get(word)
+        known = self.places.get(word)
         if known is not None:
-            return known
-        marked, at, total = f"_{word}_", 0, np.zeros(len(self.languages))
+            return self.frequencies[known]
+        marked, at, found = f"_{word}_", 0, []
         while at < len(marked):
             for n in range(min(LONGEST_GRAM, len(marked) - at), 0, -1):
-                found = self.terms.get(f"{n}{marked[at:at + n]}")
-                if found is not None:
-                    total = total + found
+                place = self.places.get(f"{n}{marked[at:at + n]}")
+                if place is not None:
+                    found.append(place)
                     break
             at += n
-        return total
+        return self.frequencies[found].sum(axis=0)
 
     def predict(self, texts: Iterator[str | None]) -> Iterator[tuple[str, float]]:
         """The language of each text, and its probability among the learned ones."""

@@ -36,7 +36,6 @@ def url_keys(url: Column) -> Column:
 def judge(captures: DataFrame, url: str, fetched_at: str, changes: DataFrame) -> DataFrame:
     """``captures`` with ``lists``: the sorted names of the lists that covered each capture when fetched."""
     asked = captures.select(F.col(url).alias("_url"), F.col(fetched_at).alias("_at")).dropna().distinct()
-    entries = intervals(changes)
     at = F.col("_at")
     held = (asked.withColumn("key", F.explode_outer(url_keys(F.col("_url")))).join(intervals(changes), "key")
             .where((at >= F.col("since")) & (F.col("until").isNull() | (at < F.col("until"))))
