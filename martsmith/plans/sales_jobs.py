@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.operators import customers as buyers
 from martsmith.operators import sales_analysis as sales
 from martsmith.operators.staging import stg_invoices
 from martsmith.plans.tables import read_source
+from martsmith.plans.utility_jobs import run_site_nearest_depot
+from martsmith.plans.warehouse import Warehouse, build_star
 from martsmith.plans.warehouse_jobs import FIRST_LOAD, star_schema
 from martsmith.session import new_run_dir
-from martsmith.sources.tables import materialize_shared
+from martsmith.sources.tables import materialize_shared, materialize_table, materialize_view
 
 
 def _star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -46,3 +49,33 @@ def run_stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days that each product's stock lasts at its recent rate of sale."""
     star = _star(spark, tables_dir)
     return sales.stock_cover_days(read_source(spark, tables_dir, "stock_levels"), star["fact_sales"], star["dim_product"])
+
+
+def run_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four segments of customers by how recently, how often and for how much they bought."""
+    star = _star(spark, tables_dir)
+    habits = buyers.buying_habits(star["fact_sales"], star["dim_customer"], star["dim_datetime"])
+    return buyers.customer_segments(materialize_shared(habits, "habits"))
+
+
+def run_recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each known customer, from what others bought together with the customer's own."""
+    star = _star(spark, tables_dir)
+    held = materialize_shared(sales.baskets(star["fact_sales"], star["dim_product"]), "baskets")
+    bought = (star["fact_sales"].select("customer_id", "product_id").distinct()
+              .join(star["dim_customer"].select("customer_id", "customer_code").distinct(), "customer_id")
+              .join(star["dim_product"].select("product_id", "stock_code").distinct(), "product_id")
+              .select("customer_code", "stock_code").distinct())
+    return buyers.recommend_products(materialize_shared(bought, "bought"), sales.products_bought_together(held))
+
+
+def run_report_customer_by_site_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices and revenue per depot nearest to the buyers' sites, published as a stored view."""
+    wh = Warehouse.fresh(spark, "regions")
+    build_star(wh, read_source(spark, tables_dir, "raw_invoices"), read_source(spark, tables_dir, "raw_country"), FIRST_LOAD)
+    regions = f"{wh.root}/gold/customer_regions"
+    materialize_table(buyers.customer_regions(run_site_nearest_depot(spark, tables_dir),
+                                              read_source(spark, tables_dir, "depots")), regions)
+    return materialize_view(spark, "report_customer_by_site_region", buyers.REPORT_REGION.format(
+        fact=wh.tables["fact_sales"].rows_in_force_sql(), customers=wh.tables["dim_customer"].rows_in_force_sql(),
+        regions=f"parquet.`{regions}`"))
