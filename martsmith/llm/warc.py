@@ -30,6 +30,8 @@ MAGIC = b"\x1f\x8b\x08"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RANGE = 8 << 20
 STEP = 64 << 10
+#: Most tasks that read archives; beyond it, tasks take several ranges one after the other.
+MOST_TASKS = 100_000
 RECORD = ("record_id string, uri string, record_type string, refers_to string, payload_bytes long, "
           "payload_digest string, payload binary")
 
@@ -154,4 +156,6 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE) -> DataFrame:
     names = [field.split()[0] for field in RECORD.split(", ")]
     ranges = archives.where("size > 0").select("path", F.explode_outer(
         F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start").mapInPandas(read, RECORD)
+    # The rows that name ranges are tiny: without a number, adaptive execution would give them all to one task.
+    tasks = max(1, min(ranges.count(), MOST_TASKS))
+    return ranges.repartition(tasks, "path", "start").mapInPandas(read, RECORD)
