@@ -189,12 +189,13 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
 def join_similar(docs: DataFrame, key: str, text: str, threshold: float = THRESHOLD) -> DataFrame:
     """(key, class_id, n_links) for every row of ``docs``.
 
-    ``class_id`` is the smallest key of the row's class, and ``n_links`` the number of different shingle sets
+    ``class_id`` is the smallest key of the row's class that isn't NULL, and ``n_links`` the number of different shingle sets
     in the table that are similar to the row's own. Rows may repeat, and keys may be NULL.
     """
     signed = signatures(docs, key, text, prefix_length(threshold)).checkpoint()
     sets = (signed.where("set_id is not null").groupBy("set_id")
-            .agg(F.min(F.struct("key", "text_hash")).alias("first"), F.any_value("trees").alias("trees")))
+            .agg(F.min("key").alias("least_key"), F.min(F.struct("key", "text_hash")).alias("first"),
+                 F.any_value("trees").alias("trees")))
     placed = sets.select("set_id", F.posexplode_outer("trees").alias("tree", "prefix"))
     buckets = (placed.groupBy("tree", "prefix")
                .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("held")).where("n > 1")
@@ -222,7 +223,7 @@ def join_similar(docs: DataFrame, key: str, text: str, threshold: float = THRESH
     links = verified_links(pairs.select("tree", "prefix", "pair.*", "block", "set_id").join(texts, "set_id"),
                            threshold).checkpoint()
     labels = connected(links, "set_id", "leader")
-    classes = (sets.select("set_id", F.col("first.key").alias("key"))
+    classes = (sets.select("set_id", F.col("least_key").alias("key"))
                .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("label", F.coalesce("label", "set_id")))
     least = classes.groupBy("label").agg(F.min("key").alias("class_id"))
