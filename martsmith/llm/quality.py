@@ -1,11 +1,14 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
-Each rule is a share that grows as a text gets worse. A labelled holdout of good texts shows how
-many of them a cutoff would reject. A cutoff is used only when an exact binomial test shows, for
-its stratum, that it rejects at most its part of ``max_rejected`` of all good texts. The error
-level is divided by the number of tests (Bonferroni), so all chosen cutoffs hold at once with
-probability ``1 - error``. Of the cutoffs that pass, the strictest is taken. A stratum with too few
-labels to prove any cutoff gets none, and the rules keep all its texts.
+Each rule is a share that grows as a text gets worse. The rules are tightened in one fixed order from
+loose to strict: the cutoffs of the first rule come into force one by one, then those of the next
+rule are added. A labelled holdout of good texts shows how many of them all cutoffs in force reject
+together. A step is taken only when an exact binomial test shows, for its stratum, that this is at
+most ``max_rejected`` of all good texts, and the first step that fails ends the sequence. As the
+order doesn't depend on the labels, each stratum can spend its whole error level on every step; the
+level is divided by the number of strata only, so all chosen cutoffs hold at once with probability
+``1 - error``. A stratum with too few labels to prove the first step gets no cutoff, and the rules
+keep all its texts.
 
 Words are runs of anything but ASCII white space. NULL reads as a text without words. Rows are
 measured one by one, so repeated rows and identifiers get equal results.
@@ -24,7 +27,8 @@ from martsmith.llm.text import (SPACES, broadcast_up_to, spaced_words, whole_tex
 SYMBOLS = "#*$%&|<>"
 #: Words in a window that counts as repeated when the same text holds it again.
 REPEAT_WINDOW = 5
-#: The rules, with the cutoffs tested for each: a text fails above the cutoff.
+#: The rules in the order in which they are tightened, with the cutoffs tested for each from strict to loose:
+#: a text fails above the cutoff. Symbols come first, since prose in any language has few.
 CUTOFFS = {
     "symbol_share": [0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2, 0.3],
     "dup_line_share": [0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5],
@@ -95,22 +99,28 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
 
 def fit_cutoffs(good: DataFrame, stratum: str, max_rejected: float = 0.01,
                 error: float = 0.05) -> DataFrame:
-    """(stratum, one column per rule): the strictest proven cutoff, NULL where none is proven.
+    """(stratum, one column per rule): the strictest proven cutoffs, NULL for a rule without one.
 
     ``good`` holds measured texts that are labelled good; they should be a random part of the good
     texts of each stratum. All rules together reject at most ``max_rejected`` of them.
     """
     values = rule_values()
-    tested = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (values[rule] > c).alias("fails"))
-                       for rule, cuts in CUTOFFS.items() for c in cuts))
+    steps = [(rule, cutoff) for rule, cuts in CUTOFFS.items() for cutoff in sorted(cuts, reverse=True)]
+    # The first step that rejects a text; all later ones reject it too.
+    rejected_at = F.least(*(F.when(values[rule] > cutoff, F.lit(step)).otherwise(F.lit(len(steps)))
+                            for step, (rule, cutoff) in enumerate(steps)))
     counts = (good.select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-                          F.explode(tested).alias("t"))
-              .groupBy("stratum", "t.rule", "t.cutoff")
-              .agg(F.count("*").alias("n"), F.count_if("t.fails").alias("rejected")).checkpoint())
-    tests = max(1, counts.count())
-    proven = binomial_at_most(F.col("rejected"), F.col("n"), max_rejected / len(CUTOFFS)) <= error / tests
-    return counts.groupBy("stratum").agg(
-        *(F.min(F.when((F.col("rule") == rule) & proven, F.col("cutoff"))).alias(rule) for rule in CUTOFFS))
+                          rejected_at.alias("at"))
+              .groupBy("stratum").agg(F.count("*").alias("n"), F.array(
+                  *(F.count_if(F.col("at") <= step) for step in range(len(steps)))).alias("rejected")).checkpoint())
+    level = error / max(1, counts.count())
+    # More rejected texts prove less, so the steps that are proven are those before the first failure.
+    proven = (counts.select("stratum", "n", F.posexplode("rejected").alias("step", "rejected"))
+              .withColumn("proven", binomial_at_most(F.col("rejected"), F.col("n"), max_rejected) <= level))
+    return proven.groupBy("stratum").agg(*(
+        F.min(F.when(F.col("proven"), F.element_at(F.create_map(*(
+            F.lit(x) for step, (name, cutoff) in enumerate(steps) if name == rule for x in (step, cutoff))),
+            F.col("step")))).alias(rule) for rule in CUTOFFS))
 
 
 def apply_cutoffs(measured: DataFrame, stratum: str, cutoffs: DataFrame) -> DataFrame:
