@@ -1,13 +1,17 @@
 """Joining texts whose sets of five-word shingles have a Jaccard similarity of at least 0.8.
 
 1. Texts with equal shingle sets are one member of the join; copies are never compared.
-2. Each set gets ``TREES`` sorted MinHash signatures, as the tries of an LSH forest. The matched prefix is
-   shortened from ``LONGEST_PREFIX`` until two sets at the threshold share it in at least one tree with the
-   target recall. Members with one prefix form a bucket; equal buckets of several trees are taken once.
+2. Each set gets ``TREES`` sorted MinHash signatures. The matched prefix has the longest length, up to
+   ``LONGEST_PREFIX``, at which two sets at the threshold share it in at least one tree with the target recall.
+   Members with one prefix form a bucket; equal buckets of several trees are taken once.
 3. Every pair of a bucket is verified exactly, in the first tree that brings it together. Large buckets are
    dealt into blocks, and tasks take pairs of blocks, so that no task holds a whole bucket. A task returns
    one row per member, with its number of links and the first member that it is linked with, never pairs.
-4. Linked members are joined to classes by the smallest label, in rounds.
+4. The few similar pairs that share no prefix are found by their rare shingles. With the shingles of all sets
+   in one order, rare ones first, two similar sets of n and m shingles have one in common among the first
+   ``n - 0.8 n + 1`` and ``m - 0.8 m + 1``. Pairs with such a shingle that never met, and that their sizes
+   and counts don't rule out, are verified exactly. So no link is lost.
+5. Linked members are joined to classes by the smallest label, in rounds.
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A text of fewer than five words
 is one shingle. A text without words, or NULL, is alone in its class.
@@ -16,6 +20,7 @@ is one shingle. A text without words, or NULL, is alone in its class.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,6 +36,13 @@ SHINGLE, THRESHOLD = 5, 0.8
 TREES, LONGEST_PREFIX, RECALL = 16, 8, 0.999
 #: Members that a block of a large bucket holds on average.
 BLOCK = 400
+#: The same for buckets of a rare shingle, whose members are compared without their texts.
+RARE_BLOCK = 2000
+#: One of so many texts is read to learn which shingles are common, and most shingles that are ranked by it.
+#: Both only change how many pairs share a rare shingle: any order of the shingles finds all similar pairs.
+SAMPLED, MOST_RANKED = 16, 1_000_000
+#: Counters that a set's shingles are dealt to by their highest bits.
+COUNTERS = 128
 #: Members whose texts are looked up by a broadcast; more are joined by a shuffle.
 BROADCAST_TEXTS = 2_000_000
 
@@ -90,19 +102,56 @@ def prefixes(found: np.ndarray, length: int) -> np.ndarray:
     return joined.view(np.int64)
 
 
-def signatures(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """(key, text_hash, set_id, trees) of every row; ``set_id`` is NULL for a text without words."""
+def common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles found more than once in a sample of the texts, sorted, and how often each was."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, n = np.unique(np.concatenate([shingles(None), *map(shingles, batch["text"])]), return_counts=True)
+            yield pd.DataFrame({"shingle": found.view(np.int64), "n": n})
+
+    rows = (docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+            .mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+            .orderBy(F.desc("n"), "shingle").limit(MOST_RANKED).toArrow().to_pandas().sort_values("shingle"))
+    return rows["shingle"].to_numpy(), rows["n"].to_numpy()
+
+
+def rarest(found: np.ndarray, common: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
+    """The first shingles of a set, rare ones first, of which any similar set has one among its own first."""
+    values = found.view(np.int64)
+    n = np.zeros(len(values), dtype=np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        n = np.where(common[at] == values, counts[at], 0)
+    return values[np.lexsort((values, n))[:len(values) - math.ceil(threshold * len(values) - 1e-6) + 1]]
+
+
+def counters(found: np.ndarray) -> bytes:
+    """How many shingles fall to each counter, up to 255; two sets differ in at least the sum of differences."""
+    place = (found >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+    return np.minimum(np.bincount(place, minlength=COUNTERS), 255).astype(np.uint8).tobytes()
+
+
+def signatures(docs: DataFrame, key: str, text: str, threshold: float) -> DataFrame:
+    """(key, text_hash, set_id, size, trees, rare, counters) of every row.
+
+    All but the first two are NULL for a text without words.
+    """
+    length = prefix_length(threshold)
+    ranked = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets, trees = [], []
+            rows = []
             for found in map(shingles, batch["text"]):
-                sets.append(hashlib.md5(found.tobytes()).hexdigest() if len(found) else None)
-                trees.append(prefixes(found, length) if len(found) else None)
-            yield pd.DataFrame({"key": batch["key"], "text_hash": batch["text_hash"], "set_id": sets, "trees": trees})
+                rows.append((hashlib.md5(found.tobytes()).hexdigest(), len(found), prefixes(found, length),
+                             rarest(found, *ranked.value, threshold), counters(found)) if len(found) else (None,) * 5)
+            signed = pd.DataFrame(rows, columns=["set_id", "size", "trees", "rare", "counters"], dtype=object)
+            yield pd.concat([batch[["key", "text_hash"]], signed.set_index(batch.index)], axis=1)
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-            .mapInPandas(sign, f"key {kind}, text_hash long, set_id string, trees array<long>"))
+            .mapInPandas(sign, f"key {kind}, text_hash long, set_id string, size long, trees array<long>, "
+                               "rare array<long>, counters binary"))
 
 
 def block_links(tree: int, within: bool, second: np.ndarray, trees: np.ndarray, sets: list[np.ndarray],
@@ -137,32 +186,44 @@ def block_links(tree: int, within: bool, second: np.ndarray, trees: np.ndarray,
         label = least
 
 
+def groups(batches: Iterator[pd.DataFrame], place: list[str]) -> Iterator[list[pd.DataFrame]]:
+    """The groups of two and more rows with equal values in ``place``, which stand together."""
+    held = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = batch if held is None else pd.concat([held, batch])
+        if held is None or not len(held):
+            continue
+        # The last group may go on in the next batch.
+        starts = np.flatnonzero((held[place] != held[place].shift()).any(axis=1).to_numpy())
+        whole = starts if batch is None else starts[:-1]
+        ends = np.append(starts[1:], len(held))[:len(whole)]
+        yield [held.iloc[a:b] for a, b in zip(whole, ends) if b - a > 1]
+        held = held.iloc[len(held) if batch is None else starts[-1]:]
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Each member once per pair (``a``, ``b``) of blocks of its bucket that its own ``block`` is part of."""
+    return members.withColumn("pair", F.explode_outer(F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b"))))
+    ).select("*", "pair.*").drop("pair", "blocks")
+
+
 def verified_links(members: DataFrame, threshold: float) -> DataFrame:
     """(set_id, leader, links) from the members of all pairs of blocks."""
     place = ["tree", "prefix", "a", "b"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                held = batch if held is None else pd.concat([held, batch])
-            if held is None or not len(held):
-                continue
-            # The rows of one pair of blocks stand together; the last may go on in the next batch.
-            starts = np.flatnonzero((held[place] != held[place].shift()).any(axis=1).to_numpy())
-            whole = starts if batch is None else starts[:-1]
-            ends = np.append(starts[1:], len(held))[:len(whole)]
+        for found in groups(batches, place):
             out = []
-            for a, b in zip(whole, ends):
-                if b - a > 1:
-                    rows = held.iloc[a:b]
-                    first = rows.iloc[0]
-                    links, label = block_links(
-                        first["tree"], first["a"] == first["b"], (rows["block"] == first["b"]).to_numpy(),
-                        np.stack(rows["trees"].to_list()), rows["shingles"].to_list(), threshold)
-                    ids, some = rows["set_id"].to_numpy(), links > 0
-                    out.append(pd.DataFrame({"set_id": ids[some], "leader": ids[label[some]], "links": links[some]}))
-            held = held.iloc[len(held) if batch is None else starts[-1]:]
+            for rows in found:
+                first = rows.iloc[0]
+                links, label = block_links(
+                    first["tree"], first["a"] == first["b"], (rows["block"] == first["b"]).to_numpy(),
+                    np.stack(rows["trees"].to_list()), rows["shingles"].to_list(), threshold)
+                ids, some = rows["set_id"].to_numpy(), links > 0
+                out.append(pd.DataFrame({"set_id": ids[some], "leader": ids[label[some]], "links": links[some]}))
             if out:
                 yield pd.concat(out)
 
@@ -170,6 +231,67 @@ def verified_links(members: DataFrame, threshold: float) -> DataFrame:
             .mapInPandas(compare, "set_id string, leader string, links long"))
 
 
+def block_candidates(within: bool, second: np.ndarray, trees: np.ndarray, sizes: np.ndarray, counted: np.ndarray,
+                     threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all pairs that share no prefix and can be similar by their sizes and counters."""
+    m = len(sizes)
+    for low in range(0, m, 256):
+        rows = np.arange(low, min(low + 256, m))[:, None]
+        apart = (np.arange(m) > rows) & (np.minimum(sizes[rows], sizes) >= threshold * np.maximum(sizes[rows], sizes) - 1e-6)
+        if not within:
+            apart &= second[rows] != second
+        for tree in trees.T:
+            apart &= tree[rows] != tree
+        a, b = np.nonzero(apart)
+        a += low
+        for at in range(0, len(a), 50_000):
+            i, j = a[at:at + 50_000], b[at:at + 50_000]
+            differ = np.abs(counted[i] - counted[j]).sum(axis=1)
+            near = differ * (1 + threshold) <= (1 - threshold) * (sizes[i] + sizes[j]) + 1e-5
+            yield i[near], j[near]
+
+
+def unmet_candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """(one, other): hashes of the ids of sets that have a rare shingle in common and share no prefix."""
+    rare = sets.select(F.xxhash64("set_id").alias("id"), F.explode_outer("rare").alias("shingle"))
+    shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    held = rare.join(shared, "shingle").checkpoint()
+    buckets = (held.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("held"))
+               .groupBy("n", "held").agg(F.min("shingle").alias("shingle")).select("n", "shingle"))
+    members = (held.join(buckets, "shingle").withColumn("blocks", F.ceil(F.col("n") / RARE_BLOCK)).drop("n")
+               .withColumn("block", F.pmod(F.xxhash64("id", "shingle"), F.col("blocks"))))
+    place = ["shingle", "a", "b"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in groups(batches, place):
+            for rows in found:
+                first, ids = rows.iloc[0], rows["id"].to_numpy()
+                counted = np.frombuffer(b"".join(rows["counters"]), dtype=np.uint8).reshape(len(rows), COUNTERS)
+                for i, j in block_candidates(
+                        first["a"] == first["b"], (rows["block"] == first["b"]).to_numpy(),
+                        np.stack(rows["trees"].to_list()), rows["size"].to_numpy(), counted.astype(np.int16), threshold):
+                    if len(i):
+                        yield pd.DataFrame({"one": np.minimum(ids[i], ids[j]), "other": np.maximum(ids[i], ids[j])})
+
+    known = sets.select(F.xxhash64("set_id").alias("id"), "size", "trees", "counters")
+    return (block_pairs(members).join(known, "id").repartition(*place).sortWithinPartitions(*place)
+            .mapInPandas(compare, "one long, other long").distinct())
+
+
+def spelled(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """(set_id, trees, shingles) of the checkpointed sets ``wanted``, each read from one of its texts."""
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"set_id": batch["set_id"], "trees": batch["trees"],
+                                "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
+
+    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+            .join(broadcast_up_to(wanted, wanted.count(), BROADCAST_TEXTS),
+                  F.col("key").eqNullSafe(F.col("_key")) & (F.xxhash64("text") == F.col("_hash")))
+            .select("set_id", "trees", "text").dropDuplicates(["set_id"])
+            .mapInPandas(spell, "set_id string, trees array<long>, shingles array<long>"))
+
+
 def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
     """(node, label): the smallest node of the component of every node of ``edges``."""
     both = edges.select(F.col(a).alias("node"), F.col(b).alias("other"))
@@ -189,13 +311,13 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
 def join_similar(docs: DataFrame, key: str, text: str, threshold: float = THRESHOLD) -> DataFrame:
     """(key, class_id, n_links) for every row of ``docs``.
 
-    ``class_id`` is the smallest key of the row's class that isn't NULL, and ``n_links`` the number of different shingle sets
-    in the table that are similar to the row's own. Rows may repeat, and keys may be NULL.
+    ``class_id`` is the smallest key of the row's class that isn't NULL, and ``n_links`` the number of
+    different shingle sets in the table that are similar to the row's own. Rows may repeat, and keys may be NULL.
     """
-    signed = signatures(docs, key, text, prefix_length(threshold)).checkpoint()
+    signed = signatures(docs, key, text, threshold).checkpoint()
     sets = (signed.where("set_id is not null").groupBy("set_id")
             .agg(F.min("key").alias("least_key"), F.min(F.struct("key", "text_hash")).alias("first"),
-                 F.any_value("trees").alias("trees")))
+                 *(F.any_value(c).alias(c) for c in ["size", "trees", "rare", "counters"])))
     placed = sets.select("set_id", F.posexplode_outer("trees").alias("tree", "prefix"))
     buckets = (placed.groupBy("tree", "prefix")
                .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("held")).where("n > 1")
@@ -204,24 +326,21 @@ def join_similar(docs: DataFrame, key: str, text: str, threshold: float = THRESH
     members = (placed.join(buckets, ["tree", "prefix"])
                .withColumn("blocks", blocks)
                .withColumn("block", F.pmod(F.xxhash64("set_id", "tree"), F.col("blocks")))).checkpoint()
-    wanted = (members.select("set_id").distinct().join(sets, "set_id")
-              .select("set_id", "trees", F.col("first.key").alias("_key"), F.col("first.text_hash").alias("_hash"))).checkpoint()
-
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "trees": batch["trees"],
-                                "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
-
-    texts = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-             .join(broadcast_up_to(wanted, wanted.count(), BROADCAST_TEXTS),
-                   F.col("key").eqNullSafe(F.col("_key")) & (F.xxhash64("text") == F.col("_hash")))
-             .select("set_id", "trees", "text").dropDuplicates(["set_id"])
-             .mapInPandas(spell, "set_id string, trees array<long>, shingles array<long>"))
-    pairs = members.withColumn("pair", F.explode_outer(F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))))
-    links = verified_links(pairs.select("tree", "prefix", "pair.*", "block", "set_id").join(texts, "set_id"),
-                           threshold).checkpoint()
+    located = sets.select("set_id", "trees", F.col("first.key").alias("_key"), F.col("first.text_hash").alias("_hash"))
+    texts = spelled(docs, key, text, located.join(members.select("set_id").distinct(), "set_id").checkpoint())
+    met = verified_links(block_pairs(members).join(texts, "set_id"), threshold)
+    candidates = unmet_candidates(sets, threshold).checkpoint()
+    ids = candidates.select(F.explode(F.array("one", "other")).alias("id")).distinct()
+    unmet = spelled(docs, key, text, located.join(ids, F.xxhash64("set_id") == F.col("id")).drop("id").checkpoint())
+    unmet = unmet.select(F.xxhash64("set_id").alias("id"), "set_id", "shingles").checkpoint()
+    one, other = (unmet.select(F.col("id").alias(side), F.struct("set_id", "shingles").alias(f"_{side}"))
+                  for side in ["one", "other"])
+    shared = F.size(F.array_intersect("_one.shingles", "_other.shingles"))
+    either = F.size("_one.shingles") + F.size("_other.shingles") - shared
+    found = (candidates.join(one, "one").join(other, "other").where(shared >= threshold * either - 1e-6)
+             .select(F.explode(F.array("_one.set_id", "_other.set_id")).alias("set_id"),
+                     F.col("_one.set_id").alias("leader"), F.lit(1).cast("long").alias("links")))
+    links = met.unionByName(found).checkpoint()
     labels = connected(links, "set_id", "leader")
     classes = (sets.select("set_id", F.col("least_key").alias("key"))
                .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")

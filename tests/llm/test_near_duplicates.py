@@ -10,3 +10,16 @@ def test_a_missing_key_leaves_copies_in_one_class(spark):
                                  "doc_id long, text string")
     rows = near_duplicates.join_similar(docs, "doc_id", "text").collect()
     assert {(r.doc_id, r.class_id) for r in rows} == {(None, 2), (3, 2), (2, 2), (9, 9)}
+
+
+def test_similar_texts_that_share_no_prefix_are_linked(spark):
+    # Of 45 shingles the shorter texts hold 36, which is a similarity of exactly 0.8.
+    words = {n: [f"{n}w{i}" for i in range(49)] for n in (6996, 9549)}
+    texts = {n + cut: " ".join(w[:len(w) - cut]) for n, w in words.items() for cut in (0, 9)}
+    length = near_duplicates.prefix_length()
+    for n in words:
+        one, other = (near_duplicates.prefixes(near_duplicates.shingles(texts[n + cut]), length) for cut in (0, 9))
+        assert not (one == other).any()
+    rows = near_duplicates.join_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                        "doc_id", "text").collect()
+    assert {tuple(r) for r in rows} == {(n + cut, n, 1) for n in words for cut in (0, 9)}
