@@ -308,15 +308,14 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
             return labels
 
 
-def join_similar(docs: DataFrame, key: str, text: str, threshold: float = THRESHOLD) -> DataFrame:
-    """(key, class_id, n_links) for every row of ``docs``.
+def classify(docs: DataFrame, key: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed rows, the links of each set, and (set_id, first, label) of each set.
 
-    ``class_id`` is the smallest key of the row's class that isn't NULL, and ``n_links`` the number of
-    different shingle sets in the table that are similar to the row's own. Rows may repeat, and keys may be NULL.
+    ``first`` is the row of the set with the smallest key and text hash; rows without a key come last.
     """
     signed = signatures(docs, key, text, threshold).checkpoint()
     sets = (signed.where("set_id is not null").groupBy("set_id")
-            .agg(F.min("key").alias("least_key"), F.min(F.struct("key", "text_hash")).alias("first"),
+            .agg(F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "text_hash")).alias("first"),
                  *(F.any_value(c).alias(c) for c in ["size", "trees", "rare", "counters"])))
     placed = sets.select("set_id", F.posexplode_outer("trees").alias("tree", "prefix"))
     buckets = (placed.groupBy("tree", "prefix")
@@ -342,12 +341,36 @@ def join_similar(docs: DataFrame, key: str, text: str, threshold: float = THRESH
                      F.col("_one.set_id").alias("leader"), F.lit(1).cast("long").alias("links")))
     links = met.unionByName(found).checkpoint()
     labels = connected(links, "set_id", "leader")
-    classes = (sets.select("set_id", F.col("least_key").alias("key"))
+    classes = (sets.select("set_id", "first")
                .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("label", F.coalesce("label", "set_id")))
-    least = classes.groupBy("label").agg(F.min("key").alias("class_id"))
+    return signed, links, classes
+
+
+def join_similar(docs: DataFrame, key: str, text: str, threshold: float = THRESHOLD) -> DataFrame:
+    """(key, class_id, n_links) for every row of ``docs``.
+
+    ``class_id`` is the smallest key of the row's class that isn't NULL, and ``n_links`` the number of
+    different shingle sets in the table that are similar to the row's own. Rows may repeat, and keys may be NULL.
+    """
+    signed, links, classes = classify(docs, key, text, threshold)
+    least = classes.groupBy("label").agg(F.min("first")["key"].alias("class_id"))
     counts = links.groupBy("set_id").agg(F.sum("links").alias("n_links"))
     known = classes.join(least, "label").join(counts, "set_id", "left").select("set_id", "class_id", "n_links")
     return (signed.select("key", "set_id").join(known, "set_id", "left")
             .select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def keep_first(docs: DataFrame, key: str, text: str, threshold: float = THRESHOLD) -> DataFrame:
+    """One row of each class of similar texts: that with the smallest key.
+
+    Rows without a key are kept only where their class has no other. Of equal rows without words one is kept.
+    """
+    signed, _, classes = classify(docs, key, text, threshold)
+    first = classes.groupBy("label").agg(F.min("first").alias("first")).select("first.key", "first.text_hash")
+    alone = signed.where("set_id is null").select("key", "text_hash").distinct()
+    kept = first.unionByName(alone).select(F.col("key").alias("_key"), F.col("text_hash").alias("_kept"))
+    hashed = docs.withColumn("_hash", F.xxhash64(text))
+    return (hashed.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_kept")), "left_semi")
+            .dropDuplicates([key, "_hash"]).select(docs.columns))

@@ -1,5 +1,8 @@
 """Near copies with missing and repeated keys, on texts made up for these tests."""
 
+from collections import Counter
+
+import corpus_pipeline
 from martsmith.llm import near_duplicates
 
 TEXT = " ".join(f"word{i}" for i in range(40))
@@ -23,3 +26,12 @@ def test_similar_texts_that_share_no_prefix_are_linked(spark):
     rows = near_duplicates.join_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
                                         "doc_id", "text").collect()
     assert {tuple(r) for r in rows} == {(n + cut, n, 1) for n in words for cut in (0, 9)}
+
+
+def test_the_corpus_keeps_one_row_of_each_class(spark):
+    clean, other = "a clean text that nothing else in the table is like", "one more text that stands alone in here"
+    docs = spark.createDataFrame(
+        [(1, TEXT), (1, TEXT), (5, TEXT), (5, clean), (None, TEXT), (None, other), (None, other), (7, ""), (7, "")],
+        "doc_id long, text string")
+    rows = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, rows)) == Counter([(1, TEXT), (5, clean), (None, other), (7, "")])
