@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm import (decontamination, language, near_duplicates, quality, secrets, sharding, suffix_tree,
-                           tokens, warc)
+from martsmith.llm import (decontamination, html_text, language, lexical_search, near_duplicates, quality, secrets,
+                           sharding, suffix_tree, tokens, warc, whitening)
 from martsmith.llm.text import whole_text
 from martsmith.session import new_run_dir
 
@@ -117,3 +117,24 @@ def run_archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(archives).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def run_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.search_documents(table(spark, tables_dir, "documents"), "doc_id", "text",
+                                           table(spark, tables_dir, "benchmark"), "item_id", "text")
+
+
+def run_whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 16 main axes, one row each, with the quality of the whitening."""
+    rows, learned = whitening.whiten(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    n, error, explained = (learned.n, learned.identity_error, learned.explained.tolist()) if learned else (0, 0.0, [])
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def run_extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, tables_dir, "pages"), "url", "html").select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
