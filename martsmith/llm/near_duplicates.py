@@ -1,12 +1,13 @@
 """Joining texts whose sets of five-word shingles have a Jaccard similarity of at least 0.8.
 
 1. Texts with equal shingle sets are one member of the join; copies are never compared.
-2. Each set gets ``TREES`` sorted MinHash signatures. The matched prefix has the longest length, up to
-   ``LONGEST_PREFIX``, at which two sets at the threshold share it in at least one tree with the target recall.
-   Members with one prefix form a bucket; equal buckets of several trees are taken once.
-3. Every pair of a bucket is verified exactly, in the first tree that brings it together. Large buckets are
-   dealt into blocks, and tasks take pairs of blocks, so that no task holds a whole bucket. A task returns
-   one row per member, with its number of links and the first member that it is linked with, never pairs.
+2. Each set gets a label of eight MinHash values in each of ``TREES`` prefix tries. Members whose labels start
+   with the same values form a bucket; equal buckets of several trees are taken once. The whole labels are
+   matched first. The similarities of the links found so far tell how many a prefix of this length misses, and
+   it is shortened by one value at a time until the target recall is reached.
+3. Every pair of a bucket is verified exactly, at the longest prefix and in the first tree that bring it together.
+   Large buckets are dealt into blocks, and tasks take pairs of blocks, so that no task holds a whole bucket. A task
+   returns one row per member, with its number of links and the first member that it is linked with, never pairs.
 4. The few similar pairs that share no prefix are found by their rare shingles. With the shingles of all sets
    in one order, rare ones first, two similar sets of n and m shingles have one in common among the first
    ``n - 0.8 n + 1`` and ``m - 0.8 m + 1``. Pairs with such a shingle that never met, and that their sizes
@@ -14,26 +15,30 @@
 5. Linked members are joined to classes by the smallest label, in rounds.
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A text of fewer than five words
-is one shingle. A text without words, or NULL, is alone in its class.
+is one shingle. Texts are read whole, whatever their length. A text without words, or NULL, is alone in its class.
+Repeated rows are members of one set, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from martsmith.llm.text import broadcast_up_to
 
 SHINGLE, THRESHOLD = 5, 0.8
-TREES, LONGEST_PREFIX, RECALL = 16, 8, 0.999
+TREES, RECALL = 16, 0.99
+#: Values of a label, one byte each, and the shortest prefix that is matched.
+LONGEST, SHORTEST = 8, 5
 #: Members that a block of a large bucket holds on average.
 BLOCK = 400
 #: The same for buckets of a rare shingle, whose members are compared without their texts.
@@ -43,21 +48,14 @@ RARE_BLOCK = 2000
 SAMPLED, MOST_RANKED = 16, 1_000_000
 #: Counters that a set's shingles are dealt to by their highest bits.
 COUNTERS = 128
-#: Members whose texts are looked up by a broadcast; more are joined by a shuffle.
-BROADCAST_TEXTS = 2_000_000
-
-
-def prefix_length(threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> int:
-    """The longest prefix at which pairs at the threshold meet with the target recall."""
-    length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
-        length -= 1
-    return length
+#: Text hashes, of 8 bytes each, that are sent to every executor to pick the texts to compare. If there are more,
+#: all texts are shuffled to find them.
+BROADCAST_HASHES = 2_000_000
 
 
 _RANDOM = np.random.default_rng(5)
 _BYTES = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FACTORS = _RANDOM.integers(0, 2**63, (TREES * LONGEST_PREFIX, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _RANDOM.integers(0, 2**63, (TREES * LONGEST, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -89,17 +87,17 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(found)
 
 
-def prefixes(found: np.ndarray, length: int) -> np.ndarray:
-    """One hash per tree of the first ``length`` values of its MinHash signature."""
-    factors = _FACTORS[:TREES * length]
-    least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
+def labels(found: np.ndarray) -> np.ndarray:
+    """The set's label in each tree: a byte of each of :data:`LONGEST` MinHash values, the first one highest."""
+    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(found), 4096):
-        np.minimum(least, (factors * found[at:at + 4096]).min(axis=1), out=least)
-    joined = np.zeros(TREES, dtype=np.uint64)
-    for values in least.reshape(TREES, length).T:
-        joined = (joined ^ values) * np.uint64(_BASE)
-        joined ^= joined >> np.uint64(31)
-    return joined.view(np.int64)
+        np.minimum(least, (_FACTORS * found[at:at + 4096]).min(axis=1), out=least)
+    least ^= least >> np.uint64(29)
+    return ((least * np.uint64(_BASE)) >> np.uint64(56)).astype(np.uint8).view(">i8").astype(np.int64)
+
+
+def prefixes(trees: np.ndarray, length: int) -> np.ndarray:
+    return trees.view(np.uint64) >> np.uint64(8 * (LONGEST - length))
 
 
 def common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -136,27 +134,27 @@ def signatures(docs: DataFrame, key: str, text: str, threshold: float) -> DataFr
 
     All but the first two are NULL for a text without words.
     """
-    length = prefix_length(threshold)
     ranked = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for found in map(shingles, batch["text"]):
-                rows.append((hashlib.md5(found.tobytes()).hexdigest(), len(found), prefixes(found, length),
+                rows.append((hashlib.md5(found.tobytes()).digest(), len(found), labels(found),
                              rarest(found, *ranked.value, threshold), counters(found)) if len(found) else (None,) * 5)
             signed = pd.DataFrame(rows, columns=["set_id", "size", "trees", "rare", "counters"], dtype=object)
             yield pd.concat([batch[["key", "text_hash"]], signed.set_index(batch.index)], axis=1)
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-            .mapInPandas(sign, f"key {kind}, text_hash long, set_id string, size long, trees array<long>, "
+            .mapInPandas(sign, f"key {kind}, text_hash long, set_id binary, size long, trees array<long>, "
                                "rare array<long>, counters binary"))
 
 
-def block_links(tree: int, within: bool, second: np.ndarray, trees: np.ndarray, sets: list[np.ndarray],
-                threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each member of a pair of blocks: its links, and the first member that it is connected with.
+def block_links(length: int, tree: int, within: bool, second: np.ndarray, trees: np.ndarray, sets: list[np.ndarray],
+                threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each member of a pair of blocks: its links, the first member that it is connected with, and how many
+    links there would be to find for each length of prefix, if those of its links' similarities are found by chance.
 
     ``second`` tells the members of the second block; ``within`` is set where both blocks are one.
     """
@@ -173,16 +171,24 @@ def block_links(tree: int, within: bool, second: np.ndarray, trees: np.ndarray,
         held[row[a:b], column[a:b] - low] = 1
         shared += held @ held.T
     linked = shared >= threshold * (sizes[:, None] + sizes - shared) - 1e-6
-    for t in range(tree):
-        linked &= trees[:, None, t] != trees[None, :, t]
+    for t in range(TREES):
+        # Pairs that met before: at a longer prefix in any tree, or at this one in an earlier tree.
+        before = length if t < tree else length + 1
+        if before <= LONGEST:
+            prefix = prefixes(trees[:, t], before)
+            linked &= prefix[:, None] != prefix
     if not within:
         linked &= second[:, None] != second
     np.fill_diagonal(linked, False)
+    one, other = np.nonzero(linked)
+    similarity = np.minimum(shared[one, other] / (sizes[one] + sizes[other] - shared[one, other]), 1)
+    to_find = np.stack([np.bincount(one, 1 / (1 - (1 - similarity ** n) ** TREES), minlength=m)
+                        for n in range(SHORTEST, LONGEST + 1)], axis=1)
     label = np.arange(m)
     while True:
         least = np.minimum(label, np.where(linked, label, m).min(axis=1))
         if (least == label).all():
-            return linked.sum(axis=1), label
+            return linked.sum(axis=1), label, to_find
         label = least
 
 
@@ -210,25 +216,50 @@ def block_pairs(members: DataFrame) -> DataFrame:
     ).select("*", "pair.*").drop("pair", "blocks")
 
 
-def verified_links(members: DataFrame, threshold: float) -> DataFrame:
-    """(set_id, leader, links) from the members of all pairs of blocks."""
+def verified_links(members: DataFrame, length: int, threshold: float) -> DataFrame:
+    """(set_id, leader, links, to_find) from the members of all pairs of blocks, with their texts."""
     place = ["tree", "prefix", "a", "b"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in groups(batches, place):
-            out = []
             for rows in found:
                 first = rows.iloc[0]
-                links, label = block_links(
-                    first["tree"], first["a"] == first["b"], (rows["block"] == first["b"]).to_numpy(),
-                    np.stack(rows["trees"].to_list()), rows["shingles"].to_list(), threshold)
-                ids, some = rows["set_id"].to_numpy(), links > 0
-                out.append(pd.DataFrame({"set_id": ids[some], "leader": ids[label[some]], "links": links[some]}))
-            if out:
-                yield pd.concat(out)
+                links, label, to_find = block_links(
+                    length, first["tree"], first["a"] == first["b"], (rows["block"] == first["b"]).to_numpy(),
+                    np.stack(rows["trees"].to_list()), [shingles(t) for t in rows["text"]], threshold)
+                ids, some = rows["set_id"].to_numpy(), np.flatnonzero(links)
+                if not len(some):
+                    continue
+                yield pd.DataFrame({"set_id": ids[some], "leader": ids[label[some]], "links": links[some],
+                                    "to_find": list(to_find[some])})
 
     return (members.repartition(*place).sortWithinPartitions(*place)
-            .mapInPandas(compare, "set_id string, leader string, links long"))
+            .mapInPandas(compare, "set_id binary, leader binary, links long, to_find array<double>"))
+
+
+def forest_links(sets: DataFrame, texts: Callable[[DataFrame], DataFrame], threshold: float) -> tuple[DataFrame, int]:
+    """The links of sets that share a prefix in some tree, and the length to which the prefix was shortened."""
+    links, length = None, LONGEST
+    while True:
+        def prefix(n: int, label: str = "label") -> Column:
+            return F.shiftrightunsigned(label, 8 * (LONGEST - n))
+
+        placed = sets.select("set_id", F.posexplode_outer("trees").alias("tree", "label")).withColumn("prefix", prefix(length))
+        longer = prefix(min(length + 1, LONGEST))
+        # A bucket in which all members share a longer prefix brings no new pairs together.
+        new = F.lit(True) if length == LONGEST else F.min(longer) != F.max(longer)
+        buckets = (placed.groupBy("tree", "prefix")
+                   .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("held"), new.alias("new"))
+                   .where("n > 1 and new").groupBy("n", "held").agg(F.min(F.struct("tree", "prefix")).alias("at")).select("n", "at.*"))
+        members = (placed.join(buckets, ["tree", "prefix"]).drop("label")
+                   .withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+                   .withColumn("block", F.pmod(F.xxhash64("set_id", "tree"), F.col("blocks")))).checkpoint()
+        found = verified_links(block_pairs(members).join(texts(members.select("set_id")), "set_id"), length, threshold).checkpoint()
+        links = found if links is None else links.unionByName(found)
+        n, to_find = links.agg(F.sum("links"), F.sum(F.get("to_find", F.lit(length - SHORTEST)))).first()
+        if length == SHORTEST or not n or n >= RECALL * to_find:
+            return links.drop("to_find"), length
+        length -= 1
 
 
 def block_candidates(within: bool, second: np.ndarray, trees: np.ndarray, sizes: np.ndarray, counted: np.ndarray,
@@ -251,8 +282,8 @@ def block_candidates(within: bool, second: np.ndarray, trees: np.ndarray, sizes:
             yield i[near], j[near]
 
 
-def unmet_candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """(one, other): hashes of the ids of sets that have a rare shingle in common and share no prefix."""
+def unmet_candidates(sets: DataFrame, length: int, threshold: float) -> DataFrame:
+    """(one, other): hashes of the ids of sets that have a rare shingle in common and share no prefix of ``length``."""
     rare = sets.select(F.xxhash64("set_id").alias("id"), F.explode_outer("rare").alias("shingle"))
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     held = rare.join(shared, "shingle").checkpoint()
@@ -269,7 +300,7 @@ def unmet_candidates(sets: DataFrame, threshold: float) -> DataFrame:
                 counted = np.frombuffer(b"".join(rows["counters"]), dtype=np.uint8).reshape(len(rows), COUNTERS)
                 for i, j in block_candidates(
                         first["a"] == first["b"], (rows["block"] == first["b"]).to_numpy(),
-                        np.stack(rows["trees"].to_list()), rows["size"].to_numpy(), counted.astype(np.int16), threshold):
+                        prefixes(np.stack(rows["trees"].to_list()), length), rows["size"].to_numpy(), counted.astype(np.int16), threshold):
                     if len(i):
                         yield pd.DataFrame({"one": np.minimum(ids[i], ids[j]), "other": np.maximum(ids[i], ids[j])})
 
@@ -278,18 +309,13 @@ def unmet_candidates(sets: DataFrame, threshold: float) -> DataFrame:
             .mapInPandas(compare, "one long, other long").distinct())
 
 
-def spelled(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
-    """(set_id, trees, shingles) of the checkpointed sets ``wanted``, each read from one of its texts."""
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "trees": batch["trees"],
-                                "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
-
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .join(broadcast_up_to(wanted, wanted.count(), BROADCAST_TEXTS),
-                  F.col("key").eqNullSafe(F.col("_key")) & (F.xxhash64("text") == F.col("_hash")))
-            .select("set_id", "trees", "text").dropDuplicates(["set_id"])
-            .mapInPandas(spell, "set_id string, trees array<long>, shingles array<long>"))
+def texts_of(docs: DataFrame, text: str, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, trees, text) of the sets whose ids are in ``wanted``, each with one of its texts."""
+    located = sets.join(wanted.distinct(), "set_id").select(
+        "set_id", "trees", F.col("first.text_hash").alias("text_hash")).checkpoint()
+    hashed = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    picked = hashed.join(broadcast_up_to(located.select("text_hash"), located.count(), BROADCAST_HASHES), "text_hash", "left_semi")
+    return picked.dropDuplicates(["text_hash"]).join(located, "text_hash").drop("text_hash")
 
 
 def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -308,30 +334,30 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
             return labels
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def shingle_array(text: pd.Series) -> pd.Series:
+    return text.map(lambda t: shingles(t).view(np.int64))
+
+
+def sets_of(signed: DataFrame) -> DataFrame:
+    """One row for each shingle set of the signed rows, with its ``first`` row."""
+    return (signed.where("set_id is not null").groupBy("set_id")
+            .agg(F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "text_hash")).alias("first"),
+                 *(F.any_value(c).alias(c) for c in ["size", "trees", "rare", "counters"])))
+
+
 def classify(docs: DataFrame, key: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The signed rows, the links of each set, and (set_id, first, label) of each set.
 
     ``first`` is the row of the set with the smallest key and text hash; rows without a key come last.
     """
     signed = signatures(docs, key, text, threshold).checkpoint()
-    sets = (signed.where("set_id is not null").groupBy("set_id")
-            .agg(F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "text_hash")).alias("first"),
-                 *(F.any_value(c).alias(c) for c in ["size", "trees", "rare", "counters"])))
-    placed = sets.select("set_id", F.posexplode_outer("trees").alias("tree", "prefix"))
-    buckets = (placed.groupBy("tree", "prefix")
-               .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("held")).where("n > 1")
-               .groupBy("n", "held").agg(F.min(F.struct("tree", "prefix")).alias("at")).select("n", "at.*"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    members = (placed.join(buckets, ["tree", "prefix"])
-               .withColumn("blocks", blocks)
-               .withColumn("block", F.pmod(F.xxhash64("set_id", "tree"), F.col("blocks")))).checkpoint()
-    located = sets.select("set_id", "trees", F.col("first.key").alias("_key"), F.col("first.text_hash").alias("_hash"))
-    texts = spelled(docs, key, text, located.join(members.select("set_id").distinct(), "set_id").checkpoint())
-    met = verified_links(block_pairs(members).join(texts, "set_id"), threshold)
-    candidates = unmet_candidates(sets, threshold).checkpoint()
+    sets = sets_of(signed)
+    met, length = forest_links(sets, partial(texts_of, docs, text, sets), threshold)
+    candidates = unmet_candidates(sets, length, threshold).checkpoint()
     ids = candidates.select(F.explode(F.array("one", "other")).alias("id")).distinct()
-    unmet = spelled(docs, key, text, located.join(ids, F.xxhash64("set_id") == F.col("id")).drop("id").checkpoint())
-    unmet = unmet.select(F.xxhash64("set_id").alias("id"), "set_id", "shingles").checkpoint()
+    unmet = (texts_of(docs, text, sets, sets.select("set_id").join(ids, F.xxhash64("set_id") == F.col("id")).drop("id"))
+             .select(F.xxhash64("set_id").alias("id"), "set_id", shingle_array("text").alias("shingles")).checkpoint())
     one, other = (unmet.select(F.col("id").alias(side), F.struct("set_id", "shingles").alias(f"_{side}"))
                   for side in ["one", "other"])
     shared = F.size(F.array_intersect("_one.shingles", "_other.shingles"))
