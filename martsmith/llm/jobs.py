@@ -62,7 +62,7 @@ def run_find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFra
     marked = decontamination.mark_contamination(
         table(spark, tables_dir, "documents").select("doc_id", "text"), "text",
         table(spark, tables_dir, "benchmark"))
-    return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    return marked.select("doc_id", "n_words", "n_hit", "n_items",
                          sha256(F.array_join("items", ",")).alias("items_sha256"),
                          (F.col("n_hit") > 0).alias("contaminated"))
 

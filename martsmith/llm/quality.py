@@ -11,7 +11,8 @@ level is divided by the number of strata only, so all chosen cutoffs hold at onc
 keep all its texts.
 
 Words are runs of anything but ASCII white space. NULL reads as a text without words. Rows are
-measured one by one, so repeated rows and identifiers get equal results.
+measured one by one, so repeated rows and identifiers get equal results. Texts are read whole, whatever their
+length, an empty table gives an empty result, and columns with the names of results are replaced.
 """
 
 from __future__ import annotations
@@ -125,11 +126,11 @@ def fit_cutoffs(good: DataFrame, stratum: str, max_rejected: float = 0.01,
 
 def apply_cutoffs(measured: DataFrame, stratum: str, cutoffs: DataFrame) -> DataFrame:
     """``measured`` with ``passes``: false where a rule is above the cutoff of the row's stratum."""
-    limits = cutoffs.select("stratum", *(F.col(r).alias(f"_{r}") for r in CUTOFFS)).checkpoint()
+    limits = cutoffs.select(F.col("stratum").alias("_stratum"), *(F.col(r).alias(f"_{r}") for r in CUTOFFS)).checkpoint()
     fails = F.lit(False)
     for rule, value in rule_values().items():
         fails = fails | F.coalesce(value > F.col(f"_{rule}"), F.lit(False))
     key = F.coalesce(measured[stratum].cast("string"), F.lit(""))
     return (measured.join(broadcast_up_to(limits, limits.count(), BROADCAST_STRATA),
-                          key == F.col("stratum"), "left")
-            .withColumn("passes", ~fails).drop(limits["stratum"], *(f"_{r}" for r in CUTOFFS)))
+                          key == F.col("_stratum"), "left")
+            .withColumn("passes", ~fails).drop("_stratum", *(f"_{r}" for r in CUTOFFS)))

@@ -6,12 +6,14 @@ and one on ordinary identifiers. A candidate string is reported when the log-lik
 two models is above a margin.
 
 Positions are code points, the end exclusive. A NULL text is empty and holds no secrets. Rows are
-scanned one by one, so repeated rows and identifiers get equal results.
+scanned one by one, so repeated rows and identifiers get equal results. Texts are scanned whole, whatever their
+length. An empty table gives an empty result, and a column with the name of the result is replaced.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,31 +41,70 @@ KINDS = [*PATTERNS, "random"]
 _MATCHES = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
-def pattern_matches(text: Column, kind: str, pattern: str) -> Column:
-    """Array of (start, rank, end, kind, value) of the leftmost non-overlapping matches."""
+def counts(kind: str) -> Callable[[Column], Column]:
+    """Tells whether a match of :data:`PATTERNS` counts: an assigned value has to be long enough."""
+    if kind != "assign":
+        return lambda value: F.lit(True)
+    return lambda value: F.length(F.regexp_extract(value, PATTERNS["assign"], 1)) >= SHORTEST_ASSIGNED
+
+
+def parts(text: Column, pattern: str) -> Column:
+    """The text cut at the leftmost non-overlapping matches: every second part is a match."""
     own = F.translate(text, OPEN, OTHER)
-    # Every second piece is a match; positions follow from the lengths of the pieces before it.
-    pieces = F.split(F.regexp_replace(own, f"({pattern})", f"{OPEN}$1{OPEN}"), OPEN, -1)
+    return F.split(F.regexp_replace(own, f"({pattern})", f"{OPEN}$1{OPEN}"), OPEN, -1)
+
+
+def pattern_matches(text: Column, kind: str, pattern: str) -> Column:
+    """Array of (start, rank, end, kind, value) of the matches.
+
+    The place of a match follows from the lengths of the parts before it. They are added up in short runs of
+    parts first, so that the time doesn't grow with the square of the number of matches.
+    """
     none = F.array().cast(_MATCHES)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("found"))
 
-    def add(s: Column, piece: Column) -> Column:
-        end = s["at"] + F.length(piece)
-        match = F.struct(s["at"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                         F.lit(kind).alias("kind"), piece.alias("value"))
-        found = F.when(s["inside"], F.concat(s["found"], F.array(match).cast(_MATCHES))).otherwise(s["found"])
-        return F.struct(end.alias("at"), (~s["inside"]).alias("inside"), found.alias("found"))
+    def located(run: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.lit(False).alias("inside"), none.alias("found"))
+
+        def add(s: Column, part: Column) -> Column:
+            end = s["at"] + F.length(part)
+            match = F.struct(s["at"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
+                             F.lit(kind).alias("kind"), part.alias("value"))
+            found = F.when(s["inside"], F.concat(s["found"], F.array(match).cast(_MATCHES))).otherwise(s["found"])
+            return F.struct(end.alias("at"), (~s["inside"]).alias("inside"), found.alias("found"))
+
+        return F.aggregate(run, start, add, lambda s: s["found"])
+
+    def in_runs(cut: Column) -> Column:
+        length = (2 * F.ceil(F.cbrt(F.size(cut)) / 2)).cast("int")  # even, so that a run starts outside a match
+        runs = F.transform(F.sequence(F.lit(1), F.size(cut), length), lambda i: F.slice(cut, i, length))
+        return bound(runs, lambda r: F.flatten(F.zip_with(
+            r, F.aggregate(r, F.array(F.lit(0)), lambda at, run: F.concat(
+                at, F.array(F.element_at(at, -1) + F.length(F.array_join(run, ""))))),
+            lambda run, at: F.when(run.isNotNull(), located(run, at)).otherwise(none))))
 
-    return F.when(F.regexp_like(text, F.lit(pattern)),
-                  F.aggregate(pieces, start, add, lambda s: s["found"])).otherwise(none)
+    return F.when(F.regexp_like(text, F.lit(pattern)), bound(parts(text, pattern), in_runs)).otherwise(none)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def replaced(text: Column, pattern: str, chosen: Callable[[Column], Column], mark: Callable[[Column], Column]) -> Column:
+    """``text`` with the chosen matches of ``pattern`` replaced by their ``mark``."""
+    def changed(text: Column) -> Column:
+        return F.array_join(F.transform(parts(text, pattern), lambda part, i: F.when(
+            (i % 2 == 1) & chosen(part), mark(part)).otherwise(part)), "")
+
+    return bound(text, lambda t: F.when(F.regexp_like(t, F.lit(pattern)), changed(t)).otherwise(t))
 
 
 def known_secrets(text: Column) -> Column:
     """Matches of :data:`PATTERNS`, by start and then in the order of kinds."""
-    found = {kind: pattern_matches(text, kind, pattern) for kind, pattern in PATTERNS.items()}
-    found["assign"] = F.filter(found["assign"], lambda m: F.length(
-        F.regexp_extract(m["value"], PATTERNS["assign"], 1)) >= SHORTEST_ASSIGNED)
-    return F.sort_array(F.concat(*found.values()))
+    def found(kind: str) -> Column:
+        return F.filter(pattern_matches(text, kind, PATTERNS[kind]), lambda m: counts(kind)(m["value"]))
+
+    return F.sort_array(F.concat(*map(found, PATTERNS)))
 
 
 def labelled_strings(docs: DataFrame, text: str, most_docs: int = 20_000) -> DataFrame:
@@ -74,7 +115,7 @@ def labelled_strings(docs: DataFrame, text: str, most_docs: int = 20_000) -> Dat
     """
     share = min(1.0, most_docs / max(1, docs.count()))
     texts = (docs.select(whole_text(F.col(text)).alias("text"))
-             .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)))
+             .where(F.xxhash64("text").cast("double") <= (2 * share - 1) * 2.0 ** 63))
     secrets = (texts.select(F.explode_outer(known_secrets(F.col("text"))).alias("m"))
                .select(F.when(F.col("m.kind") == "assign", F.regexp_extract("m.value", PATTERNS["assign"], 1))
                        .otherwise(F.col("m.value")).alias("value"))
@@ -109,30 +150,29 @@ def fit_character_models(samples: DataFrame) -> list[float]:
 def log_likelihood_ratio(value: Column, ratios: list[float]) -> Column:
     """Sum of the transition ratios over the characters of ``value``, all of the alphabet."""
     table, n = F.lit(ratios), len(ALPHABET)
+    places = F.transform(F.array_remove(F.split(value, ""), ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    return bound(places, lambda p: F.aggregate(
+        F.sequence(F.lit(2), F.size(p)), F.lit(0.0),
+        lambda s, i: s + F.element_at(table, (F.element_at(p, i - 1) - 1) * n + F.element_at(p, i))))
 
-    def place(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
 
-    return F.aggregate(F.sequence(F.lit(2), F.length(value)), F.lit(0.0),
-                       lambda s, i: s + F.element_at(table, (place(i - 1) - 1) * n + place(i)))
+def is_random(value: Column, ratios: list[float]) -> Column:
+    return log_likelihood_ratio(value, ratios) > F.greatest(F.lit(MARGIN), F.length(value) * MARGIN_PER_CHARACTER)
 
 
 def find_secrets(docs: DataFrame, text: str, ratios: list[float], out: str = "secrets") -> DataFrame:
     """``docs`` with ``out``: the sorted array of (start, rank, end, kind, value) of all secrets.
 
-    Strings found by the character models have the kind ``random`` and overlap no known secret.
+    Strings found by the character models have the kind ``random``. They are sought in what the known secrets
+    leave of the text, so no two kinds report the same characters for it.
     """
-    whole = whole_text(F.col(text))
-    df = docs.withColumn("_known", known_secrets(whole)).withColumn(
-        "_candidates", pattern_matches(whole, "random", CANDIDATE))
-
-    def random(m: Column) -> Column:
-        ratio = log_likelihood_ratio(m["value"], ratios)
-        return ((ratio > F.greatest(F.lit(MARGIN), F.length(m["value"]) * MARGIN_PER_CHARACTER))
-                & ~F.exists("_known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
-
-    return df.withColumn(out, F.sort_array(F.concat("_known", F.filter("_candidates", random)))
-                         ).drop("_known", "_candidates")
+    whole = rest = whole_text(F.col(text))
+    for kind, pattern in PATTERNS.items():
+        rest = replaced(rest, pattern, counts(kind), lambda v: F.repeat(F.lit(OTHER), F.length(v)))
+    df = docs.withColumn("_known", known_secrets(whole)).withColumn("_rest", rest).withColumn(
+        "_candidates", pattern_matches(F.col("_rest"), "random", CANDIDATE))
+    return df.withColumn(out, F.sort_array(F.concat("_known", F.filter(
+        "_candidates", lambda m: is_random(m["value"], ratios))))).drop("_known", "_rest", "_candidates")
 
 
 def listed(spans: Column) -> Column:
@@ -140,15 +180,8 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span, or group of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def add(s: Column, m: Column) -> Column:
-        fresh = F.concat(s["done"], F.substring(text, s["at"] + 1, m["start"] - s["at"]), F.lit(mark))
-        return F.struct(F.greatest(s["at"], m["end"]).alias("at"),
-                        F.when(m["start"] >= s["at"], fresh).otherwise(s["done"]).alias("done"))
-
-    rest = F.aggregate(spans, start, add, lambda s: F.concat(
-        s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+def redact(text: Column, ratios: list[float], mark: str = "[secret]") -> Column:
+    """``text`` with every secret replaced by ``mark``; a text without secrets stays as it is."""
+    for kind, pattern in PATTERNS.items():
+        text = replaced(text, pattern, counts(kind), lambda v: F.lit(mark))
+    return replaced(text, CANDIDATE, lambda v: is_random(v, ratios), lambda v: F.lit(mark))

@@ -13,6 +13,8 @@ same places. Rows that are equal in all key columns can change places with one a
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +29,38 @@ def shard_sizes(rows: int, shards: int) -> list[int]:
     return [rows // shards + (i < rows % shards) for i in range(shards)]
 
 
+def draw_count(good: int, bad: int, drawn: int, random: np.random.Generator) -> int:
+    """How many of ``drawn`` rows out of ``good + bad`` are good: an exact hypergeometric draw for any table size.
+
+    The probabilities follow from each other by their ratios, so no large factorials are needed. Counts over
+    twelve standard deviations from the most likely one are left out; all of them together have less chance than
+    the generator can resolve.
+    """
+    low, high = max(0, drawn - bad), min(good, drawn)
+    if low == high:
+        return low
+    rows = good + bad
+    likely = min(max((drawn + 1) * (good + 1) // (rows + 2), low), high)
+    reach = 50 + int(12 * math.sqrt(drawn * (good / rows) * (bad / rows) * ((rows - drawn) / max(1, rows - 1))))
+    low, high = max(low, likely - reach), min(high, likely + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - k) * (drawn - k)) - np.log((k + 1) * (bad - drawn + k + 1))
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    chances = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(chances, random.random() * chances[-1], side="right"))
+
+
 def communication_matrix(block_rows: list[int], sizes: list[int], seed: int) -> list[list[int]]:
     """How many rows each block sends to each shard, drawn as a uniform shuffle would send them."""
-    random, left, matrix = np.random.default_rng(seed), np.array(sizes), []
+    random, left, matrix = np.random.default_rng(seed), list(sizes), []
     for rows in block_rows:
-        sent = random.multivariate_hypergeometric(left, rows, method="marginals")
-        left = left - sent
-        matrix.append([int(x) for x in sent])
+        others, sent = sum(left), []
+        for room in left:
+            others -= room
+            sent.append(draw_count(room, others, rows, random))
+            rows -= sent[-1]
+        left = [room - n for room, n in zip(left, sent)]
+        matrix.append(sent)
     return matrix
 
 
