@@ -41,11 +41,11 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace the secrets in each text by a mark; no document is dropped."""
     ratios = secrets.fit_character_models(secrets.labelled_strings(docs, "text"))
-    found = secrets.find_secrets(docs, "text", ratios, "_secrets")
-    text = secrets.redact(F.col("text"), F.col("_secrets"))
-    return (found.withColumn("text", text)
-            .withColumn("n_chars", F.when(F.size("_secrets") > 0, F.length("text")).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    redacted = docs.withColumn("_text", secrets.redact(F.col("text"), ratios))
+    return redacted.select(*(
+        F.col("_text").alias(c) if c == "text"
+        else F.when(F.col("_text") != F.col("text"), F.length("_text")).otherwise(F.col(c)).alias(c) if c == "n_chars"
+        else c for c in docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
