@@ -69,12 +69,31 @@ def recommend_products(bought: DataFrame, pairs: DataFrame, top: int = 10) -> Da
     """The ``top`` products that go best with what each customer bought, without those bought already.
 
     ``bought`` holds (customer_code, stock_code) once each. ``pairs`` are products bought together; a
-    product's score is the sum of its confidences given each product bought. Customers whose products go
-    with no other get no row.
+    product's score is the sum of its confidences given each product bought. Where fewer than ``top`` products
+    go with a customer's own, the products that most customers bought fill up the list, with a score of 0.
     """
     scored = (bought.join(pairs.select("stock_code", "other_stock_code", "confidence"), "stock_code")
               .groupBy("customer_code", F.col("other_stock_code").alias("stock_code"))
               .agg(F.sum(F.col("confidence").cast("decimal(20,12)")).cast("double").alias("score"))
               .join(bought, ["customer_code", "stock_code"], "left_anti"))
     best = Window.partitionBy("customer_code").orderBy(F.desc("score"), "stock_code")
-    return scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top)
+    ranked = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top)
+    # Popular products are offered in order. A customer can have bought or been offered some of them, so each
+    # offer is passed by where it was, until enough are left.
+    offers = (bought.select("customer_code", "stock_code")
+              .unionByName(ranked.select("customer_code", "stock_code")).distinct())
+    popular = bought.groupBy("stock_code").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "stock_code")
+    had = offers.groupBy("customer_code").agg(F.count("*").alias("had"))
+    short = (had.join(ranked.groupBy("customer_code").agg(F.count("*").alias("have")), "customer_code", "left")
+             .select("customer_code", "had", F.coalesce("have", F.lit(0)).alias("have")).where(F.col("have") < top))
+    most = short.agg(F.max("had")).first()[0]
+    if not most:
+        return ranked
+    numbered = popular.limit(most + top).withColumn("popularity", F.row_number().over(Window.orderBy(F.desc("n"), "stock_code")))
+    # As many popular products as a customer had, and ``top`` more, always hold enough new ones.
+    wanted = short.select("*", F.explode(F.sequence(F.lit(1), (F.col("had") + top).cast("int"))).alias("popularity"))
+    fresh = wanted.join(numbered, "popularity").join(offers, ["customer_code", "stock_code"], "left_anti")
+    by_popularity = Window.partitionBy("customer_code").orderBy("popularity")
+    filled = (fresh.withColumn("place", (F.col("have") + F.row_number().over(by_popularity)).cast("int"))
+              .where(F.col("place") <= top).select("customer_code", "stock_code", F.lit(0.0).alias("score"), "place"))
+    return ranked.unionByName(filled)

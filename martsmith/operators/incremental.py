@@ -1,8 +1,7 @@
 """Incremental loads: merge a delivery into staging and extend the marts without rebuilding them.
 
 Each function returns the rows a later run adds or the table it leaves; storage is handled by
-:mod:`martsmith.plans.warehouse`. Increments are anti-joins against stored keys, so running
-the same delivery again adds nothing.
+:mod:`martsmith.plans.warehouse`. Increments are anti-joins against stored keys.
 """
 
 from __future__ import annotations
@@ -26,20 +25,23 @@ def merge_upsert(existing: DataFrame, batch: DataFrame, unique_key: str) -> Data
     same stored key fail the query when it runs.
     """
     k = unique_key
-    cols = existing.columns
-    batch = batch.select(*cols)
-    stored_keys = existing.where(F.col(k).isNotNull()).select(k).distinct()
-    batch_keys = (batch.where(F.col(k).isNotNull()).groupBy(k)
-                  .agg(F.count("*").alias("_batch_rows")))
-    untouched = existing.join(batch_keys.select(k), k, "left_anti")
-    # Each stored row of a matched key takes the batch row's values. The guard sits in the
-    # output of that join, never in a join key, so it only ever sees matched keys.
-    guarded_key = F.when(F.col("_batch_rows") > 1, F.raise_error(
-        F.concat(F.lit("several batch rows match stored key "), F.col(k)))).otherwise(F.col(k))
-    updates = (existing.select(k).join(batch.join(batch_keys, k, "inner"), k, "inner")
-               .select(*[guarded_key.alias(c) if c == k else F.col(c) for c in cols]))
-    inserts = batch.join(stored_keys, k, "left_anti")
-    return untouched.select(*cols).unionByName(updates).unionByName(inserts.select(*cols))
+    batch = batch.select(*existing.columns)
+    # One row per key of the batch is joined to the stored rows, so these are not sorted or moved for a batch that
+    # fits a broadcast. A key that several batch rows hold fails when it meets a stored row.
+    by_key = (batch.where(F.col(k).isNotNull()).groupBy(F.col(k).alias("_key"))
+              .agg(F.count("*").alias("_rows"), F.any_value(F.struct(*batch.columns)).alias("_new")))
+    one_row = F.when(F.col("_rows") > 1, F.raise_error(
+        F.concat(F.lit("several batch rows match stored key "), F.col("_key"))).cast(by_key.schema["_new"].dataType)
+    ).otherwise(F.col("_new"))
+    merged = (existing.join(by_key, F.col(k) == F.col("_key"), "left")
+              .withColumn("_new", F.when(F.col("_key").isNotNull(), one_row))
+              .select(*(F.when(F.col("_key").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c) for c in existing.columns)))
+    return merged.unionByName(batch.join(stored_keys(existing, batch, k), k, "left_anti").select(*existing.columns))
+
+
+def stored_keys(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The keys of ``batch`` that ``existing`` holds. Stored keys that the batch doesn't hold are not shuffled."""
+    return existing.select(key).join(batch.select(key), key, "left_semi").distinct()
 
 
 def staging_cutoff(existing: DataFrame):
@@ -58,9 +60,22 @@ def new_staging_rows(raw_batch: DataFrame, existing: DataFrame, loaded_at=None)
     return staged.where(F.col("invoice_datetime") > staging_cutoff(existing))
 
 
-def stg_invoices_incremental(raw_batch: DataFrame, existing: DataFrame, loaded_at=None) -> DataFrame:
-    """Staging after merging a delivery on invoice_no (see :func:`merge_upsert`)."""
-    return merge_upsert(existing, new_staging_rows(raw_batch, existing, loaded_at), "invoice_no")
+#: Columns that decide which of several new lines replaces the stored lines of an invoice: the greatest one.
+NEWEST_BY = ["invoice_datetime", "stock_code", "description", "quantity", "unit_price", "customer_id", "country"]
+
+
+def staging_changes(new_rows: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What merging staged delivery rows on invoice_no adds: lines of new invoices, and lines that replace stored ones.
+
+    All lines of an invoice that isn't stored are added. Of an invoice sent again, the greatest new line (see
+    :data:`NEWEST_BY`) takes the place of each stored one, and the others are dropped.
+    """
+    known = stored_keys(existing, new_rows, "invoice_no")
+    added = new_rows.join(known, "invoice_no", "left_anti").select(new_rows.columns)
+    newest = (new_rows.join(known, "invoice_no", "left_semi").groupBy("invoice_no")
+              .agg(F.max_by(F.struct(*new_rows.columns), F.struct(*NEWEST_BY)).alias("_new")))
+    replacing = existing.select("invoice_no").join(newest, "invoice_no").select("_new.*")
+    return added, replacing
 
 
 def dim_datetime_increment(invoices: DataFrame, existing: DataFrame) -> DataFrame:

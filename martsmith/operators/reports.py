@@ -10,6 +10,8 @@ dimension as parameters, which are DataFrames here and stored tables in a view.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def country_year_revenue(fact: DataFrame, customers: DataFrame, datetimes: DataF
                          years: list[int]) -> DataFrame:
     """Revenue per customer country with one column per listed year, 0.0 where none."""
     per_key = fact.groupBy("customer_id", "datetime_id").agg(money_sum("total_amount").alias("_amount"))
-    joined = (per_key.join(customers.select("customer_id", "country"), "customer_id")
+    joined = (per_key.join(customers.select("customer_id", "country").distinct(), "customer_id")
               .join(datetimes.select("datetime_id", "year"), "datetime_id"))
     zero = F.lit(0).cast(MONEY_SUM_TYPE)
     return joined.groupBy("country").agg(*[
@@ -91,6 +93,51 @@ def country_year_revenue(fact: DataFrame, customers: DataFrame, datetimes: DataF
         .alias(slugify(str(y))) for y in years])
 
 
+def revenue_cube(fact: DataFrame, customers: DataFrame, datetimes: DataFrame, products: DataFrame) -> DataFrame:
+    """Invoices, units and revenue by country, year and product, with all subtotals.
+
+    ``by_country``, ``by_year`` and ``by_product`` tell which of the fields a row is for; the others are NULL. Lines are
+    added up per invoice before they are repeated for the subtotals, so invoices are counted exactly without
+    gathering them.
+    """
+    fields = {"by_country": "country", "by_year": "year", "by_product": "stock_code"}
+    lines = (fact.join(customers.select("customer_id", "country").distinct(), "customer_id")
+             .join(datetimes.select("datetime_id", "year"), "datetime_id")
+             .join(products.select("product_id", "stock_code"), "product_id")
+             .groupBy(*fields.values(), "invoice_id")
+             .agg(F.sum("quantity").alias("quantity"), money_sum("total_amount").alias("amount")))
+    sets = [[*subset, F.col("invoice_id")] for n in range(len(fields) + 1)
+            for subset in combinations(map(F.col, fields.values()), n)]
+    invoices = lines.groupingSets(sets, *fields.values(), "invoice_id").agg(
+        *((F.grouping(field) == 0).alias(flag) for flag, field in fields.items()),
+        F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    return invoices.groupBy(*fields, *fields.values()).agg(
+        F.count("*").alias("total_transactions"), F.sum("quantity").alias("total_quantity"),
+        F.sum("amount").cast("double").alias("total_revenue"))
+
+
+def daily_buyers(fact: DataFrame, customers: DataFrame, datetimes: DataFrame) -> DataFrame:
+    """(day, buyers): a mergeable sketch of the distinct customers of every sale day."""
+    return (fact.select("customer_id", "datetime_id").distinct()
+            .join(customers.select("customer_id", "customer_code").distinct(), "customer_id")
+            .join(datetimes.select("datetime_id", F.col("date").alias("day")), "datetime_id")
+            .groupBy("day").agg(F.hll_sketch_agg("customer_code", 14).alias("buyers")))
+
+
+def customer_reach(daily: DataFrame, spans: list[int]) -> DataFrame:
+    """Distinct customers of the ``spans`` of days that end on each day, from the sketches of :func:`daily_buyers`."""
+    days = (daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where("lo is not null")
+            .select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("last_day")))
+    # Each sketch goes to the spans that it lies in, and is merged with others before they are moved.
+    asked = daily.crossJoin(F.broadcast(daily.agg(F.max("day").alias("hi")))).select(  # one row
+        "buyers", F.explode(F.array(*map(F.lit, spans))).alias("span_days"), "day", "hi").select(
+        "buyers", "span_days", F.explode(F.sequence("day", F.least(F.expr("date_add(day, span_days - 1)"), F.col("hi")))).alias("last_day"))
+    found = asked.groupBy("last_day", "span_days").agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers"))
+    return (days.select("last_day", F.explode(F.array(*map(F.lit, spans))).alias("span_days"))
+            .join(found, ["last_day", "span_days"], "left")
+            .select("last_day", F.col("span_days").cast("bigint"), F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers")))
+
+
 def daily_revenue_dense(fact: DataFrame, datetimes: DataFrame) -> DataFrame:
     """Revenue and distinct invoices for every day from the first to the last sales day.
 

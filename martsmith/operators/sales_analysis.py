@@ -62,6 +62,35 @@ def match_returns_to_sales(staged: DataFrame) -> DataFrame:
         F.col("found.at").alias("sale_datetime"))
 
 
+def with_list_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """``sales`` with ``price_id`` and ``list_price``: the price list's entry for the product on the day of sale.
+
+    An entry holds from valid_from until the day before valid_to, or without end. Of several, the one that starts
+    last counts, then that with the largest price_id. Each product and day is looked up once, however many lines
+    it has. Entries are joined by the months that they touch, so that long histories don't meet as a whole.
+    """
+    day, month = F.to_date("invoice_datetime"), F.expr("interval 1 month")
+    asked = sales.select("stock_code", day.alias("day")).dropna().distinct()
+    span = asked.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    last = F.least(F.coalesce(F.date_sub("valid_to", 1), F.col("last_day")), F.col("last_day"))
+    entries = (prices.join(F.broadcast(span))  # one row
+               .withColumn("last", last).withColumn("first", F.greatest("valid_from", "first_day")).where("first <= last")
+               .select("*", F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), month)).alias("month")))
+    found = (asked.withColumn("month", F.trunc("day", "month"))
+             .join(entries.withColumnRenamed("StockCode", "stock_code"), ["stock_code", "month"])
+             .where(F.col("day").between(F.col("first"), F.col("last"))).groupBy("stock_code", "day")
+             .agg(F.max_by(F.struct("price_id", F.col("UnitPrice").alias("list_price")), F.struct("valid_from", "price_id")).alias("entry")))
+    return (sales.withColumn("day", day).join(found, ["stock_code", "day"], "left")
+            .select(*(sales[c] for c in sales.columns), "entry.*"))
+
+
+def price_at_sale(staged: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every sale line with its list price and what was charged beyond it."""
+    lines = staged.where("quantity > 0").select("invoice_no", "stock_code", "invoice_datetime", "quantity", "unit_price")
+    return with_list_price(lines, prices).withColumn(
+        "overcharge", F.col("quantity") * (F.col("unit_price") - F.col("list_price")))
+
+
 def cohort_retention(fact: DataFrame, customers: DataFrame, datetimes: DataFrame) -> DataFrame:
     """For the customers won in each month, the share that buys in that month and every later one."""
     active = (fact.select("customer_id", "datetime_id").distinct()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.staging import conform_country_codes
-from martsmith.plans.storage import VersionedTable
 from martsmith.plans.tables import read_source
+from martsmith.plans.warehouse import Warehouse
 from martsmith.session import new_run_dir
 from martsmith.sources.csv import export_csv, load_raw_country
 from martsmith.sources.html_tables import extract_html_table
@@ -30,8 +30,7 @@ def country_codes_from_pages(spark: SparkSession, pages: DataFrame, root: str) -
     codes = conform_country_codes(extract_html_table(pages, CODE_TABLE_CLASS))
     csv_dir = f"{root}/export/country_codes_csv"
     export_csv(codes, csv_dir, mode="errorifexists")
-    loaded = load_raw_country(spark, csv_dir)
-    return VersionedTable(spark, f"{root}/bronze/raw_country").replace(loaded)
+    return Warehouse(spark, root).replace("raw_country", load_raw_country(spark, csv_dir))
 
 
 def run_country_codes_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,7 +189,7 @@ def run_check_fact_keys_resolve(spark: SparkSession, tables_dir: str) -> DataFra
     from martsmith.plans.warehouse_jobs import _after_delivery
     from martsmith.plans.warehouse import extend_marts
     wh = _after_delivery(spark, tables_dir)
-    extend_marts(wh)
+    extend_marts(wh, q.LATER_LOAD)
     return fact_keys_resolve(spark, wh)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators import customers as buyers
+from martsmith.operators import reports, visits
 from martsmith.operators import sales_analysis as sales
 from martsmith.operators.staging import stg_invoices
 from martsmith.plans.tables import read_source
-from martsmith.plans.utility_jobs import run_site_nearest_depot
+from martsmith.plans.utility_jobs import run_deduplicate_visits, run_site_nearest_depot
 from martsmith.plans.warehouse import Warehouse, build_star
 from martsmith.plans.warehouse_jobs import FIRST_LOAD, star_schema
 from martsmith.session import new_run_dir
@@ -45,6 +46,31 @@ def run_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFr
     return sales.products_bought_together(held)
 
 
+def run_price_at_sale_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price charged on every sale line against the list price of that day."""
+    staged = stg_invoices(read_source(spark, tables_dir, "raw_invoices"), FIRST_LOAD)
+    return sales.price_at_sale(materialize_shared(staged, "staging"), read_source(spark, tables_dir, "price_list"))
+
+
+def run_revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices, units and revenue by country, year and product with all subtotals."""
+    star = _star(spark, tables_dir)
+    return reports.revenue_cube(star["fact_sales"], star["dim_customer"], star["dim_datetime"], star["dim_product"])
+
+
+def run_customer_reach_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buyers of the 7, 28 and 364 days up to each day, from stored daily sketches."""
+    star = _star(spark, tables_dir)
+    daily = reports.daily_buyers(star["fact_sales"], star["dim_customer"], star["dim_datetime"])
+    return reports.customer_reach(materialize_shared(daily, "daily-buyers"), [7, 28, 364])
+
+
+def run_visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storefront visits with entry page and outcome."""
+    return visits.visit_sessions(run_deduplicate_visits(spark, tables_dir)).select(
+        "CustomerID", "session_id", "started_at", "ended_at", "events", "entry_url", "purchased")
+
+
 def run_stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days that each product's stock lasts at its recent rate of sale."""
     star = _star(spark, tables_dir)
@@ -77,5 +103,5 @@ def run_report_customer_by_site_region(spark: SparkSession, tables_dir: str) ->
     materialize_table(buyers.customer_regions(run_site_nearest_depot(spark, tables_dir),
                                               read_source(spark, tables_dir, "depots")), regions)
     return materialize_view(spark, "report_customer_by_site_region", buyers.REPORT_REGION.format(
-        fact=wh.tables["fact_sales"].rows_in_force_sql(), customers=wh.tables["dim_customer"].rows_in_force_sql(),
+        fact=wh.tables["fact_sales"].name, customers=wh.tables["dim_customer"].name,
         regions=f"parquet.`{regions}`"))

@@ -6,12 +6,16 @@ staging is finished before any mart starts. A first run (:func:`full_build`) bui
 later runs (:func:`incremental_run`) merge a new delivery into staging and append to the marts;
 :func:`full_refresh` rebuilds everything from all deliveries. Reports are stored views, recomputed
 on each read from the tables as they then are.
+
+Every run has a load time, which names its delivery in all tables. A run that is repeated with the same load
+time, also after a stop midway, takes the place of what it had stored.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from functools import reduce
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +23,11 @@ from pyspark.sql import functions as F
 from martsmith.operators import incremental as inc
 from martsmith.operators import marts, reports
 from martsmith.operators.staging import stg_country, stg_invoices
-from martsmith.plans.storage import VersionedTable
+from martsmith.plans.stored_tables import StoredTable
 from martsmith.session import new_run_dir
-from martsmith.sources.tables import DAY_COLUMN, materialize_table, materialize_view, write_partitioned
+from martsmith.sources.tables import day_of, materialize_shared, materialize_view
 
-#: Clustering of the staging invoice table inside each day partition.
+#: Order of the staged invoice lines of one day.
 STAGING_CLUSTER_BY = ["country", "customer_id", "stock_code"]
 #: Tables in the order a run writes them.
 TABLE_ORDER = ["stg_invoices", "stg_country", "dim_customer", "dim_product", "dim_datetime",
@@ -33,38 +37,50 @@ _LAYER = {"raw_invoices": "bronze", "raw_country": "bronze", "stg_invoices": "si
           "dim_datetime": "gold", "fact_sales": "gold"}
 
 
+def delivery_name(loaded_at=None) -> str:
+    """The name of the delivery loaded at this time, now if None; names sort by time."""
+    at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return (at if isinstance(at, dt.datetime) else dt.datetime.fromisoformat(str(at))).strftime("%Y%m%dT%H%M%S%f")
+
+
+def by_day(staged: DataFrame) -> DataFrame:
+    """Staged lines in files that hold few days each and are sorted, so that filters on a day skip the others.
+
+    Adaptive execution splits busy days and joins quiet ones, with no sampling pass over the input.
+    """
+    day = day_of("invoice_datetime")
+    return (staged.withColumn("_day", day).hint("rebalance", "_day")
+            .sortWithinPartitions("_day", *STAGING_CLUSTER_BY).drop("_day"))
+
+
 class Warehouse:
-    """Tables of one warehouse under ``root``."""
+    """Tables of one warehouse under ``root``, in a database of their own."""
 
-    def __init__(self, spark: SparkSession, root: str, granularity: str = "day"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables = {name: VersionedTable(spark, f"{self.root}/{layer}/{name}")
+        self.database = f"warehouse_{md5(self.root.encode()).hexdigest()[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
+        self.tables = {name: StoredTable(spark, self.database, name, f"{self.root}/{layer}/{name}",
+                                         key="invoice_no" if name == "stg_invoices" else None)
                        for name, layer in _LAYER.items()}
-        self.tables["stg_invoices"] = VersionedTable(
-            spark, f"{self.root}/silver/stg_invoices", day_column=DAY_COLUMN,
-            write=lambda df, path: write_partitioned(df, path, "invoice_datetime", STAGING_CLUSTER_BY,
-                                                     granularity=granularity))
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str = "warehouse", **kw) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
         """A warehouse in a new folder under the cluster's shared folder."""
-        return cls(spark, new_run_dir(spark, purpose), **kw)
+        return cls(spark, new_run_dir(spark, purpose))
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
-    def replace(self, name: str, df: DataFrame, **options) -> DataFrame:
-        return self.tables[name].replace(df, **options)
-
-    def append(self, name: str, df: DataFrame, **options) -> DataFrame:
-        return self.tables[name].append(df, **options)
+    def replace(self, name: str, df: DataFrame, loaded_at=None) -> DataFrame:
+        """Build a table anew from ``df``."""
+        return self.tables[name].create(delivery_name(loaded_at), by_day(df) if name == "stg_invoices" else df)
 
     def publish_reports(self) -> dict[str, DataFrame]:
         """Publish the three reports as stored views; later changes of the tables show by themselves."""
-        rows = {name: table.rows_in_force_sql() for name, table in self.tables.items()}
         return {name: materialize_view(self.spark, name, query.format(
-                    fact=rows["fact_sales"], dimension=rows[dimension], n=reports.TOP))
+                    fact=self.tables["fact_sales"].name, dimension=self.tables[dimension].name, n=reports.TOP))
                 for name, (query, dimension) in reports.REPORTS.items()}
 
     def row_counts(self, names: list[str], views: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -76,24 +92,23 @@ class Warehouse:
         return reduce(DataFrame.union, parts)
 
 
-def load_bronze(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame) -> None:
+def load_bronze(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame, loaded_at=None) -> None:
     """Store the two raw sources as the bronze tables."""
-    wh.replace("raw_invoices", raw_invoices)
-    wh.replace("raw_country", raw_country)
+    wh.replace("raw_invoices", raw_invoices, loaded_at)
+    wh.replace("raw_country", raw_country, loaded_at)
 
 
 def build_star(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame,
                loaded_at=None) -> None:
     """Staging, then the three dimensions, then the fact, each written and read back."""
-    staged = wh.replace("stg_invoices", stg_invoices(raw_invoices, loaded_at))
-    countries = wh.replace("stg_country", stg_country(raw_country, loaded_at))
-    taken = wh.tables["stg_invoices"].newest_load()
-    wh.replace("dim_customer", marts.dim_customer(staged, countries), taken=taken)
-    wh.replace("dim_product", marts.dim_product(staged), taken=taken)
-    wh.replace("dim_datetime", marts.dim_datetime(staged), taken=taken)
+    staged = wh.replace("stg_invoices", stg_invoices(raw_invoices, loaded_at), loaded_at)
+    countries = wh.replace("stg_country", stg_country(raw_country, loaded_at), loaded_at)
+    wh.replace("dim_customer", marts.dim_customer(staged, countries), loaded_at)
+    wh.replace("dim_product", marts.dim_product(staged), loaded_at)
+    wh.replace("dim_datetime", marts.dim_datetime(staged), loaded_at)
     # The dimensions were just built from this staging table, so every line whose key fields
     # are present finds its three dimension rows; the fact needs no join.
-    wh.replace("fact_sales", marts.fact_sales_of_own_dimensions(staged), taken=taken)
+    wh.replace("fact_sales", marts.fact_sales_of_own_dimensions(staged), loaded_at)
 
 
 def full_build(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame,
@@ -102,7 +117,7 @@ def full_build(wh: Warehouse, raw_invoices: DataFrame, raw_country: DataFrame,
 
     Returns (table_name, row_count) for the nine tables and views.
     """
-    load_bronze(wh, raw_invoices, raw_country)
+    load_bronze(wh, raw_invoices, raw_country, loaded_at)
     build_star(wh, wh.read("raw_invoices"), wh.read("raw_country"), loaded_at)
     return wh.row_counts(TABLE_ORDER, wh.publish_reports())
 
@@ -121,7 +136,7 @@ def full_refresh(wh: Warehouse, deliveries: list[DataFrame], raw_country: DataFr
                  loaded_at=None) -> DataFrame:
     """Rebuild every table from the bag union of all invoice deliveries, ignoring stored state.
 
-    Late lines that incremental runs skipped are included. Stored tables get new versions.
+    Late lines that incremental runs skipped are included.
     """
     columns = deliveries[0].columns
     union = reduce(DataFrame.unionByName, [d.select(*columns) for d in deliveries])
@@ -131,27 +146,21 @@ def full_refresh(wh: Warehouse, deliveries: list[DataFrame], raw_country: DataFr
 def merge_staging(wh: Warehouse, raw_batch: DataFrame, loaded_at=None) -> DataFrame:
     """Merge a delivery into the stored staging table on invoice_no.
 
-    The rows past the stored cutoff are written once to the run folder first. Only the days that hold
-    an invoice sent again are rewritten; rows of new invoices are added. Both become visible together.
+    Only the delivery's own rows are written. Those that replace stored lines of an invoice sent again are kept
+    apart from those of new invoices, and readers leave the replaced lines out.
     """
-    table = wh.tables["stg_invoices"]
-    stored = table.read(with_day=True)
-    last_day = stored.where(F.col(DAY_COLUMN) == stored.agg(F.max(DAY_COLUMN)).scalar())
-    path = f"{wh.root}/runs/delivery-{uuid.uuid4().hex[:12]}"
-    used = materialize_table(inc.new_staging_rows(raw_batch, last_day, loaded_at), path)
-    days = [r[0] for r in stored.join(used.select("invoice_no"), "invoice_no", "left_semi")
-            .select(DAY_COLUMN).distinct().collect()]
-    if not days:
-        return table.append(used)
-    touched = stored.where(F.col(DAY_COLUMN).isin([d for d in days if d is not None])
-                           | (F.col(DAY_COLUMN).isNull() if None in days else F.lit(False)))
-    return table.append(inc.merge_upsert(touched.drop(DAY_COLUMN), used, "invoice_no"), rewritten_days=days)
-
-
-def extend_mart(wh: Warehouse, name: str) -> DataFrame:
-    """Append to a dimension or the fact what the staging loads add that it hasn't taken in yet."""
-    staging, mart = wh.tables["stg_invoices"], wh.tables[name]
-    new, stored = staging.read(after=mart.state().taken), mart.read()
+    table, delivery = wh.tables["stg_invoices"], delivery_name(loaded_at)
+    stored = table.read(before=delivery)
+    new = materialize_shared(inc.new_staging_rows(raw_batch, stored, loaded_at), "delivery")
+    added, replacing = inc.staging_changes(new, stored)
+    return table.put(delivery, by_day(added), by_day(replacing))
+
+
+def extend_mart(wh: Warehouse, name: str, loaded_at=None) -> DataFrame:
+    """Add to a dimension or the fact what the staging deliveries bring that it hasn't taken in yet."""
+    staging, mart, delivery = wh.tables["stg_invoices"], wh.tables[name], delivery_name(loaded_at)
+    taken = max((d for d in mart.deliveries() if d < delivery), default="")
+    new, stored = staging.read(after=taken), mart.read(before=delivery)
     if name == "dim_customer":
         rows = inc.dim_customer_increment(new, wh.read("stg_country"), stored)
     elif name == "dim_product":
@@ -161,23 +170,24 @@ def extend_mart(wh: Warehouse, name: str) -> DataFrame:
     else:
         rows = inc.fact_sales_increment(new, wh.read("dim_datetime"), wh.read("dim_product"),
                                         wh.read("dim_customer"), stored)
-    return mart.append(rows, taken=staging.newest_load())
+    return mart.put(delivery, rows)
 
 
-def extend_marts(wh: Warehouse) -> None:
-    """Append unseen keys to the dimensions, then unseen invoices to the fact."""
+def extend_marts(wh: Warehouse, loaded_at=None) -> None:
+    """Add unseen keys to the dimensions, then unseen invoices to the fact."""
     for name in ("dim_customer", "dim_product", "dim_datetime", "fact_sales"):
-        extend_mart(wh, name)
+        extend_mart(wh, name, loaded_at)
 
 
 def incremental_run(wh: Warehouse, raw_batch: DataFrame, loaded_at=None) -> DataFrame:
     """Later run: merge a delivery into staging, extend the marts and refresh the reports.
 
-    Running the same delivery again, also after a stop midway, leaves every table as after one
-    run: the staging cutoff has moved past the delivery and the marts add only unseen keys.
+    Running the same delivery again, also after a stop midway, leaves every table as after one run: with the same
+    load time its rows take their own place, and with a later one the staging cutoff has moved past it.
     """
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     merge_staging(wh, raw_batch, loaded_at)
-    extend_marts(wh)
+    extend_marts(wh, loaded_at)
     return wh.row_counts(TABLE_ORDER, wh.publish_reports())
 
 

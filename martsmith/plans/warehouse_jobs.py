@@ -40,8 +40,8 @@ def _raw(spark, tables_dir):
 def _staged_warehouse(spark, tables_dir) -> Warehouse:
     wh = Warehouse.fresh(spark, "warehouse")
     raw_invoices, raw_country = _raw(spark, tables_dir)
-    wh.replace("stg_invoices", stg_invoices(raw_invoices, FIRST_LOAD))
-    wh.replace("stg_country", stg_country(raw_country, FIRST_LOAD))
+    wh.replace("stg_invoices", stg_invoices(raw_invoices, FIRST_LOAD), FIRST_LOAD)
+    wh.replace("stg_country", stg_country(raw_country, FIRST_LOAD), FIRST_LOAD)
     return wh
 
 
@@ -184,23 +184,23 @@ def run_stg_invoices_incremental(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_dim_datetime_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datetime dimension extended with minutes later than the stored ones."""
-    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_datetime")
+    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_datetime", LATER_LOAD)
 
 
 def run_dim_customer_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension extended with unseen keys."""
-    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_customer")
+    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_customer", LATER_LOAD)
 
 
 def run_dim_product_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product dimension extended with unseen keys."""
-    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_product")
+    return wh_.extend_mart(_after_delivery(spark, tables_dir), "dim_product", LATER_LOAD)
 
 
 def run_fact_sales_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales fact extended with the lines of unseen invoices."""
     wh = _after_delivery(spark, tables_dir)
-    wh_.extend_marts(wh)
+    wh_.extend_marts(wh, LATER_LOAD)
     return wh.read("fact_sales")
 
 

@@ -32,15 +32,15 @@ def start_staging_stream(warehouse: Warehouse, landing_dir: str, checkpoint_dir:
                          available_now: bool = True) -> StreamingQuery:
     """Stage arriving invoice lines into the warehouse's staging table.
 
-    Every line is staged by the batch staging rules. Each micro-batch is one committed append that
-    carries the batch's number, so a batch that runs again after a restart from ``checkpoint_dir`` is
-    added once: no line is lost or doubled.
+    Every line is staged by the batch staging rules. Each micro-batch is a delivery named after its number, so a
+    batch that runs again after a restart from ``checkpoint_dir`` takes its own place: no line is lost or doubled.
     """
     staged = stg_invoices(invoice_file_stream(warehouse.spark, landing_dir, file_format, max_files_per_trigger),
                           loaded_at)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append("stg_invoices", batch, key=f"{checkpoint_dir}#{batch_id}")
+        table, name = warehouse.tables["stg_invoices"], f"stream-{batch_id:012d}"
+        table.put(name, batch) if table.exists() else table.create(name, batch)
 
     writer = staged.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

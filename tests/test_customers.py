@@ -42,4 +42,7 @@ def test_recommendations_leave_out_what_was_bought(spark):
     pairs = spark.createDataFrame([("X", "Y", 0.5), ("X", "Z", 0.25), ("Y", "Z", 0.5), ("Y", "X", 0.9), ("Y", "W", 0.1)],
                                   "stock_code string, other_stock_code string, confidence double")
     got = buyers.recommend_products(bought, pairs, top=1).collect()
-    assert sorted(map(tuple, got)) == [("a", "Z", 0.75, 1), ("b", "Y", 0.5, 1)]
+    assert sorted(map(tuple, got)) == [("a", "Z", 0.75, 1), ("b", "Y", 0.5, 1), ("c", "X", 0.0, 1)]
+    filled = {(r.customer_code, r.stock_code, r.place) for r in buyers.recommend_products(bought, pairs).collect()}
+    assert filled == {("a", "Z", 1), ("a", "W", 2), ("a", "Q", 3), ("b", "Y", 1), ("b", "Z", 2), ("b", "Q", 3),
+                      ("c", "X", 1), ("c", "Y", 2)}

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.conftest import duck, tables_dir
 
 MODULES = [warehouse_jobs, quality_jobs, utility_jobs, country_jobs]
-#: Jobs that merge the later delivery; on the odd copy it repeats a re-sent line.
+#: Jobs that merge the later delivery.
 MERGING = {"stg_invoices_incremental", "dim_datetime_incremental", "dim_customer_incremental",
            "dim_product_incremental", "fact_sales_incremental", "retail_incremental_run",
            "check_fact_keys_resolve"}
@@ -29,20 +29,14 @@ CASES = list(jobs_with_sql())
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, scale, name, job, sql):
-    if scale == "odd" and name in MERGING:
-        pytest.skip("the odd delivery repeats a re-sent line, which fails the merge by design")
     folder = tables_dir(scale)
     assert_same_rows(rows_of(job(spark, folder)), duck(folder).sql(sql).fetchall())
 
 
-def test_merge_fails_on_two_batch_rows_for_one_stored_invoice(spark):
-    with pytest.raises(Exception, match="several batch rows"):
-        warehouse_jobs.run_stg_invoices_incremental(spark, tables_dir("odd")).collect()
-
-
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(MERGING - {"check_fact_keys_resolve"}))
-def test_merging_jobs_run(spark, name):
-    assert getattr(warehouse_jobs, f"run_{name}")(spark, tables_dir("sf0.001")).count() > 0
+def test_merging_jobs_run(spark, scale, name):
+    assert getattr(warehouse_jobs, f"run_{name}")(spark, tables_dir(scale)).count() > 0
 
 
 def test_quality_suite_reports_every_check(spark):

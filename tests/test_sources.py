@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from martsmith.plans.storage import VersionedTable
+from martsmith.plans.stored_tables import StoredTable
 from martsmith.sources.csv import RAW_COUNTRY_SCHEMA, export_csv, load_raw_country
 from martsmith.sources.html_tables import extract_html_table, long_rows
 from martsmith.sources.tables import DAY_COLUMN, read_day, write_partitioned
@@ -39,23 +39,25 @@ def test_malformed_row_fails_the_load(spark, scratch):
         load_raw_country(spark, scratch + "/bad").collect()
 
 
-def test_table_changes_are_committed_as_a_whole(spark, scratch):
-    table = VersionedTable(spark, scratch + "/t")
-    assert not table.exists()
-    table.append(spark.range(3))
-    table.append(spark.range(2), key="a")
-    table.append(spark.range(2), key="a")
+def test_a_delivery_is_stored_as_a_whole_and_once(spark, scratch):
+    spark.sql(f"CREATE DATABASE deliveries LOCATION '{scratch}/catalog'")
+    table = StoredTable(spark, "deliveries", "t", scratch + "/t", key="id")
+    assert not table.exists() and table.deliveries() == []
+    table.create("a", spark.range(3))
+    table.put("b", spark.range(5, 7))
+    table.put("b", spark.range(5, 7))
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 5, 6]
+    stopped = spark.range(9).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        table.put("b", stopped)
     assert table.read().count() == 5
-
-    def stop(df, path):
-        df.write.parquet(path)
-        raise RuntimeError("stopped before the commit")
-
-    with pytest.raises(RuntimeError):
-        VersionedTable(spark, scratch + "/t", write=stop).append(spark.range(100))
-    assert VersionedTable(spark, scratch + "/t").read().count() == 5
-    table.replace(spark.range(1))
-    assert VersionedTable(spark, scratch + "/t").read().count() == 1
+    table.put("c", spark.range(8, 9), spark.range(1, 2).union(spark.range(1, 2)))  # two rows in the place of row 1
+    again = StoredTable(spark, "deliveries", "t", scratch + "/t", key="id")
+    assert sorted(r.id for r in again.read().collect()) == [0, 1, 1, 2, 5, 6, 8]
+    assert again.read(before="c").count() == 5 and again.read(after="b").count() == 3
+    assert again.deliveries() == ["a", "b", "c"]
+    again.create("d", spark.range(1))
+    assert table.read().count() == 1 and table.deliveries() == ["d"]
 
 
 def test_day_layout_prunes_to_one_day(spark, scratch):

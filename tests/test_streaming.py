@@ -9,7 +9,7 @@ from martsmith.operators.staging import stg_invoices
 from martsmith.plans.warehouse import Warehouse
 from martsmith.sources.csv import RAW_INVOICES_SCHEMA
 from martsmith.streaming.invoices import monthly_sales, start_monthly_sales_stream, start_staging_stream
-from martsmith.streaming.visits import WEB_VISITS_SCHEMA, hourly_visit_counts, start_hourly_visit_stream
+from martsmith.streaming.visits import WEB_VISITS_SCHEMA, hourly_visit_counts, start_event_stream
 
 # Made-up invoice lines with repeats, a return, a blank customer and a missing invoice number.
 LINES = [
@@ -31,7 +31,8 @@ def test_staging_stream_restart(spark, scratch):
             land(spark, part, landing, RAW_INVOICES_SCHEMA)
         start_staging_stream(Warehouse(spark, scratch + "/wh"), landing, ckpt, "2011-01-10 00:00:00").awaitTermination()
     wh = Warehouse(spark, scratch + "/wh")
-    wh.append("stg_invoices", wh.read("stg_invoices"), key=f"{ckpt}#1")  # a batch that runs again adds nothing
+    second = wh.tables["stg_invoices"].read(after="stream-000000000000")
+    wh.tables["stg_invoices"].put("stream-000000000001", second)  # a batch that runs again adds nothing
     want = stg_invoices(spark.createDataFrame(LINES, RAW_INVOICES_SCHEMA), "2011-01-10 00:00:00")
     assert sorted(map(tuple, wh.read("stg_invoices").collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert fact_sales_of_own_dimensions(wh.read("stg_invoices")).count() == 5
@@ -55,8 +56,8 @@ def test_visit_stream_counts_each_event_once(spark, scratch):
             (2, "s", None, None, "u", None, t, t), (3, "s", None, "page_view", "u", None, t.replace(hour=11), t)]
     landing, log, ckpt = scratch + "/landing", scratch + "/log", scratch + "/ckpt"
     land(spark, rows[:2], landing, WEB_VISITS_SCHEMA)
-    start_hourly_visit_stream(spark, landing, log, ckpt).awaitTermination()
+    start_event_stream(spark, landing, log, ckpt).awaitTermination()
     land(spark, rows[1:], landing, WEB_VISITS_SCHEMA)  # the copy arrives again, later
-    start_hourly_visit_stream(spark, landing, log, ckpt).awaitTermination()
+    start_event_stream(spark, landing, log, ckpt).awaitTermination()
     got = sorted((r.window_start.hour, r.event_type or "", r.events) for r in hourly_visit_counts(spark, log).collect())
     assert got == [(10, "", 1), (10, "page_view", 1), (11, "page_view", 1)]

@@ -7,7 +7,6 @@ from martsmith.operators.incremental import merge_upsert
 from martsmith.plans import warehouse as W
 from martsmith.plans.warehouse import Warehouse
 from martsmith.sources.csv import RAW_COUNTRY_SCHEMA, RAW_INVOICES_SCHEMA
-from martsmith.sources.tables import DAY_COLUMN
 
 # Made-up country codes and invoice lines, two deliveries, each line testing one rule.
 COUNTRIES = [("United Kingdom", "826", "GBR", "GB"), ("United States", "840", "USA", "US"),
@@ -81,38 +80,51 @@ def test_second_run_and_rerun(built):
     assert before == after
 
 
-def staging_files(wh, day):
-    rows = wh.tables["stg_invoices"].read(with_day=True).where(F.col(DAY_COLUMN) == day)
-    return {r[0] for r in rows.select(F.input_file_name()).collect()}
+def files(df):
+    return {r[0] for r in df.select(F.input_file_name()).collect()}
 
 
-def test_a_merge_rewrites_only_the_days_of_invoices_sent_again(built):
+def test_a_merge_leaves_stored_files_as_they_are(built):
     wh, _ = built
-    before = {day: staging_files(wh, day) for day in ("2011-01-04", "2011-01-05", "2011-01-06")}
+    before = files(wh.read("stg_invoices"))
     W.merge_staging(wh, wh.spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA), L2)
-    assert staging_files(wh, "2011-01-04") == set()  # invoice 1002 moved to its new day
-    assert all(staging_files(wh, day) == before[day] for day in ("2011-01-05", "2011-01-06"))
+    first = wh.tables["stg_invoices"].read(before=W.delivery_name(L2))
+    assert files(first) == before and first.where("invoice_no = '1002'").first().quantity == 5
+    assert [r.quantity for r in wh.read("stg_invoices").where("invoice_no = '1002'").collect()] == [9]
 
 
-def test_increments_read_new_staging_loads_only(built):
+def test_increments_read_new_deliveries_only(built):
     wh, _ = built
     W.merge_staging(wh, wh.spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA), L2)
-    new = wh.tables["stg_invoices"].read(after=wh.tables["fact_sales"].state().taken)
+    new = wh.tables["stg_invoices"].read(after=max(wh.tables["fact_sales"].deliveries()))
     assert {r.invoice_no for r in new.collect()} == {"1002", "1008"}
 
 
-def test_a_stop_while_staging_is_written_changes_nothing(built):
+def test_of_several_new_lines_the_greatest_replaces_each_stored_one(built):
+    wh, _ = built
+    again = [("1001", "A", "Mug", 1, "1/9/11 9:00", 2.0, "1", "United Kingdom"),
+             ("1001", "B", None, 7, "1/9/11 9:00", 2.0, "1", "United Kingdom"),
+             ("1001", "B", "Cup", 3, "1/9/11 9:00", 2.0, "1", "United Kingdom"),
+             ("1001", "Z", "Pot", 3, "1/8/11 9:00", 2.0, "1", "United Kingdom")]
+    stored = wh.read("stg_invoices").where("invoice_no = '1001'").count()
+    W.merge_staging(wh, wh.spark.createDataFrame(again, RAW_INVOICES_SCHEMA), L2)
+    lines = wh.read("stg_invoices").where("invoice_no = '1001'").collect()
+    assert {(r.stock_code, r.description, r.quantity) for r in lines} == {("B", "Cup", 3)} and len(lines) == stored == 3
+
+
+def test_a_stop_while_staging_is_written_changes_nothing(built, monkeypatch):
     wh, _ = built
     batch = wh.spark.createDataFrame(SECOND, RAW_INVOICES_SCHEMA)
-    write = wh.tables["stg_invoices"].write
+    before = wh.read("stg_invoices").count()
 
-    def stop(df, path):
-        write(df.limit(1), path)
+    def stop(rows):
         raise RuntimeError("stopped")
 
-    wh.tables["stg_invoices"].write = stop
-    with pytest.raises(RuntimeError):
-        W.incremental_run(wh, batch, L2)
+    with monkeypatch.context() as m:
+        m.setattr(W, "by_day", stop)
+        with pytest.raises(RuntimeError):
+            W.incremental_run(wh, batch, L2)
+    assert wh.read("stg_invoices").count() == before
     again = Warehouse(wh.spark, wh.root)
     c = counts(W.incremental_run(again, batch, L2))
     assert [c[t] for t in ["stg_invoices", "dim_datetime", "fact_sales"]] == [11, 6, 7]
@@ -132,7 +144,7 @@ def test_stored_views_show_later_changes_to_other_sessions(built):
     wh, _ = built
     reader = wh.spark.newSession()
     assert reader.table("report_sales_year").count() == 2
-    wh.append("fact_sales", wh.read("fact_sales"))
+    wh.tables["fact_sales"].put("later", wh.read("fact_sales"))
     assert [r.total_revenue for r in reader.table("report_sales_year").collect()] == [26.0, 55.0]
     wh.replace("fact_sales", wh.read("fact_sales").limit(0))
     assert reader.table("report_sales_year").count() == 0
@@ -172,6 +184,15 @@ def test_dimension_keys_unique_and_fact_keys_resolve(built):
     assert abs(months - fact.agg(F.sum("total_amount")).first()[0]) < 1e-9
 
 
+def test_merge_upsert_moves_no_stored_rows_for_a_small_batch(spark, scratch):
+    spark.range(1000).selectExpr("cast(id as string) as k", "id as v").write.parquet(scratch + "/stored")
+    spark.createDataFrame([("7", 70), ("x", 1)], "k string, v long").write.parquet(scratch + "/batch")
+    merged = merge_upsert(spark.read.parquet(scratch + "/stored"), spark.read.parquet(scratch + "/batch"), "k")
+    assert merged.count() == 1001
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
 def test_merge_upsert_rules(spark):
     stored = spark.createDataFrame([("k1", 1), ("k1", 2), ("k2", 3), (None, 4)], "k string, v long")
     batch = spark.createDataFrame([("k1", 10), ("k3", 30), ("k3", 31), (None, 40)], "k string, v long")

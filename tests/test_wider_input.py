@@ -59,3 +59,21 @@ def test_distinct_sum_in_a_pivot(spark):
 def test_equality_ignores_a_column_that_one_side_lacks(spark):
     a = spark.createDataFrame([(1, "x")], "id long, note string")
     assert check_equality(a, a.drop("note"), exclude_columns=["note"]).count() == 0
+
+
+def test_places_crowded_in_one_city_are_searched_in_small_cells(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from martsmith.operators import geo
+    places = [(i, 50 + (i % 60) / 600, 8 + (i // 60) / 600) for i in range(3000)] + [(9000, -33.0, 151.0)]
+    sites = [(1, 50.0301, 8.0302), (2, -30.0, 150.0), (3, None, 1.0)]
+    located = spark.createDataFrame(places, "_id long, _lat double, _lon double")
+    size = geo.first_cell_size(located)
+    cells = located.groupBy(*geo._cell(F.col("_lat"), F.col("_lon"), size)).count()
+    assert cells.agg(F.max("count")).first()[0] <= geo.CROWDED
+    found = geo.nearest_place(spark.createDataFrame(sites, "site long, a double, b double"), located, "a", "b", "_id", "_lat", "_lon")
+    got = {r.site: r["_id"] for r in found.collect()}
+    nearest = min(places, key=lambda p: math.dist((p[1], p[2] * math.cos(math.radians(50))), (50.0301, 8.0302 * math.cos(math.radians(50)))))
+    assert got == {1: nearest[0], 2: 9000, 3: None}
