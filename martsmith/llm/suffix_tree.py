@@ -6,7 +6,8 @@ divergence of the two has to pass a threshold. Each state's distribution is smoo
 next shorter retained context, and a byte is scored in the longest retained context before it.
 
 A text is read as its words (runs of anything but ASCII white space, with A to Z lower-cased), each
-followed by a space, and then one end mark. NULL reads as the empty text, which has the end alone.
+followed by a space, and then one end mark. NULL reads as the empty text, which has the end alone. Texts are read
+whole, whatever their length. Repeated rows get equal results, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ DEPTH = 5
 END = b"\n"
 #: Least count times divergence (in nats) of a context that is retained.
 LEAST_GAIN = 3.0
-#: Most contexts retained, those of the highest gain first: the tree has a fixed size on any corpus.
-MOST_STATES = 200_000
+#: Rows of the tree (contexts with a byte after them) that a task holds at a time.
+PORTION = 2_000_000
 #: Pseudo-counts that a state gives to the distribution of the shorter context.
 SHORTER_WEIGHT = 20.0
 
@@ -80,8 +82,11 @@ def count_corpus(texts: DataFrame) -> DataFrame:
             .groupBy("word", "gram").agg(F.sum("n").alias("n")))
 
 
-def fit(longest: DataFrame, least_gain: float = LEAST_GAIN, most_states: int = MOST_STATES) -> SuffixTree:
-    """Train on (gram, n), the counts of the longest contexts with the byte after them."""
+def fit(longest: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
+    """Train on (gram, n), the counts of the longest contexts with the byte after them.
+
+    Returns the tree as (depth, gram, n), one row for each retained context and byte seen after it.
+    """
     levels = None
     for depth in range(DEPTH + 1):
         level = (longest.groupBy(F.shiftright("gram", 8 * (DEPTH - depth)).alias("gram"))
@@ -96,18 +101,37 @@ def fit(longest: DataFrame, least_gain: float = LEAST_GAIN, most_states: int = M
     gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected")))
     retained = (levels.withColumn("suffix", F.shiftright("gram", 8)).join(shorter, ["depth", "suffix"])
                 .groupBy("depth", "context").agg(gain.alias("gain"))
-                .where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "depth", "context")
-                .limit(most_states).select("depth", "context"))
+                .where(F.col("gain") >= least_gain).select("depth", "context"))
     columns = ["depth", "gram", "n"]
-    return SuffixTree(levels.where("depth = 0").select(columns).unionByName(
-        levels.join(retained, ["depth", "context"], "left_semi").select(columns)).toArrow().to_pandas())
+    return (levels.where("depth = 0").select(columns)
+            .unionByName(levels.join(retained, ["depth", "context"], "left_semi").select(columns)).checkpoint())
+
+
+def portions_of(tree: DataFrame, rows: int) -> Iterator[tuple[int, int, DataFrame]]:
+    """The tree in portions of about ``rows`` rows, by the two bytes before a symbol: (from, until, portion).
+
+    A byte is scored by contexts that end with the same two bytes, so one portion is enough for it. Contexts of
+    fewer bytes, at most 257, are in every portion.
+    """
+    pair = F.when(F.col("depth") >= 2, F.expr("shiftright(gram, 8 * (depth - 2))").bitwiseAND(0xFFFF))
+    sizes = sorted((r.pair, r.n) for r in tree.groupBy(pair.alias("pair")).agg(F.count("*").alias("n")).collect() if r.pair is not None)
+    first, held = 0, 0
+    for at, n in sizes:
+        if held and held + n > rows:
+            yield first, at, tree.where(pair.isNull() | ((pair >= first) & (pair < at)))
+            first, held = at, 0
+        held += n
+    yield first, 1 << 16, tree.where(pair.isNull() | (pair >= first))
 
 
 class SuffixTree:
-    """Retained contexts by length, each with its count and those of the bytes after it."""
+    """Retained contexts by length, each with its count and those of the bytes after it.
+
+    Bytes are scored whose two bytes before, as a number, are from ``first`` on and below ``until``.
+    """
 
-    def __init__(self, rows: pd.DataFrame):
-        self.levels = []
+    def __init__(self, rows: pd.DataFrame, first: int = 0, until: int = 1 << 16):
+        self.levels, self.first, self.until = [], first, until
         for depth in range(DEPTH + 1):
             level = rows[rows["depth"] == depth].sort_values("gram")
             seen, counts = level["gram"].to_numpy(), level["n"].to_numpy()
@@ -134,15 +158,31 @@ class SuffixTree:
         raw = [spelled(words) for words in texts]
         place, found = pd.factorize(grams(raw))
         order = np.argsort(found)  # neighbours share contexts, which makes looking them up fast
-        logs = np.empty(len(found))
+        pair = (found[order] >> 8 * (DEPTH - 2)) & 0xFFFF
+        order = order[(pair >= self.first) & (pair < self.until)]
+        logs = np.zeros(len(found))
         logs[order] = self.log_probability(found[order])
         lengths = np.fromiter(map(len, raw), dtype=np.int64, count=len(raw))
         return np.add.reduceat(logs[place], np.cumsum(lengths) - lengths)
 
 
+def scores_by(docs: DataFrame, key: str, tree: Broadcast) -> DataFrame:
+    """(key, text_hash, further): what a further portion of the tree adds to the score of each row."""
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in portions(batches):
+            yield rows[["key", "text_hash"]].assign(further=tree.value.score([tokens(t) for t in rows["text"]]))
+
+    kind = docs.schema[key].dataType.simpleString()
+    return (docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInPandas(scored, f"key {kind}, text_hash long, further double"))
+
+
 def score(docs: DataFrame, key: str, training: DataFrame, common_share: float = 2.5e-7) -> DataFrame:
     """Scores of the column ``text`` of ``docs``, by a tree trained on that of ``training``.
 
+    A tree of over :data:`PORTION` rows is used in portions, each with a pass over the texts, so that no context is
+    left out and no task holds the whole tree.
+
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (by word counts alone, add-one smoothed) and ``score`` (by the tree), one row per row of ``docs``.
     Words that make up at least ``common_share`` of the tokens, so at most ``1 / common_share`` words, are
@@ -154,13 +194,16 @@ def score(docs: DataFrame, key: str, training: DataFrame, common_share: float =
     counts = corpus.where("word is not null").select("word", "n")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     common = counts.where(F.col("n") >= common_share * size.tokens).toArrow().to_pandas()
+    trees = (context.broadcast(SuffixTree(portion.toArrow().to_pandas(), first, until))
+             for first, until, portion in portions_of(fit(corpus.where("word is null").select("gram", "n")), PORTION))
+    tree_part = next(trees)
     # The words go out as one string, which takes far less memory on the driver than a dictionary.
-    shared = context.broadcast((fit(corpus.where("word is null").select("gram", "n")),
+    shared = context.broadcast((
                                 " ".join(common["word"]).encode(), np.log10(common["n"].to_numpy() + 1)))
     del common
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, words, logs_of_words = shared.value
+        tree, (words, logs_of_words) = tree_part.value, shared.value
         known = dict(zip(words.split(b" "), logs_of_words.tolist()))
         for rows in portions(batches):
             texts = [tokens(t) for t in rows["text"]]
@@ -186,16 +229,20 @@ def score(docs: DataFrame, key: str, training: DataFrame, common_share: float =
     parts = F.concat(
         F.array(F.struct(F.concat(F.lit("\n"), F.col("text_hash")).alias("word"), whole.alias("whole"))),
         F.transform("rare", lambda w: F.struct(w.alias("word"), F.lit(None).cast(f"struct<{fields}>").alias("whole"))))
-    rows = first.select("key", "text_hash", F.explode_outer(parts).alias("part")).select("key", "text_hash", "part.*")
+    rows = (first.select("key", "text_hash", F.explode_outer(parts).alias("part")).select("key", "text_hash", "part.*")
+            .withColumn("further", F.lit(0.0)))
+    for further in trees:
+        rows = rows.unionByName(scores_by(docs, key, further), allowMissingColumns=True)
     # Equal rows meet in one group; each of their sums holds every copy.
     sums = (rows.join(counts, "word", "left").groupBy("key", "text_hash")
             .agg(F.count("whole").alias("copies"), F.max("whole").alias("whole"), F.count("n").alias("n_known"),
-                 F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0)).alias("base")))
+                 F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0)).alias("base"),
+                 F.sum("further").alias("further")))
     total: Column = F.col("whole.n_tokens") * math.log10(size.tokens + size.words + 1)
     return sums.select(
         F.col("key").alias(key), "whole.n_tokens",
         (F.col("whole.n_known") + F.expr("n_known div copies")).alias("n_known"),
         F.lit(size.tokens).cast("long").alias("train_tokens"),
         (F.col("whole.base") + F.col("base") / F.col("copies") - total).alias("base_score"),
-        F.col("whole.score").alias("score"),
+        (F.col("whole.score") + F.col("further") / F.col("copies")).alias("score"),
         F.explode_outer(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")).drop("copy")
