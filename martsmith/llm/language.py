@@ -5,7 +5,8 @@ word adds its log frequencies. An unknown word is read piece by piece: at each p
 known n-gram is taken, falling back to shorter ones. The language with the highest sum wins.
 
 Words are runs of letters, lower-cased. A text without letters, or NULL, gets the language ``und`` and
-the score 0. Ties go to the language that sorts first. Rows are judged one by one.
+the score 0. Ties go to the language that sorts first. Rows are judged one by one, so repeated rows get equal
+results. Texts are read whole, whatever their length, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
+#: Shortest n-gram that counts as familiar: any language has most of the shorter ones.
+LONG_GRAM = 3
+#: Letters taken for familiar in every text, so that one rare word doesn't speak against a short one.
+GIVEN_LETTERS = 10
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -51,13 +56,11 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["lang", "size", "term", "n"])
 
 
-def fit(labelled: DataFrame, text: str, lang: str, docs_per_language: int = 3_000,
-        terms_per_size: int = 30_000) -> LanguageModel:
+def fit(labelled: DataFrame, text: str, lang: str, docs_per_language: int = 3_000) -> LanguageModel:
     """Train on about ``docs_per_language`` whole texts of each language.
 
-    The sample is drawn by a hash of the text. ``terms_per_size`` is the number of most frequent words,
-    and of n-grams of each length, kept per language; both bounds hold the model to a fixed size.
-    Rows without a language or text are not used.
+    The sample is drawn by a hash of the text, and bounds the size of the model. Rows without a language or text
+    are not used.
     """
     docs = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -70,8 +73,6 @@ def fit(labelled: DataFrame, text: str, lang: str, docs_per_language: int = 3_00
     by_size = Window.partitionBy("lang", "size")
     key = F.concat(F.when(F.col("size") > 0, F.col("size").cast("string")).otherwise(""), "term")
     kept = (counts.withColumn("total", F.sum("n").over(by_size))
-            .withColumn("place", F.row_number().over(by_size.orderBy(F.desc("n"), "term")))
-            .where(F.col("place") <= terms_per_size)
             .select("lang", "size", key.alias("key"), "n", "total").toArrow())
     if not len(kept):
         return LanguageModel([], {}, np.zeros((0, 0)))
@@ -101,51 +102,59 @@ class LanguageModel:
     def __init__(self, languages: list[str], places: dict[str, int], frequencies: np.ndarray):
         self.languages, self.places, self.frequencies = languages, places, frequencies
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def word_scores(self, word: str) -> tuple[np.ndarray, float]:
+        """The word's score in each language, and the letters that were read as a known word or a long n-gram."""
         known = self.places.get(word)
         if known is not None:
-            return self.frequencies[known]
-        marked, at, found = f"_{word}_", 0, []
+            return self.frequencies[known], len(word)
+        marked, at, found, familiar = f"_{word}_", 0, [], 0
         while at < len(marked):
             for n in range(min(LONGEST_GRAM, len(marked) - at), 0, -1):
                 place = self.places.get(f"{n}{marked[at:at + n]}")
                 if place is not None:
                     found.append(place)
+                    familiar += n if n >= LONG_GRAM else 0
                     break
             at += n
-        return self.frequencies[found].sum(axis=0)
+        return self.frequencies[found].sum(axis=0), familiar * len(word) / len(marked)
 
-    def predict(self, texts: Iterator[str | None]) -> Iterator[tuple[str, float]]:
-        """The language of each text, and its probability among the learned ones."""
+    def predict(self, texts: Iterator[str | None]) -> Iterator[tuple[str, float, float]]:
+        """The language of each text, its probability among the learned ones, and the share of familiar letters."""
         places: dict[str, int] = {}
-        table = np.zeros((self.REMEMBERED, len(self.languages)))
+        table = np.zeros((self.REMEMBERED, len(self.languages) + 1))
         for text in texts:
             words = letter_words(text)
             if not words or not self.languages:
-                yield UNKNOWN, 0.0
+                yield UNKNOWN, 0.0, 0.0
                 continue
             if len(places) + len(words) > len(table):
                 places.clear()
-                table = np.zeros((max(self.REMEMBERED, len(words)), len(self.languages)))
+                table = np.zeros((max(self.REMEMBERED, len(words)), len(self.languages) + 1))
             for w in words:
                 if w not in places:
-                    table[len(places)] = self.word_scores(w)
+                    table[len(places), :-1], table[len(places), -1] = self.word_scores(w)
                     places[w] = len(places)
-            scores = table[[places[w] for w in words]].sum(axis=0)
-            best = int(scores.argmax())
-            yield self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+            *scores, familiar = table[[places[w] for w in words]].sum(axis=0)
+            best = int(np.argmax(scores))
+            yield (self.languages[best], float(1 / np.exp(np.array(scores) - scores[best]).sum()),
+                   min(1.0, (familiar + GIVEN_LETTERS) / (sum(map(len, words)) + GIVEN_LETTERS)))
 
 
 def identify(docs: DataFrame, text: str, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score``; columns with these names are replaced."""
-    docs = docs.drop("lang_pred", "lang_score")
+    """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_familiar``; columns with these names are replaced.
+
+    The score tells the languages apart and nears 1 with the length of a text. The share of familiar letters
+    doesn't depend on the length, and tells whether a text is in any of the languages.
+    """
+    docs = docs.drop("lang_pred", "lang_score", "lang_familiar")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiar double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(list(shared.value.predict(batch)), columns=["lang", "score"])
+            yield pd.DataFrame(list(shared.value.predict(batch)), columns=["lang", "score", "familiar"])
 
     return (docs.withColumn("_predicted", predicted(F.col(text)))
             .withColumn("lang_pred", F.col("_predicted.lang"))
-            .withColumn("lang_score", F.col("_predicted.score")).drop("_predicted"))
+            .withColumn("lang_score", F.col("_predicted.score"))
+            .withColumn("lang_familiar", F.col("_predicted.familiar")).drop("_predicted"))
