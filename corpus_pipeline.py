@@ -2,7 +2,8 @@
 
 ``run(spark, tables_dir)`` applies :data:`STAGES` to the ``documents`` table. A stage takes the session, the
 documents that are left and the folder of tables. Its result is written as Parquet and read by the next one.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. Texts are read whole, whatever their length. Repeated rows
+are treated alike, but for the near copies stage, which keeps one of them. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -16,15 +17,16 @@ from martsmith.llm import decontamination, language, near_duplicates, secrets, t
 from martsmith.llm.jobs import VOCABULARY, table
 from martsmith.session import new_run_dir
 
-#: Least probability of the best language of a text that is kept.
-LEAST_LANGUAGE_SCORE = 0.5
+#: Least share of its letters that are familiar from the learned languages. Texts in these languages are above 0.9
+#: also where they weren't learned from, texts in others below 0.4, and random letters below 0.2.
+LEAST_FAMILIAR = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters, and texts whose language isn't clear."""
+    """Drop texts without letters, NULL ones included, and texts that are in none of the learned languages."""
     model = language.fit(docs, "text", "lang")
     return (language.identify(docs, "text", model)
-            .where((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE))
+            .where((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_familiar") >= LEAST_FAMILIAR))
             .select(docs.columns))
 
 
@@ -39,7 +41,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace the secrets in each text by a mark; no document is dropped."""
+    """Replace the secrets in each text by a mark; no document is dropped, and NULL texts stay NULL."""
     ratios = secrets.fit_character_models(secrets.labelled_strings(docs, "text"))
     redacted = docs.withColumn("_text", secrets.redact(F.col("text"), ratios))
     return redacted.select(*(
@@ -49,7 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
+    """Add the token ids of each text, none for NULL."""
     ranks = tokens.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return tokens.encode(docs, "text", ranks, "token_ids")
 
