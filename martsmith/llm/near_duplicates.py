@@ -29,9 +29,9 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import DoubleType
 
 from martsmith.llm.text import broadcast_up_to
 
@@ -285,8 +285,8 @@ def block_candidates(within: bool, second: np.ndarray, trees: np.ndarray, sizes:
 def unmet_candidates(sets: DataFrame, length: int, threshold: float) -> DataFrame:
     """(one, other): hashes of the ids of sets that have a rare shingle in common and share no prefix of ``length``."""
     rare = sets.select(F.xxhash64("set_id").alias("id"), F.explode_outer("rare").alias("shingle"))
-    shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    held = rare.join(shared, "shingle").checkpoint()
+    # Every set has other rare shingles beside one that many share, so no shingle holds a large part of these rows.
+    held = (rare.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n").checkpoint())
     buckets = (held.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("held"))
                .groupBy("n", "held").agg(F.min("shingle").alias("shingle")).select("n", "shingle"))
     members = (held.join(buckets, "shingle").withColumn("blocks", F.ceil(F.col("n") / RARE_BLOCK)).drop("n")
@@ -334,9 +334,15 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
             return labels
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def shingle_array(text: pd.Series) -> pd.Series:
-    return text.map(lambda t: shingles(t).view(np.int64))
+@F.pandas_udf(DoubleType())
+def similarity(one: pd.Series, other: pd.Series) -> pd.Series:
+    """The Jaccard similarity of the shingle sets of two texts that have words."""
+    def of(a: str, b: str) -> float:
+        a, b = shingles(a), shingles(b)
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return shared / (len(a) + len(b) - shared)
+
+    return pd.Series([of(a, b) for a, b in zip(one, other)], dtype=float)
 
 
 def sets_of(signed: DataFrame) -> DataFrame:
@@ -357,12 +363,11 @@ def classify(docs: DataFrame, key: str, text: str, threshold: float) -> tuple[Da
     candidates = unmet_candidates(sets, length, threshold).checkpoint()
     ids = candidates.select(F.explode(F.array("one", "other")).alias("id")).distinct()
     unmet = (texts_of(docs, text, sets, sets.select("set_id").join(ids, F.xxhash64("set_id") == F.col("id")).drop("id"))
-             .select(F.xxhash64("set_id").alias("id"), "set_id", shingle_array("text").alias("shingles")).checkpoint())
-    one, other = (unmet.select(F.col("id").alias(side), F.struct("set_id", "shingles").alias(f"_{side}"))
+             .select(F.xxhash64("set_id").alias("id"), "set_id", "text").checkpoint())
+    one, other = (unmet.select(F.col("id").alias(side), F.struct("set_id", "text").alias(f"_{side}"))
                   for side in ["one", "other"])
-    shared = F.size(F.array_intersect("_one.shingles", "_other.shingles"))
-    either = F.size("_one.shingles") + F.size("_other.shingles") - shared
-    found = (candidates.join(one, "one").join(other, "other").where(shared >= threshold * either - 1e-6)
+    found = (candidates.join(one, "one").join(other, "other")
+             .where(similarity("_one.text", "_other.text") >= threshold - 1e-9)
              .select(F.explode(F.array("_one.set_id", "_other.set_id")).alias("set_id"),
                      F.col("_one.set_id").alias("leader"), F.lit(1).cast("long").alias("links")))
     links = met.unionByName(found).checkpoint()
@@ -396,7 +401,7 @@ def keep_first(docs: DataFrame, key: str, text: str, threshold: float = THRESHOL
     signed, _, classes = classify(docs, key, text, threshold)
     first = classes.groupBy("label").agg(F.min("first").alias("first")).select("first.key", "first.text_hash")
     alone = signed.where("set_id is null").select("key", "text_hash").distinct()
-    kept = first.unionByName(alone).select(F.col("key").alias("_key"), F.col("text_hash").alias("_kept"))
-    hashed = docs.withColumn("_hash", F.xxhash64(text))
-    return (hashed.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_kept")), "left_semi")
-            .dropDuplicates([key, "_hash"]).select(docs.columns))
+    # A row is known by the hash of its key and text, by which both the join and the choice of one row go.
+    kept = first.unionByName(alone).select(F.xxhash64("key", "text_hash").alias("_row"))
+    return (docs.withColumn("_row", F.xxhash64(key, F.xxhash64(text))).join(kept, "_row", "left_semi")
+            .dropDuplicates(["_row"]).select(docs.columns))
