@@ -72,7 +72,8 @@ def fit(labelled: DataFrame, text: str, lang: str, docs_per_language: int = 3_00
               .groupBy("lang", "size", "term").agg(F.sum("n").alias("n")))
     by_size = Window.partitionBy("lang", "size")
     key = F.concat(F.when(F.col("size") > 0, F.col("size").cast("string")).otherwise(""), "term")
-    kept = (counts.withColumn("total", F.sum("n").over(by_size))
+    # A word seen once says less than its n-grams, which are shared with other words.
+    kept = (counts.withColumn("total", F.sum("n").over(by_size)).where("size > 0 or n > 1")
             .select("lang", "size", key.alias("key"), "n", "total").toArrow())
     if not len(kept):
         return LanguageModel([], {}, np.zeros((0, 0)))

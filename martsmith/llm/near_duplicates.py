@@ -401,7 +401,13 @@ def keep_first(docs: DataFrame, key: str, text: str, threshold: float = THRESHOL
     signed, _, classes = classify(docs, key, text, threshold)
     first = classes.groupBy("label").agg(F.min("first").alias("first")).select("first.key", "first.text_hash")
     alone = signed.where("set_id is null").select("key", "text_hash").distinct()
-    # A row is known by the hash of its key and text, by which both the join and the choice of one row go.
-    kept = first.unionByName(alone).select(F.xxhash64("key", "text_hash").alias("_row"))
-    return (docs.withColumn("_row", F.xxhash64(key, F.xxhash64(text))).join(kept, "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(docs.columns))
+    # A row is known by the hash of its key and text.
+    copies = signed.groupBy(F.xxhash64("key", "text_hash").alias("_row")).agg(F.count("*").alias("_copies"))
+    kept = first.unionByName(alone).select(F.xxhash64("key", "text_hash").alias("_row")).join(copies, "_row").checkpoint()
+    rows = docs.withColumn("_row", F.xxhash64(key, F.xxhash64(text)))
+    if kept.count() > BROADCAST_HASHES:
+        return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    # With so few rows only those that repeat have to be moved.
+    once, repeated = (rows.join(F.broadcast(kept.where(which).select("_row")), "_row", "left_semi")
+                      for which in ("_copies = 1", "_copies > 1"))
+    return once.unionByName(repeated.dropDuplicates(["_row"])).select(docs.columns)
