@@ -282,11 +282,14 @@ def block_candidates(within: bool, second: np.ndarray, trees: np.ndarray, sizes:
             yield i[near], j[near]
 
 
-def unmet_candidates(sets: DataFrame, length: int, threshold: float) -> DataFrame:
+def unmet_candidates(signed: DataFrame, sets: DataFrame, length: int, threshold: float) -> DataFrame:
     """(one, other): hashes of the ids of sets that have a rare shingle in common and share no prefix of ``length``."""
-    rare = sets.select(F.xxhash64("set_id").alias("id"), F.explode_outer("rare").alias("shingle"))
+    rare = (signed.where("set_id is not null")
+            .select(F.xxhash64("set_id").alias("id"), F.explode_outer("rare").alias("shingle")))
     # Every set has other rare shingles beside one that many share, so no shingle holds a large part of these rows.
-    held = (rare.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n").checkpoint())
+    alike = Window.partitionBy("shingle")
+    held = (rare.withColumn("shared", F.min("id").over(alike) != F.max("id").over(alike)).where("shared").drop("shared")
+            .distinct().checkpoint())
     buckets = (held.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("held"))
                .groupBy("n", "held").agg(F.min("shingle").alias("shingle")).select("n", "shingle"))
     members = (held.join(buckets, "shingle").withColumn("blocks", F.ceil(F.col("n") / RARE_BLOCK)).drop("n")
@@ -349,7 +352,7 @@ def sets_of(signed: DataFrame) -> DataFrame:
     """One row for each shingle set of the signed rows, with its ``first`` row."""
     return (signed.where("set_id is not null").groupBy("set_id")
             .agg(F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "text_hash")).alias("first"),
-                 *(F.any_value(c).alias(c) for c in ["size", "trees", "rare", "counters"])))
+                 *(F.any_value(c).alias(c) for c in ["size", "trees", "counters"])))
 
 
 def classify(docs: DataFrame, key: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -360,13 +363,13 @@ def classify(docs: DataFrame, key: str, text: str, threshold: float) -> tuple[Da
     signed = signatures(docs, key, text, threshold).checkpoint()
     sets = sets_of(signed)
     met, length = forest_links(sets, partial(texts_of, docs, text, sets), threshold)
-    candidates = unmet_candidates(sets, length, threshold).checkpoint()
+    candidates = unmet_candidates(signed, sets, length, threshold).checkpoint()
     ids = candidates.select(F.explode(F.array("one", "other")).alias("id")).distinct()
     unmet = (texts_of(docs, text, sets, sets.select("set_id").join(ids, F.xxhash64("set_id") == F.col("id")).drop("id"))
              .select(F.xxhash64("set_id").alias("id"), "set_id", "text").checkpoint())
     one, other = (unmet.select(F.col("id").alias(side), F.struct("set_id", "text").alias(f"_{side}"))
                   for side in ["one", "other"])
-    found = (candidates.join(one, "one").join(other, "other")
+    found = (broadcast_up_to(candidates, candidates.count(), BROADCAST_HASHES).join(one, "one").join(other, "other")
              .where(similarity("_one.text", "_other.text") >= threshold - 1e-9)
              .select(F.explode(F.array("_one.set_id", "_other.set_id")).alias("set_id"),
                      F.col("_one.set_id").alias("leader"), F.lit(1).cast("long").alias("links")))
