@@ -237,3 +237,12 @@ def test_transform_only_equals_full_build_and_builds_repeat(spark, scratch):
     W.full_build(again, raw, countries, L1)
     W.transform_only(transform, raw, countries, L1)
     assert _tables(full, STAR) == _tables(again, STAR) == _tables(transform, STAR)
+
+
+def test_a_planted_orphan_of_the_fact_is_found(built):
+    from martsmith.plans.quality_jobs import fact_keys_resolve
+    wh, _ = built
+    assert fact_keys_resolve(wh.spark, wh).count() == 0
+    orphan = wh.read("fact_sales").limit(1).withColumn("product_id", F.lit("no such product"))
+    wh.tables["fact_sales"].put("planted", orphan)
+    assert [(r.key_name, r.id) for r in fact_keys_resolve(wh.spark, wh).collect()] == [("product_id", "no such product")]
