@@ -60,7 +60,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=16)
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, dtype=np.uint64)
     powers[0] = 1
@@ -84,7 +84,8 @@ def shingles(text: str | None) -> np.ndarray:
     found ^= found >> np.uint64(32)
     found *= np.uint64(0xD6E8FEB86659FD93)
     found ^= found >> np.uint64(32)
-    return np.unique(found)
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def labels(found: np.ndarray) -> np.ndarray:
@@ -120,7 +121,7 @@ def rarest(found: np.ndarray, common: np.ndarray, counts: np.ndarray, threshold:
     if len(common):
         at = np.minimum(np.searchsorted(common, values), len(common) - 1)
         n = np.where(common[at] == values, counts[at], 0)
-    return values[np.lexsort((values, n))[:len(values) - math.ceil(threshold * len(values) - 1e-6) + 1]]
+    return values[np.argsort(n, kind="stable")[:len(values) - math.ceil(threshold * len(values) - 1e-6) + 1]]
 
 
 def counters(found: np.ndarray) -> bytes:
@@ -160,12 +161,16 @@ def block_links(length: int, tree: int, within: bool, second: np.ndarray, trees:
     """
     m = len(sets)
     sizes = np.fromiter(map(len, sets), dtype=np.int64, count=m)
-    _, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row, shared = np.repeat(np.arange(m), sizes), np.zeros((m, m), dtype=np.float32)
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    step = max(256, 4_000_000 // m)
-    for low in range(0, int(column[-1]) + 1, step):
+    values, row, shared = np.concatenate(sets), np.repeat(np.arange(m), sizes), np.zeros((m, m), dtype=np.float32)
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], row[order]
+    column = np.cumsum(np.append(False, values[1:] != values[:-1]))
+    # Only shingles of several sets can be shared. They get a column each.
+    several = np.bincount(column) > 1
+    row, column = row[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    columns = int(several.sum())
+    step = max(1, min(columns, max(256, 4_000_000 // m)))
+    for low in range(0, columns, step):
         a, b = np.searchsorted(column, [low, low + step])
         held = np.zeros((m, step), dtype=np.float32)
         held[row[a:b], column[a:b] - low] = 1
@@ -340,12 +345,15 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
 @F.pandas_udf(DoubleType())
 def similarity(one: pd.Series, other: pd.Series) -> pd.Series:
     """The Jaccard similarity of the shingle sets of two texts that have words."""
-    def of(a: str, b: str) -> float:
-        a, b = shingles(a), shingles(b)
+    found, text, b = [], None, None
+    for first, second in zip(one, other):
+        # The pairs of one text mostly stand together.
+        if second != text:
+            text, b = second, shingles(second)
+        a = shingles(first)
         shared = len(np.intersect1d(a, b, assume_unique=True))
-        return shared / (len(a) + len(b) - shared)
-
-    return pd.Series([of(a, b) for a, b in zip(one, other)], dtype=float)
+        found.append(shared / (len(a) + len(b) - shared))
+    return pd.Series(found, dtype=float)
 
 
 def sets_of(signed: DataFrame) -> DataFrame:
