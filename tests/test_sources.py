@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from martsmith.operators.staging import conform_country_codes
 from martsmith.plans.stored_tables import StoredTable
 from martsmith.sources.csv import RAW_COUNTRY_SCHEMA, export_csv, load_raw_country
 from martsmith.sources.html_tables import extract_html_table, long_rows
@@ -97,3 +98,16 @@ def test_extract_html_table_on_executors(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, "<p>no table</p>"), (3, None)], "page_id long, html string")
     out = extract_html_table(pages, "iso-codes")
     assert out.count() == 4 and {r.page_id for r in out.collect()} == {1}
+
+
+def test_country_codes_of_a_page_by_hand(spark):
+    # A made-up page: a column that isn't wanted, a repeated row, a row that lacks a cell, and an empty code.
+    rows = [["Notes", "ISO Country Name", "ISO 2 char", "ISO 3 char", "ISO 3 digit"],
+            ["x", "Namibia", "NA", "NAM", "516"], ["y", "Namibia", "NA", "NAM", "516"],
+            ["z", "Ragged", "RG"], ["", "Peru &amp; Sons", "PE", "", "004"]]
+    html = "<table class='codes'>" + "".join(
+        "<tr>" + "".join(f"<td>{cell}</td>" for cell in row) + "</tr>" for row in rows) + "</table>"
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    found = conform_country_codes(extract_html_table(pages, "codes"))
+    assert found.columns == ["ISO_Country_Name", "ISO_3_digit", "ISO_3_char", "ISO_2_char"]
+    assert sorted(map(tuple, found.collect())) == [("Namibia", "516", "NAM", "NA"), ("Peru & Sons", "004", "", "PE")]
