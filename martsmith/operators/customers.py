@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.operators.reports import money_sum
+from martsmith.sources.tables import materialize_shared
 
 #: Starts of the clustering, of which the tightest result is kept.
 STARTS = 5
+#: Parts that a confidence of 1 is counted in, so that sums are exact in any order.
+UNITS = 10**12
+#: Purchases whose recommendations one task works out.
+PURCHASES_PER_TASK = 200_000
 
 #: Invoices and revenue per region of the buyers. An invoice counts in full in each region of its customer.
 REPORT_REGION = """
@@ -71,13 +78,35 @@ def recommend_products(bought: DataFrame, pairs: DataFrame, top: int = 10) -> Da
     ``bought`` holds (customer_code, stock_code) once each. ``pairs`` are products bought together; a
     product's score is the sum of its confidences given each product bought. Where fewer than ``top`` products
     go with a customer's own, the products that most customers bought fill up the list, with a score of 0.
+    Every task holds all ``pairs``: those in a fixed share of the baskets are few, however many baskets there are.
     """
-    scored = (bought.join(pairs.select("stock_code", "other_stock_code", "confidence"), "stock_code")
-              .groupBy("customer_code", F.col("other_stock_code").alias("stock_code"))
-              .agg(F.sum(F.col("confidence").cast("decimal(20,12)")).cast("double").alias("score"))
-              .join(bought, ["customer_code", "stock_code"], "left_anti"))
-    best = Window.partitionBy("customer_code").orderBy(F.desc("score"), "stock_code")
-    ranked = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top)
+    units = (F.col("confidence").cast("decimal(20,12)") * UNITS).cast("double").alias("units")
+    links = pairs.select("stock_code", "other_stock_code", units).toPandas()
+    codes = sorted(set(links.other_stock_code))
+    place_of = {code: i for i, code in enumerate(codes)}
+    links["other"] = links.other_stock_code.map(place_of).astype("int64")
+    links_of = {code: (rows.other.to_numpy(), rows.units.to_numpy()) for code, rows in links.groupby("stock_code")}
+
+    @F.pandas_udf("array<struct<stock_code: string, score: double>>")
+    def best(purchases: pd.Series) -> pd.Series:
+        def of(own):
+            found = [links_of[code] for code in own if code in links_of]
+            if not found:
+                return []
+            others = np.concatenate([other for other, _ in found])
+            sums = np.bincount(others, np.concatenate([units for _, units in found]))
+            offered = np.setdiff1d(others, [place_of[code] for code in own if code in place_of])
+            # Places follow the order of the codes, which decides between equal scores.
+            first = offered[np.argsort(-sums[offered], kind="stable")[:top]]
+            return [{"stock_code": codes[i], "score": sums[i] / UNITS} for i in first]
+        return purchases.map(of)
+
+    # Few bytes of purchases make much work, so tasks are sized by rows.
+    tasks = bought.count() // PURCHASES_PER_TASK + 1
+    ranked = materialize_shared(
+        bought.repartition(tasks, "customer_code").groupBy("customer_code").agg(F.collect_list("stock_code").alias("own"))
+        .select("customer_code", F.posexplode(best("own")).alias("place", "offer"))
+        .select("customer_code", "offer.*", (F.col("place") + 1).alias("place")), "recommended")
     # Popular products are offered in order. A customer can have bought or been offered some of them, so each
     # offer is passed by where it was, until enough are left.
     offers = (bought.select("customer_code", "stock_code")

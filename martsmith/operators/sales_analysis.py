@@ -135,7 +135,8 @@ def products_bought_together(held: DataFrame) -> DataFrame:
     kept = held.join(frequent, "stock_code")
     other = kept.select("invoice_id", F.col("stock_code").alias("other_stock_code"), F.col("n").alias("other_n"))
     pairs = (kept.join(other, "invoice_id").where("stock_code < other_stock_code")
-             .groupBy("stock_code", "other_stock_code", "n", "other_n", "baskets").agg(F.count("*").alias("basket_count"))
+             .groupBy("stock_code", "other_stock_code")
+             .agg(F.count("*").alias("basket_count"), *(F.any_value(c).alias(c) for c in ("n", "other_n", "baskets")))
              .where(F.col("basket_count") * ONE_IN_BASKETS >= F.col("baskets")))
     lift = F.col("basket_count") * F.col("baskets") / (F.col("n") * F.col("other_n"))
     directions = F.array(*(F.struct(F.col(a).alias("stock_code"), F.col(b).alias("other_stock_code"), F.col(n).alias("n"))

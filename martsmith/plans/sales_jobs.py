@@ -92,7 +92,8 @@ def run_recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
               .join(star["dim_customer"].select("customer_id", "customer_code").distinct(), "customer_id")
               .join(star["dim_product"].select("product_id", "stock_code").distinct(), "product_id")
               .select("customer_code", "stock_code").distinct())
-    return buyers.recommend_products(materialize_shared(bought, "bought"), sales.products_bought_together(held))
+    pairs = materialize_shared(sales.products_bought_together(held), "pairs")
+    return buyers.recommend_products(materialize_shared(bought, "bought"), pairs)
 
 
 def run_report_customer_by_site_region(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,18 @@ def test_recommendations_leave_out_what_was_bought(spark):
     filled = {(r.customer_code, r.stock_code, r.place) for r in buyers.recommend_products(bought, pairs).collect()}
     assert filled == {("a", "Z", 1), ("a", "W", 2), ("a", "Q", 3), ("b", "Y", 1), ("b", "Z", 2), ("b", "Q", 3),
                       ("c", "X", 1), ("c", "Y", 2)}
+
+
+def test_recommendations_are_scored_once_in_tasks_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(buyers, "PURCHASES_PER_TASK", 10)
+    bought = spark.createDataFrame([(f"c{i}", f"p{j}") for i in range(30) for j in (i % 5, 5 + i % 3)],
+                                   "customer_code string, stock_code string")
+    pairs = spark.createDataFrame([(f"p{a}", f"p{b}", (a + b) / 20) for a in range(8) for b in range(8) if a != b],
+                                  "stock_code string, other_stock_code string, confidence double")
+    got = buyers.recommend_products(bought, pairs, top=3)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert len(got.inputFiles()) >= 5
+    scores = {(r.customer_code, r.place): (r.stock_code, r.score) for r in got.collect()}
+    assert len(scores) == 90
+    # c0 bought p0 and p5: p7 scores 7/20 + 12/20, p6 6/20 + 11/20 and p4 4/20 + 9/20.
+    assert [scores["c0", place] for place in (1, 2, 3)] == [("p7", 0.95), ("p6", 0.85), ("p4", 0.65)]
