@@ -8,6 +8,7 @@ White space inside fields is kept on both read and write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bronze invoice table, as exported by the shop.
@@ -54,9 +55,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_l
             .csv(path))
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of these CSV files holds a line break: then a quote is left open at the end of some line."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n")
+    return not lines.where((quotes % 2 == 1) | F.rtrim(line, F.lit("\r")).contains("\r")).isEmpty()
+
+
 def load_raw_invoices(spark: SparkSession, path: str) -> DataFrame:
-    """The shop's invoice CSV export as the eight-column bronze invoice table."""
-    return read_csv_table(spark, path, RAW_INVOICES_SCHEMA)
+    """The shop's invoice CSV export as the eight-column bronze invoice table.
+
+    Tasks share large files, unless some field holds a line break.
+    """
+    return read_csv_table(spark, path, RAW_INVOICES_SCHEMA, multi_line=has_line_breaks(spark, path))
 
 
 def load_raw_country(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.staging import conform_country_codes
 from martsmith.plans.stored_tables import StoredTable
-from martsmith.sources.csv import RAW_COUNTRY_SCHEMA, export_csv, load_raw_country
+from martsmith.sources.csv import RAW_COUNTRY_SCHEMA, RAW_INVOICES_SCHEMA, export_csv, load_raw_country, load_raw_invoices
 from martsmith.sources.html_tables import extract_html_table, long_rows
 from martsmith.sources.tables import DAY_COLUMN, read_day, write_partitioned
 
@@ -28,6 +28,20 @@ def test_csv_round_trip_is_lossless(spark, scratch):
     assert text.startswith("ISO_Country_Name,ISO_3_digit,ISO_3_char,ISO_2_char")
 
 
+@pytest.mark.parametrize("text, shared", [('A "large", red\tcup ', True), ("Two\nlines", False), ("a\rb", False)])
+def test_tasks_share_a_large_invoice_file_without_line_breaks(spark, scratch, text, shared):
+    lines = [(f"5{i:05}", "10001", text, i, "12/1/10 8:26", 2.5, None, "") for i in range(2000)]
+    export_csv(spark.createDataFrame(lines, RAW_INVOICES_SCHEMA).coalesce(1), scratch + "/i")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        back = load_raw_invoices(spark, scratch + "/i")
+        assert (back.rdd.getNumPartitions() > 1) == shared
+        assert sorted(map(tuple, back.collect())) == lines
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_malformed_row_fails_the_load(spark, scratch):
     os.makedirs(scratch + "/bad")
     with open(scratch + "/bad/part.csv", "w") as f:
