@@ -114,7 +114,9 @@ def test_the_cube_and_reach_on_hand_made_sales(spark):
                                       "customer_id string, customer_code string, country string, iso string")
     days = spark.createDataFrame([("d1", 2010, dt.date(2010, 12, 31)), ("d2", 2011, dt.date(2011, 1, 9))], "datetime_id string, year long, date date")
     products = spark.createDataFrame([("p1", "A"), ("p2", "B")], "product_id string, stock_code string")
-    cube = {tuple(r)[:6]: tuple(r)[6:] for r in reports.revenue_cube(fact, customers, days, products).collect()}
+    found = reports.revenue_cube(fact, customers, days, products)
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()  # repeated lines would be moved
+    cube = {tuple(r)[:6]: tuple(r)[6:] for r in found.collect()}
     lines = [("UK", 2010, "A", "i1", 2, 4.0), ("UK", 2010, "B", "i1", 1, 1.0), (None, 2011, "A", "i2", 1, 2.0)]
     expected = defaultdict(list)
     for flags, line in product(product([True, False], repeat=3), lines):
