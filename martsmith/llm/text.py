@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\f\r"
+#: Rows of an Arrow batch that Python turns into objects of its own at a time.
+PORTION = 200
+
+
+def portions[T: (pa.Array, pa.RecordBatch)](batches: Iterator[T]) -> Iterator[T]:
+    """The batches in slices of a few rows. Strings and lists take several times more memory in Python than in Arrow."""
+    for batch in batches:
+        for low in range(0, len(batch), PORTION):
+            yield batch.slice(low, PORTION)
 
 
 def whole_text(text: Column) -> Column:

@@ -18,13 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.llm.text import whole_text
+from martsmith.llm.text import portions, whole_text
 
 #: Contractions; letters, digits or other signs after at most one space; white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,11 +49,12 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
 
 
 def _encoded(text: Column, ranks: Broadcast) -> Column:
-    @F.pandas_udf("array<int>")
-    def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks.value)
-        for batch in batches:
-            yield pd.Series([np.array(encoding.encode_ordinary(x), dtype=np.int32) for x in batch], dtype=object)
+        for texts in portions(batches):
+            yield pa.array([np.array(encoding.encode_ordinary(x.as_py()), dtype=np.int32) for x in texts],
+                           type=pa.list_(pa.int32()))
     return encode_texts(text)
 
 
@@ -102,9 +104,9 @@ def encode(docs: DataFrame, text: str, ranks: Broadcast, out: str = "ids") -> Da
 
 def decode(docs: DataFrame, ids: str, ranks: Broadcast, out: str = "decoded") -> DataFrame:
     """``docs`` with ``out``: the bytes of the tokens in ``ids``, one after the other."""
-    @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks.value)
-        for batch in batches:
-            yield pd.Series([encoding.decode_bytes(x.tolist()) for x in batch], dtype=object)
+        for lists in portions(batches):
+            yield pa.array([encoding.decode_bytes(x.values.to_numpy().tolist()) for x in lists], type=pa.binary())
     return docs.withColumn(out, joined(F.col(ids)))
