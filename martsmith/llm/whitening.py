@@ -40,6 +40,8 @@ RESIDUAL = 1e-13
 NO_VARIANCE = 1e-12
 #: Vectors per packed block.
 BLOCK = 4096
+#: Tasks that add up the results of the others.
+SUMMING_TASKS = 4
 
 
 @dataclass
@@ -100,8 +102,9 @@ def added_up(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind:
         if total is not None:
             yield pd.DataFrame({"at": np.arange(len(total)), "value": total})
 
+    # The sums are as many as a vector or a small matrix has entries, so few tasks can add them up.
     rows = (blocks.mapInPandas(add, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value"))
-            .toArrow().to_pandas().sort_values("at"))
+            .coalesce(SUMMING_TASKS).toArrow().to_pandas().sort_values("at"))
     return rows["value"].to_numpy()
 
 
@@ -172,6 +175,8 @@ def fit(grid: DataFrame, column: str, components: int = 16) -> Whitening | None:
     n = blocks.agg(F.sum("n")).first()[0]
     if not n:
         return None
+    # Every pass over the vectors starts a task for each partition, so none should hold just a few vectors.
+    blocks = blocks.coalesce(-(-n // BLOCK))
     sums = added_up(blocks, lambda x: x.sum(axis=0), "long")
     dimensions = len(sums)
 

@@ -65,3 +65,16 @@ def test_deviations_beyond_64_bits_are_null():
     x, sums = np.array([[2**40, 0], [1, 0]]), np.array([2**40 + 1, 0])
     assert whitening.deviations(x, 2, sums) == [None, None]
     assert whitening.deviations(np.array([[3, 1]]), 2, np.array([4, 2])) == [4]
+
+
+def test_few_vectors_are_summed_in_few_tasks(spark, monkeypatch):
+    partitions, added_up = [], whitening.added_up
+
+    def counted(blocks, *args):
+        partitions.append(blocks.rdd.getNumPartitions())
+        return added_up(blocks, *args)
+
+    monkeypatch.setattr(whitening, "added_up", counted)
+    df = spark.createDataFrame([(i, [float(i % 5), float(i % 3)]) for i in range(100)], "id int, v array<double>")
+    whitening.whiten(df.repartition(20, "id"), "v")
+    assert set(partitions) == {1}
