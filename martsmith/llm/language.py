@@ -13,13 +13,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martsmith.llm.text import PORTION
+
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 #: Shortest n-gram that counts as familiar: any language has most of the shorter ones.
@@ -98,7 +102,7 @@ class LanguageModel:
     """Log frequencies per language: words under themselves, n-grams under their length and text."""
 
     #: Words whose scores a task remembers before it starts afresh.
-    REMEMBERED = 400_000
+    REMEMBERED = 100_000
 
     def __init__(self, languages: list[str], places: dict[str, int], frequencies: np.ndarray):
         self.languages, self.places, self.frequencies = languages, places, frequencies
@@ -150,10 +154,11 @@ def identify(docs: DataFrame, text: str, model: LanguageModel) -> DataFrame:
     docs = docs.drop("lang_pred", "lang_score", "lang_familiar")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, familiar double")
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(list(shared.value.predict(batch)), columns=["lang", "score", "familiar"])
+    @F.arrow_udf("lang string, score double, familiar double")
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        found = shared.value.predict(text.as_py() for batch in batches for text in batch)
+        for rows in batched(found, PORTION):
+            yield pa.StructArray.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "score", "familiar"])
 
     return (docs.withColumn("_predicted", predicted(F.col(text)))
             .withColumn("lang_pred", F.col("_predicted.lang"))

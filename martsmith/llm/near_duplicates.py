@@ -29,11 +29,12 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from martsmith.llm.text import broadcast_up_to
+from martsmith.llm.text import broadcast_up_to, portions
 
 SHINGLE, THRESHOLD = 5, 0.8
 TREES, RECALL = 16, 0.99
@@ -137,18 +138,21 @@ def signatures(docs: DataFrame, key: str, text: str, threshold: float) -> DataFr
     """
     ranked = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = pa.list_(pa.int64())
+        kinds = {"set_id": pa.binary(), "size": pa.int64(), "trees": numbers, "rare": numbers, "counters": pa.binary()}
+        for batch in portions(batches):
             rows = []
-            for found in map(shingles, batch["text"]):
+            for found in (shingles(text.as_py()) for text in batch["text"]):
                 rows.append((hashlib.md5(found.tobytes()).digest(), len(found), labels(found),
                              rarest(found, *ranked.value, threshold), counters(found)) if len(found) else (None,) * 5)
-            signed = pd.DataFrame(rows, columns=["set_id", "size", "trees", "rare", "counters"], dtype=object)
-            yield pd.concat([batch[["key", "text_hash"]], signed.set_index(batch.index)], axis=1)
+            yield pa.RecordBatch.from_pydict({
+                "key": batch["key"], "text_hash": batch["text_hash"],
+                **{name: pa.array(values, type=kind) for (name, kind), values in zip(kinds.items(), zip(*rows))}})
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-            .mapInPandas(sign, f"key {kind}, text_hash long, set_id binary, size long, trees array<long>, "
+            .mapInArrow(sign, f"key {kind}, text_hash long, set_id binary, size long, trees array<long>, "
                                "rare array<long>, counters binary"))
 
 
@@ -271,8 +275,8 @@ def block_candidates(within: bool, second: np.ndarray, trees: np.ndarray, sizes:
                      threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of all pairs that share no prefix and can be similar by their sizes and counters."""
     m = len(sizes)
-    for low in range(0, m, 256):
-        rows = np.arange(low, min(low + 256, m))[:, None]
+    for low in range(0, m, 64):
+        rows = np.arange(low, min(low + 64, m))[:, None]
         apart = (np.arange(m) > rows) & (np.minimum(sizes[rows], sizes) >= threshold * np.maximum(sizes[rows], sizes) - 1e-6)
         if not within:
             apart &= second[rows] != second
@@ -280,8 +284,8 @@ def block_candidates(within: bool, second: np.ndarray, trees: np.ndarray, sizes:
             apart &= tree[rows] != tree
         a, b = np.nonzero(apart)
         a += low
-        for at in range(0, len(a), 50_000):
-            i, j = a[at:at + 50_000], b[at:at + 50_000]
+        for at in range(0, len(a), 10_000):
+            i, j = a[at:at + 10_000], b[at:at + 10_000]
             differ = np.abs(counted[i] - counted[j]).sum(axis=1)
             near = differ * (1 + threshold) <= (1 - threshold) * (sizes[i] + sizes[j]) + 1e-5
             yield i[near], j[near]

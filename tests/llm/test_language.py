@@ -20,3 +20,10 @@ def test_without_labelled_texts_every_language_is_unknown(spark):
     for labelled in (docs, docs.limit(0), spark.createDataFrame([("12 34", "en")], "text string, lang string")):
         got = language.identify(docs, "text", language.fit(labelled, "text", "lang")).collect()
         assert [(r.lang_pred, r.lang_score) for r in got] == [("und", 0.0)] * 3
+
+
+def test_results_stay_with_their_texts_over_many_portions(spark):
+    rows = [(i, "the cat and the dog" if i % 3 else "der Hund und die Katze", "en" if i % 3 else "de") for i in range(900)]
+    docs = spark.createDataFrame(rows, "id int, text string, lang string").coalesce(1)
+    found = language.identify(docs, "text", language.fit(docs, "text", "lang")).collect()
+    assert len(found) == len(rows) and all(r.lang_pred == r.lang for r in found)
