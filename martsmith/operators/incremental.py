@@ -26,10 +26,11 @@ def merge_upsert(existing: DataFrame, batch: DataFrame, unique_key: str) -> Data
     """
     k = unique_key
     batch = batch.select(*existing.columns)
-    # One row per key of the batch is joined to the stored rows, so these are not sorted or moved for a batch that
-    # fits a broadcast. A key that several batch rows hold fails when it meets a stored row.
-    by_key = (batch.where(F.col(k).isNotNull()).groupBy(F.col(k).alias("_key"))
-              .agg(F.count("*").alias("_rows"), F.any_value(F.struct(*batch.columns)).alias("_new")))
+    # Batch rows are joined to the stored rows, so these are not sorted or moved for a batch that fits a broadcast.
+    # A key that several batch rows hold fails when it meets a stored row. Counting the rows of a key takes no sort.
+    keyed = batch.where(F.col(k).isNotNull())
+    by_key = (keyed.select(F.col(k).alias("_key"), F.struct(*batch.columns).alias("_new"))
+              .join(keyed.groupBy(F.col(k).alias("_key")).agg(F.count("*").alias("_rows")), "_key"))
     one_row = F.when(F.col("_rows") > 1, F.raise_error(
         F.concat(F.lit("several batch rows match stored key "), F.col("_key"))).cast(by_key.schema["_new"].dataType)
     ).otherwise(F.col("_new"))

@@ -193,6 +193,12 @@ def test_merge_upsert_moves_no_stored_rows_for_a_small_batch(spark, scratch):
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
 
 
+def test_merge_upsert_sorts_no_unshuffled_batch_rows(spark):
+    stored = spark.createDataFrame([("k1", 1)], "k string, v long")
+    batch = spark.createDataFrame([("k1", 10), ("k2", 20)], "k string, v long")
+    assert "SortAggregate" not in merge_upsert(stored, batch, "k")._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_merge_upsert_rules(spark):
     stored = spark.createDataFrame([("k1", 1), ("k1", 2), ("k2", 3), (None, 4)], "k string, v long")
     batch = spark.createDataFrame([("k1", 10), ("k3", 30), ("k3", 31), (None, 40)], "k string, v long")
