@@ -258,7 +258,13 @@ def check_relationships_where(df: DataFrame, column: str, to: DataFrame, field:
     parent = to if to_condition is None else to.where(to_condition)
     child = child.where(F.col(column).isNotNull()).select(F.col(column).alias("id"))
     parent = parent.select(F.col(field).alias("_parent")).distinct()
-    orphans = child.join(parent, child["id"] == parent["_parent"], "left_anti")
+    # Distinct values are looked up, so that child rows are not sorted: most tables have few orphans or none.
+    # An anti-join would be moved below the distinct, to the child rows. With the orphaned values in a shuffle of their
+    # own, adaptive execution sees how few they are and broadcasts them.
+    missing = (child.select(F.col("id").alias("_missing")).distinct()
+               .join(parent, F.col("_missing") == F.col("_parent"), "left").where(F.col("_parent").isNull())
+               .hint("rebalance"))
+    orphans = child.join(missing, F.col("id") == F.col("_missing"), "left_semi")
     return orphans.select("id", F.lit(None).cast(to.schema[field].dataType).alias("right_id"))
 
 

@@ -135,6 +135,14 @@ def test_relationships_where(spark):
     assert n(C.check_relationships_where(child, "id", parent, "pid", to_condition="pid > 1")) == 3
 
 
+def test_relationships_look_up_distinct_values(spark):
+    child, parent = spark.range(1000).selectExpr("id % 3 as id"), spark.range(2)
+    out = C.check_relationships_where(child, "id", parent, "id")
+    assert [r.id for r in out.collect()] == [2] * 333
+    looked_up = out._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1].splitlines()[1]
+    assert "Aggregate" in looked_up
+
+
 def test_sequential_values(spark):
     df = spark.createDataFrame([(1, 2), (1, 4), (1, 6), (2, 1), (2, 1), (2, 3)], "g long, v long")
     assert n(C.check_sequential_values(df, "v", 2, group_by=["g"])) == 1
