@@ -61,9 +61,10 @@ def parse_invoice_datetime(col: Column | str, strict: bool = True) -> Column:
     text = strip_whitespace(raw)
     n = F.length(raw)
     # Spark reads yy as 20yy; years 69-99 move back a century.
-    two_digit_year = F.right(F.substring_index(text, " ", 1), F.lit(2)).try_cast("int")
-    short = F.timestamp_add("YEAR", F.when(two_digit_year >= CENTURY_PIVOT, F.lit(-100)).otherwise(F.lit(0)),
-                            F.to_timestamp_ntz(text, F.lit("M/d/yy H:mm")))
+    two_digit_year = F.right(F.substring_index(text, " ", 1), F.lit(2))
+    parsed_short = F.to_timestamp_ntz(text, F.lit("M/d/yy H:mm"))
+    short = F.when(two_digit_year >= F.lit(str(CENTURY_PIVOT)), F.timestamp_add("YEAR", F.lit(-100), parsed_short)
+                   ).otherwise(parsed_short)
     long = F.to_timestamp_ntz(raw, F.lit("MM/dd/yyyy HH:mm"))
     parsed = F.when(n == 16, long).otherwise(short)
     failed = F.raise_error(F.concat(F.lit("unparseable invoice date: "), raw)).cast("timestamp_ntz")

@@ -71,6 +71,12 @@ def test_strip_whitespace_removes_tabs_and_no_break_spaces(spark):
     assert got == ["Mug", "x", "in ner", "", None]
 
 
+def test_strip_whitespace_looks_at_both_ends(spark):
+    texts = ["Mug\u00a0", "\tMug", "Mug\u2003", "\u3000Mug", "é", "é ", " é", "M", "~", "\x7f", "\x01M "]
+    got = one_col(spark, texts, T.StringType(), strip_whitespace)
+    assert got == ["Mug", "Mug", "Mug", "Mug", "é", "é", "é", "M", "~", "\x7f", "\x01M"]
+
+
 def test_safe_arithmetic(spark):
     df = spark.createDataFrame([(1, None, 3), (None, None, None), (None, None, 2)], "a long, b long, c long")
     assert [r[0] for r in df.select(safe_add(["a", "b", "c"])).collect()] == [4, 0, 2]
