@@ -7,6 +7,7 @@ failure score. ``*_SQL`` constants state the same rows in DuckDB SQL for tests.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ RECENCY_NOW = "2011-12-10 12:00:00"
 FORBIDDEN_COUNTRIES = ["Unspecified", "Eastern Union"]
 #: Bounds of a plausible unit price.
 PRICE_MIN, PRICE_MAX = 0, 10000
+#: Data tests that the suite runs at the same time. Many have steps of few tasks, which leave room for others.
+TESTS_AT_ONCE = 4
 
 
 class Inputs:
@@ -159,18 +162,23 @@ def quality_suite(spark: SparkSession, tables_dir: str, warehouse: Warehouse) ->
     transform_only(warehouse, read_source(spark, tables_dir, "raw_invoices"),
                    read_source(spark, tables_dir, "raw_country"), q.FIRST_LOAD)
     inputs = Inputs(spark, tables_dir, warehouse)
-    results = []
-    for name, rows, score in CHECKS:
+
+    def run(name: str, rows: Callable, score: Callable) -> tuple[str, int | None, bool, str | None]:
         try:
             path = f"{warehouse.root}/quality/{name}"
             rows(inputs).write.mode("errorifexists").parquet(path)
             failures = score(spark.read.parquet(path)).first()["failures"]
-            results.append((name, int(failures), failures == 0))
+            return name, int(failures), failures == 0, None
         except Exception as error:  # one broken test must not stop the others
-            spark.createDataFrame([(name, str(error))], "check_name string, message string").write.mode(
-                "append").parquet(f"{warehouse.root}/quality/errors")
-            results.append((name, None, False))
-    return spark.createDataFrame(results, SUITE_SCHEMA)
+            return name, None, False, str(error)
+
+    with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
+        results = list(pool.map(run, *zip(*CHECKS)))
+    errors = [(name, message) for name, _, _, message in results if message is not None]
+    if errors:
+        spark.createDataFrame(errors, "check_name string, message string").write.mode(
+            "append").parquet(f"{warehouse.root}/quality/errors")
+    return spark.createDataFrame([r[:3] for r in results], SUITE_SCHEMA)
 
 
 def fact_keys_resolve(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

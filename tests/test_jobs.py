@@ -3,9 +3,13 @@
 Runs at the smallest scale and on the odd copy, which holds NULLs, repeated rows and keys.
 """
 
+from threading import Barrier
+
 import pytest
 
+from martsmith.operators.checks import row_count_score
 from martsmith.plans import country_jobs, quality_jobs, utility_jobs, warehouse_jobs
+from martsmith.plans.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import duck, tables_dir
 
@@ -39,6 +43,25 @@ def test_merging_jobs_run(spark, scale, name):
     assert getattr(warehouse_jobs, f"run_{name}")(spark, tables_dir(scale)).count() > 0
 
 
+def test_quality_suite_runs_tests_side_by_side(spark, scratch, monkeypatch):
+    both_running = Barrier(2, timeout=60)
+
+    def waits_for_the_other(_):
+        both_running.wait()
+        return spark.range(2)
+
+    def fails(_):
+        raise ValueError("no such column")
+
+    monkeypatch.setattr(quality_jobs, "read_source", lambda *_: None)
+    monkeypatch.setattr(quality_jobs, "transform_only", lambda *_: None)
+    monkeypatch.setattr(quality_jobs, "CHECKS", [("a", waits_for_the_other, row_count_score), ("b", fails, row_count_score),
+                                                 ("c", waits_for_the_other, row_count_score)])
+    out = quality_jobs.quality_suite(spark, scratch, Warehouse(spark, scratch)).collect()
+    assert [tuple(r) for r in out] == [("a", 2, False), ("b", None, False), ("c", 2, False)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/quality/errors").collect()] == [("b", "no such column")]
+
+
 def test_quality_suite_reports_every_check(spark):
     out = quality_jobs.run_warehouse_quality_suite(spark, tables_dir("sf0.001")).collect()
     assert [r.check_name for r in out] == [c[0] for c in quality_jobs.CHECKS]
