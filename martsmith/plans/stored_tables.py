@@ -77,7 +77,7 @@ class StoredTable:
         new = []
         for i, part in enumerate(parts):
             path, partition = f"{self.folder}/{uuid.uuid4().hex}", f"PARTITION (delivery = '{delivery}', part = {i})"
-            part.write.parquet(path)
+            part.write.option("compression", "zstd").parquet(path)
             if f"delivery={delivery}/part={i}" in stored:
                 self.spark.sql(f"ALTER TABLE {files} {partition} SET LOCATION '{path}'")
             else:

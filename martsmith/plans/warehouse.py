@@ -29,6 +29,10 @@ from martsmith.sources.tables import day_of, materialize_shared, materialize_vie
 
 #: Order of the staged invoice lines of one day.
 STAGING_CLUSTER_BY = ["country", "customer_id", "stock_code"]
+#: Order of the columns while lines are moved to their day: what the lines of an invoice share comes first, and the
+#: texts that differ most come last, so that neighbouring lines compress well.
+MOVED_COLUMNS = ["created_at", "invoice_datetime", "invoice_no", "customer_id", "country", "quantity", "unit_price",
+                 "stock_code", "description"]
 #: Tables in the order a run writes them.
 TABLE_ORDER = ["stg_invoices", "stg_country", "dim_customer", "dim_product", "dim_datetime",
                "fact_sales", "report_customer", "report_product", "report_sales_year"]
@@ -49,8 +53,8 @@ def by_day(staged: DataFrame) -> DataFrame:
     Adaptive execution splits busy days and joins quiet ones, with no sampling pass over the input.
     """
     day = day_of("invoice_datetime")
-    return (staged.withColumn("_day", day).hint("rebalance", "_day")
-            .sortWithinPartitions("_day", *STAGING_CLUSTER_BY).drop("_day"))
+    return (staged.select(day.alias("_day"), *MOVED_COLUMNS).hint("rebalance", "_day")
+            .sortWithinPartitions("_day", *STAGING_CLUSTER_BY).select(*staged.columns))
 
 
 class Warehouse:

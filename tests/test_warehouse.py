@@ -1,5 +1,8 @@
 """The warehouse pipeline on a small hand-worked case: a first run, then a later delivery."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +37,13 @@ SECOND = [
 L1, L2 = "2011-01-10 00:00:00", "2011-01-20 00:00:00"
 
 
+def test_stored_tables_are_compressed_well(spark, scratch):
+    Warehouse(spark, scratch).replace("raw_country", spark.createDataFrame(COUNTRIES, RAW_COUNTRY_SCHEMA), L1)
+    codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression
+              for f in Path(scratch, "bronze").rglob("*.parquet") if pq.ParquetFile(f).metadata.num_rows}
+    assert codecs == {"ZSTD"}
+
+
 def counts(df):
     return {r.table_name: r.row_count for r in df.collect()}
 
