@@ -25,7 +25,9 @@ def key_text(col: Column | str, dtype: T.DataType) -> Column:
         small, c.try_cast("decimal(38,30)").cast("string")
     ).otherwise(F.coalesce(c.try_cast("decimal(38,10)").cast("string"), c.try_cast("decimal(38,0)").cast("string"), s))
     stripped = F.rtrim(F.rtrim(plain, F.lit("0")), F.lit("."))
-    return F.when(plain.contains(".") & ~plain.contains("E"), stripped).otherwise(plain)
+    # Most numbers have nothing to strip.
+    return F.when(~s.contains("E") & ~s.endswith("0"), s).when(
+        plain.contains(".") & ~plain.contains("E"), stripped).otherwise(plain)
 
 
 def surrogate_key(cols: list[Column | str], df: DataFrame | None = None, *,
